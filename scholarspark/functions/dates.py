@@ -10,7 +10,7 @@ from scholarspark.functions._col import ColumnOrName, as_col
 
 def parse_date(col: ColumnOrName, fmt: str = "yyyy-MM-dd") -> Column:
     """Text to date; text that is not a valid calendar date (or empty) gives null."""
-    return F.try_to_date(as_col(col), F.lit(fmt))
+    return F.try_to_date(as_col(col), fmt)
 
 
 def parse_timestamp(col: ColumnOrName, fmt: str = "yyyy-MM-dd") -> Column:

@@ -9,7 +9,7 @@ names AS (
   FROM (SELECT UID, unnest(r.static_data.summary.names.name) AS n FROM u)
   WHERE n.full_name IS NOT NULL
 ),
-queries AS (SELECT unnest(['Loya, Bragal', 'Belbra, Drerin', 'Corta Miephdanfi']) AS query),
+queries AS (SELECT unnest(['Rinselvelost, Dreren', 'Taix, Hemcor', 'Lotas, Zota']) AS query),
 norm AS (
   SELECT UID, full_name AS k, lower(trim(regexp_replace(full_name, '[\t-\r\x{85}\p{Z}]+', ' ', 'g'), ' ')) AS s FROM names
 ),

@@ -18,7 +18,7 @@ from scholarspark.sources.schemas import WOS_RECORD_DDL
 # Default parameters of the runnable jobs.
 DEFAULT_ORGANIZATION = "%University%"
 DEFAULT_TERMS = ("bel", "belbra")
-DEFAULT_AUTHOR_QUERIES = ("Loya, Bragal", "Belbra, Drerin", "Corta Miephdanfi")
+DEFAULT_AUTHOR_QUERIES = ("Rinselvelost, Dreren", "Taix, Hemcor", "Lotas, Zota")
 DEFAULT_SIMILARITY = 0.4
 DEFAULT_REPORT_YEAR = 2010
 

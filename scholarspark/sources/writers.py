@@ -69,7 +69,7 @@ def write_delimited(
     if dialect == "quote_all":
         opts.update(quote='"', escape='"', quoteAll="true", nullValue="", emptyValue='""')
     elif dialect == "quote_as_needed":
-        opts.update(quote='"', escape='"', escapeQuotes="true", nullValue="", emptyValue="")
+        opts.update(quote='"', escape='"', escapeQuotes="true", nullValue="", emptyValue='""')
     elif dialect == "never_quote":
         out = delimited_ready(df, sep)
         opts.update(quote="\u0000", escapeQuotes="false", nullValue="", emptyValue="")
