@@ -73,7 +73,8 @@ def add_text_from_index(
         text_col, F.array_join(F.transform(F.col(tmp_kept), lambda x: x["token"]), " ")
     )
     if count_col:
-        out = out.withColumn(count_col, F.size(F.col(tmp_kept)).cast("int"))
+        kept = F.col(tmp_kept)
+        out = out.withColumn(count_col, F.when(kept.isNull(), F.lit(0)).otherwise(F.size(kept)).cast("int"))
     return out.drop(tmp_kept)
 
 

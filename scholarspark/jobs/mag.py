@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scholarspark.functions import trim_unicode
 from scholarspark.operators import graph
 from scholarspark.plans import mag
 from scholarspark.session import new_output_dir, read_table
@@ -109,11 +110,12 @@ def authors_of_papers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def paper_by_title(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Papers looked up by exact title; the queries are the catalogue works' titles,
-    lower-cased like the academic graph's normalized titles."""
-    works = _t(spark, data_dir, "openalex_works")
-    queries = works.select(F.lower(F.col("title")).alias("query"))
-    return mag.papers_by_title(_t(spark, data_dir, "mag_papers"), queries)
+    """Papers looked up by exact normalized title. The queries are the dump's original
+    titles, trimmed and lower-cased, so the result pairs each original title with every
+    paper carrying that normalized title (repeated titles show as several papers)."""
+    papers = _t(spark, data_dir, "mag_papers")
+    queries = papers.select(F.lower(trim_unicode(F.col("original_title"))).alias("query"))
+    return mag.papers_by_title(papers, queries)
 
 
 def authors_by_title(spark: SparkSession, data_dir: str, pattern: str = DEFAULT_TITLE_PATTERN) -> DataFrame:
@@ -183,12 +185,11 @@ def subset_bfs_levels(
 
 
 def paper_table(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Typed paper vertices written as a headed tab-separated table, read back typed."""
+    """Typed paper vertices, also written as a headed tab-separated table."""
     out = out or new_output_dir(spark, "mag_papers")
     table = mag.paper_table(_t(spark, data_dir, "mag_papers"), MAG_PAPERS_2021)
     writers.write_delimited(table, out, dialect="quote_as_needed", sep="\t")
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in table.schema.fields)
-    return readers.read_delimited(spark, out, schema, sep="\t", header=True, quote='"', multi_line=True)
+    return table
 
 
 def field_table(spark: SparkSession, data_dir: str) -> DataFrame:
