@@ -9,9 +9,11 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scholarspark.sources.readers import read_delimited
+
 # Delimited dialects.
 #   quote_all        every value quoted, inner quotes doubled
 #   quote_as_needed  values holding the separator, a quote, CR or LF quoted; quotes doubled
@@ -121,3 +123,24 @@ def write_table(
     for k, v in (properties or {}).items():
         writer = writer.option(k, v)
     writer.save()
+
+
+def convert_delimited(
+    spark: SparkSession,
+    src: str,
+    dst: str,
+    schema: str,
+    in_sep: str = ",",
+    out_sep: str = "\t",
+    files: int | None = None,
+    header: bool = True,
+    dialect: str = "quote_as_needed",
+) -> str:
+    """Compact delimited part files into ``files`` outputs and change the delimiter.
+
+    The input is parsed as CSV (quotes, doubled quotes and quoted line breaks honoured),
+    never split on every separator, and a data line that happens to contain the header
+    word stays a data line.
+    """
+    table = read_delimited(spark, src, schema, sep=in_sep, header=header, quote='"', multi_line=True)
+    return write_delimited(table, dst, dialect=dialect, sep=out_sep, header=header, files=files)
