@@ -96,6 +96,11 @@ def bfs_levels(
     The seed is level 0 and never appears at a positive level, even with a self-loop.
     Repeated edges change nothing. With ``k=None`` the search runs until the frontier is
     empty. Returns ``(seed, vertex, level)`` for levels >= 1.
+
+    Per hop: the frontier is joined to the edges, deduplicated per (seed, vertex) with
+    partial aggregation, and anti-joined with the levels found so far; the new level is
+    checkpointed and becomes the next frontier. The visited set is the union of the
+    checkpointed levels, so it is never rewritten.
     """
     if k is not None and k < 1:
         raise ValueError("k must be >= 1")
@@ -104,26 +109,20 @@ def bfs_levels(
     adj = oriented(edges, direction)
     s = seeds_frame(seeds)
     frontier = reliable_checkpoint(s.select("seed", F.col("seed").alias("vertex")))
-    levels = [frontier.withColumn("level", F.lit(0))]
-    visited = frontier
+    found = [frontier.withColumn("level", F.lit(0))]
     h = 0
     while k is None or h < k:
         h += 1
+        visited = found[0].select("seed", "vertex")
+        for lv in found[1:]:
+            visited = visited.unionByName(lv.select("seed", "vertex"))
         reached = step(frontier, adj).select("seed", F.col("to").alias("vertex")).distinct()
-        fresh = reached.join(visited, ["seed", "vertex"], "left_anti")
-        fresh = reliable_checkpoint(fresh)
-        if fresh.isEmpty():
+        frontier = reliable_checkpoint(reached.join(visited, ["seed", "vertex"], "left_anti"))
+        if k is None and frontier.isEmpty():
             break
-        levels.append(fresh.withColumn("level", F.lit(h)))
-        visited = reliable_checkpoint(visited.unionByName(fresh))
-        frontier = fresh
-    out = levels[1:]
-    if not out:
-        return levels[0].where(F.lit(False)).select(
-            "seed", F.col("vertex").alias(vertex_name), F.col("level").cast("int")
-        )
-    result = out[0]
-    for lv in out[1:]:
+        found.append(frontier.withColumn("level", F.lit(h)))
+    result = found[0].where(F.lit(False))
+    for lv in found[1:]:
         result = result.unionByName(lv)
     return result.select("seed", F.col("vertex").alias(vertex_name), F.col("level").cast("int"))
 
