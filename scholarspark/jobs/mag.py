@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from scholarspark.functions import trim_unicode
 from scholarspark.operators import graph
+from scholarspark.operators import graph_mapping as graph_mapping_ops
 from scholarspark.plans import mag
 from scholarspark.session import new_output_dir, read_table
-from scholarspark.sources import readers, writers
+from scholarspark.sources import graph_import, readers, writers
 from scholarspark.sources.schemas import MAG_PAPERS_2021
 
 TABLES = (
@@ -251,3 +252,35 @@ def page_format_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def year_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return mag.year_counts(_t(spark, data_dir, "mag_papers"))
+
+
+def graph_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed vertex and edge tables built from the declarative mapping, summarized as
+    (kind, label, rows, columns)."""
+    vertices, edges = mag.mapped_graph(tables(spark, data_dir))
+    return graph_mapping_ops.graph_summary(vertices, edges)
+
+
+def graph_import_files(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """The mapped graph written in bulk-import layout; the manifest is read back from
+    the files (kind, label, header, rows)."""
+    out = out or new_output_dir(spark, "mag_import")
+    vertices, edges = mag.mapped_graph(tables(spark, data_dir))
+    ends = {e.label: (e.src_label, e.dst_label) for e in mag.MAG_EDGE_SPECS}
+    paths = graph_import.write_graph_import(
+        vertices, {label: (df, *ends[label]) for label, df in edges.items()}, out
+    )
+    return graph_import.import_manifest(spark, paths)
+
+
+def extended_graph(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Older-layout export with prefixed ids, written as Parquet per table and
+    summarized as (kind, label, rows, columns)."""
+    out = out or new_output_dir(spark, "mag_extended")
+    vertices, edges = mag.extended_graph(tables(spark, data_dir))
+    for kind, group in (("vertices", vertices), ("edges", edges)):
+        for label, df in group.items():
+            writers.write_parquet(df, f"{out}/{kind}/{label}")
+    back_v = {label: spark.read.parquet(f"{out}/vertices/{label}") for label in vertices}
+    back_e = {label: spark.read.parquet(f"{out}/edges/{label}") for label in edges}
+    return graph_mapping_ops.graph_summary(back_v, back_e)

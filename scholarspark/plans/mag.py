@@ -16,6 +16,7 @@ from scholarspark.functions import strip_control_chars
 from scholarspark.functions.text import trim_unicode
 from scholarspark.operators import graph
 from scholarspark.operators import relational as rel
+from scholarspark.operators.graph_mapping import EdgeSpec, VertexSpec, build_graph
 from scholarspark.sources.schemas import MAG_FIELDS_2021, MAG_PAPERS_2021, Layout
 
 # Vertex labels and the id column of the table each comes from.
@@ -475,3 +476,108 @@ def subset_manifest(parts: Mapping[str, DataFrame]) -> DataFrame:
             )
         )
     return rel.union_tables(frames)
+
+
+# ---------------------------------------------------------------------------------
+# Graph loading
+# ---------------------------------------------------------------------------------
+
+# The academic graph's label and property mapping (2021 layout), as data.
+MAG_VERTEX_SPECS = (
+    VertexSpec(
+        "Paper",
+        "mag_papers",
+        "paper_id",
+        {
+            "rank": ("rank", "int"),
+            "doi": ("doi", "string"),
+            "docType": ("doc_type", "string"),
+            "paperTitle": ("paper_title", "string"),
+            "year": ("year", "int"),
+            "date": ("date", "string"),
+            "publisher": ("publisher", "string"),
+            "referenceCount": ("reference_count", "bigint"),
+            "citationCount": ("citation_count", "bigint"),
+            "estimatedCitation": ("estimated_citation", "bigint"),
+        },
+    ),
+    VertexSpec("Author", "mag_paper_authors", "author_id"),
+    VertexSpec("Affiliation", "mag_paper_authors", "affiliation_id"),
+    VertexSpec("Journal", "mag_papers", "journal_id"),
+    VertexSpec("ConferenceInstance", "mag_papers", "conference_instance_id"),
+    VertexSpec("ConferenceSeries", "mag_papers", "conference_series_id"),
+    VertexSpec(
+        "FieldOfStudy",
+        "mag_fields",
+        "field_of_study_id",
+        {
+            "normalizedName": ("normalized_name", "string"),
+            "displayName": ("display_name", "string"),
+            "level": ("level", "int"),
+            "paperCount": ("paper_count", "bigint"),
+            "citationCount": ("citation_count", "bigint"),
+        },
+    ),
+)
+
+MAG_EDGE_SPECS = (
+    EdgeSpec("AuthorOf", "mag_paper_authors", "author_id", "paper_id", "Author", "Paper",
+             {"sequence": ("author_sequence_number", "int")}),
+    EdgeSpec("AffiliatedWith", "mag_paper_authors", "author_id", "affiliation_id", "Author", "Affiliation"),
+    EdgeSpec("PublishedIn", "mag_papers", "paper_id", "journal_id", "Paper", "Journal", multiplicity="MANY2ONE"),
+    EdgeSpec("PresentedAt", "mag_papers", "paper_id", "conference_instance_id", "Paper", "ConferenceInstance",
+             multiplicity="MANY2ONE"),
+    EdgeSpec("InstanceOf", "mag_papers", "conference_instance_id", "conference_series_id", "ConferenceInstance",
+             "ConferenceSeries", multiplicity="MANY2ONE", distinct=True),
+    EdgeSpec("BelongsTo", "mag_paper_fields", "paper_id", "field_of_study_id", "Paper", "FieldOfStudy",
+             {"score": ("score", "float")}),
+    EdgeSpec("ChildOf", "mag_field_children", "child_field_of_study_id", "field_of_study_id", "FieldOfStudy",
+             "FieldOfStudy"),
+    EdgeSpec("References", "mag_references", "paper_id", "paper_reference_id", "Paper", "Paper"),
+)
+
+
+def mapped_graph(tables: Mapping[str, DataFrame]) -> tuple[dict[str, DataFrame], dict[str, DataFrame]]:
+    """Typed vertex and edge tables of the academic graph, from its declarative mapping."""
+    return build_graph(tables, MAG_VERTEX_SPECS, MAG_EDGE_SPECS)
+
+
+def extended_graph(tables: Mapping[str, DataFrame]) -> tuple[dict[str, DataFrame], dict[str, DataFrame]]:
+    """Older-layout export: label-prefixed ids on every vertex and edge, papers carrying
+    their ordered author-name list, and weighted field edges.
+
+    Vertex ids get ``p:``, ``au:``, ``af:``, ``j:``, ``f:``, ``cs:``, ``ci:`` so one id
+    space holds every label.
+    """
+    papers = tables["mag_papers"]
+    listed = paper_author_lists(papers, tables["mag_paper_authors"]).select("paper_id", "authors")
+    paper_v = papers.select("paper_id", "paper_title", "year", "doi").join(listed, on="paper_id", how="left")
+    vertices = {
+        "paper": paper_v.select(
+            F.concat(F.lit(PREFIXES["paper"]), F.col("paper_id").cast("string")).alias("id"),
+            "paper_title", "year", "doi", "authors",
+        )
+    }
+    for label, df in vertex_ids(tables).items():
+        if label == "paper":
+            continue
+        vertices[label] = df.select(F.concat(F.lit(PREFIXES[label]), F.col("id").cast("string")).alias("id"))
+    ends = {
+        "author_of": ("author", "paper"),
+        "affiliated_with": ("author", "affiliation"),
+        "published_in": ("paper", "journal"),
+        "presented_at": ("paper", "conference_instance"),
+        "instance_of": ("conference_instance", "conference_series"),
+        "belongs_to": ("paper", "field"),
+        "child_of": ("field", "field"),
+        "references": ("paper", "paper"),
+    }
+    edges = {}
+    for label, df in edge_tables(tables).items():
+        s, d = ends[label]
+        edges[label] = df.select(
+            F.concat(F.lit(PREFIXES[s]), F.col("src").cast("string")).alias("src"),
+            F.concat(F.lit(PREFIXES[d]), F.col("dst").cast("string")).alias("dst"),
+            "weight",
+        )
+    return vertices, edges
