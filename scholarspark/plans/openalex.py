@@ -141,3 +141,133 @@ def entity_ids(works: DataFrame) -> DataFrame:
     venues = venue_edges(works).select(F.lit("venue").alias("label"), F.col("host_oa_venue_id").alias("entity_id"), F.col("openalex_work_id").alias("work"))
     stacked = rel.union_tables([authors, concepts, insts, venues]).where(F.col("entity_id").isNotNull())
     return stacked.groupBy("label", "entity_id").agg(F.count_distinct("work").alias("works"))
+
+
+# ---------------------------------------------------------------------------------
+# Entity dumps (authors, concepts, institutions, venues)
+# ---------------------------------------------------------------------------------
+
+AUTHOR_DDL = (
+    "id string, display_name string, works_count bigint, cited_by_count bigint, created_date string, "
+    "updated_date string, ids struct<mag: bigint, orcid: string, scopus: string, twitter: string>, "
+    "display_name_alternatives array<string>, works_api_url string, x_concepts array<struct<id: string>>"
+)
+CONCEPT_DDL = (
+    "id string, display_name string, works_count bigint, cited_by_count bigint, created_date string, "
+    "updated_date string, wikidata string, level int, description string, "
+    "ids struct<mag: bigint, wikipedia: string, umls_aui: array<string>, umls_cui: array<string>>, "
+    "ancestors array<struct<id: string>>, related_concepts array<struct<id: string>>"
+)
+INSTITUTION_DDL = (
+    "id string, display_name string, works_count bigint, cited_by_count bigint, created_date string, "
+    "updated_date string, ror string, country_code string, homepage_url string, type string, "
+    "ids struct<wikidata: string, grid: string, mag: bigint, wikipedia: string>, "
+    "geo struct<city: string, country: string, geonames_city_id: string, latitude: double, longitude: double, region: string>, "
+    "display_name_alternatives array<string>, display_name_acronyms array<string>, "
+    "associated_institutions array<struct<id: string>>, x_concepts array<struct<id: string>>"
+)
+VENUE_DDL = (
+    "id string, display_name string, works_count bigint, cited_by_count bigint, created_date string, "
+    "updated_date string, issn_l string, abbreviated_title string, alternate_titles array<string>, "
+    "publisher string, homepage_url string, apc_usd bigint, is_oa boolean, is_in_doaj boolean, "
+    "ids struct<mag: bigint, issn: array<string>, fatcat: string, wikidata: string>, "
+    "societies array<struct<url: string, organization: string>>, x_concepts array<struct<id: string>>"
+)
+
+
+def _common(df: DataFrame) -> list[Column]:
+    return [
+        bare_id("id").alias("openalex_id"),
+        clean_text("display_name", "openalex").alias("display_name"),
+        F.lower(clean_text("display_name", "openalex")).alias("name_lower"),
+        "works_count",
+        "cited_by_count",
+        "created_date",
+        "updated_date",
+    ]
+
+
+def authors(df: DataFrame) -> DataFrame:
+    """Author vertices: bare ORCID, Scopus (text), Twitter handle and pipe-wrapped
+    alternative names."""
+    return df.select(
+        *_common(df),
+        F.col("ids.mag").alias("mag_id"),
+        id_from_url("ids.orcid", "org").alias("orcid"),
+        id_from_url("ids.scopus", "scopus").alias("scopus_id"),
+        id_from_url("ids.twitter", "twitter").alias("twitter"),
+        pipe_wrap("display_name_alternatives").alias("display_name_alternatives"),
+        "works_api_url",
+    )
+
+
+def concepts(df: DataFrame) -> DataFrame:
+    """Concept vertices with bare wikidata and wikipedia ids and pipe-wrapped UMLS lists."""
+    return df.select(
+        *_common(df),
+        id_from_url("wikidata", "wiki").alias("wikidata"),
+        "level",
+        clean_text("description", "openalex").alias("description"),
+        F.col("ids.mag").alias("mag_id"),
+        id_from_url("ids.wikipedia", "wiki").alias("wikipedia"),
+        pipe_wrap("ids.umls_aui").alias("umls_aui"),
+        pipe_wrap("ids.umls_cui").alias("umls_cui"),
+    )
+
+
+def institutions(df: DataFrame) -> DataFrame:
+    """Institution vertices with geography, bare ROR and pipe-wrapped name lists."""
+    return df.select(
+        *_common(df),
+        id_from_url("ror", "ror").alias("ror"),
+        "country_code",
+        "type",
+        "homepage_url",
+        F.col("geo.city").alias("city"),
+        F.col("geo.region").alias("region"),
+        F.col("geo.country").alias("country"),
+        F.col("geo.latitude").alias("latitude"),
+        F.col("geo.longitude").alias("longitude"),
+        F.col("ids.grid").alias("grid"),
+        F.col("ids.mag").alias("mag_id"),
+        id_from_url("ids.wikidata", "wiki").alias("wikidata"),
+        pipe_wrap("display_name_alternatives").alias("display_name_alternatives"),
+        pipe_wrap("display_name_acronyms").alias("display_name_acronyms"),
+    )
+
+
+def venues(df: DataFrame) -> DataFrame:
+    """Venue vertices with their real title, ISSN list and flags."""
+    return df.select(
+        *_common(df),
+        "issn_l",
+        pipe_wrap("ids.issn").alias("issn"),
+        clean_text("abbreviated_title", "openalex").alias("abbreviated_title"),
+        clean_text("publisher", "openalex").alias("publisher"),
+        "homepage_url",
+        "apc_usd",
+        "is_oa",
+        "is_in_doaj",
+        F.col("ids.mag").alias("mag_id"),
+        F.col("ids.fatcat").alias("fatcat"),
+        id_from_url("ids.wikidata", "wiki").alias("wikidata"),
+    )
+
+
+def societies(venue_df: DataFrame) -> DataFrame:
+    """One society row per (venue, society); societies without a URL or name are dropped."""
+    exploded = venue_df.select(bare_id("id").alias("openalex_venue_id"), F.explode("societies").alias("s"))
+    return rel.drop_incomplete(
+        exploded.select("openalex_venue_id", F.col("s.url").alias("url"), F.col("s.organization").alias("organization")),
+        ["url", "organization"],
+        how="all",
+        blank=True,
+    )
+
+
+def entity_edges(df: DataFrame, label: str) -> DataFrame:
+    """Edges of an entity dump by label: ``x_concepts`` (entity -> concept),
+    ``ancestors``/``related_concepts`` (concept -> concept), ``associated_institutions``
+    (institution -> institution). Null ends are kept, as the dump gives them."""
+    exploded = df.select(bare_id("id").alias("src"), F.explode(label).alias("e"))
+    return exploded.select("src", bare_id("e.id").alias("dst"))

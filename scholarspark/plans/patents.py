@@ -6,7 +6,7 @@ with disambiguated names and locations), ``patent_citations`` and ``patent_cpc``
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scholarspark.functions import clean_text, derived_document_key, year_of
@@ -133,3 +133,91 @@ def application_citations(
         citations, applications.select("application_id", F.col("patent_id").alias("cited_patent_id")),
         derived_document_key(number_col), "application_id",
     )
+
+
+# ---------------------------------------------------------------------------------
+# Party tables of the release (applications, assignees, attorneys, locations,
+# government-interest organizations)
+# ---------------------------------------------------------------------------------
+
+PARTY_DDL = {
+    "g_application": "application_id string, patent_id string, patent_application_type string, "
+    "filing_date string, rule_47_flag boolean",
+    "g_assignee_disambiguated": "patent_id string, assignee_id string, "
+    "disambig_assignee_individual_name_first string, disambig_assignee_individual_name_last string, "
+    "disambig_assignee_organization string, assignee_type int, location_id string",
+    "g_attorney_disambiguated": "patent_id string, attorney_id string, disambig_attorney_name_first string, "
+    "disambig_attorney_name_last string, disambig_attorney_organization string",
+    "g_location_disambiguated": "location_id string, disambig_city string, disambig_state string, "
+    "disambig_country string, latitude double, longitude double, county string, state_fips string, county_fips string",
+    "g_gov_interest_org": "patent_id string, gi_organization_id int, fedagency_name string, level_one string, "
+    "level_two string, level_three string",
+}
+
+
+def _person_or_org(first: str, last: str, org: str) -> Column:
+    person = clean_text(F.concat_ws(" ", first, last), "patent_name")
+    return F.coalesce(clean_text(org, "patent_org"), F.when(person != "", person))
+
+
+def application_vertices(applications: DataFrame) -> DataFrame:
+    """One application per id (the row of the lowest patent id), with its filing year."""
+    first = rel.first_per_group(applications, ["application_id"], [F.col("patent_id").asc_nulls_last()])
+    return first.select(
+        "application_id", "patent_application_type", "filing_date",
+        year_of("filing_date").cast("int").alias("filing_year"), "rule_47_flag",
+    )
+
+
+def assignee_vertices(assignees: DataFrame) -> DataFrame:
+    """One vertex per assignee id and spelling (row 1 per id and name, by patent id)."""
+    keys = ["assignee_id", "disambig_assignee_individual_name_first", "disambig_assignee_individual_name_last",
+            "disambig_assignee_organization"]
+    first = rel.first_per_group(assignees, keys, [F.col("patent_id").asc_nulls_last()])
+    return first.select(
+        "assignee_id",
+        _person_or_org("disambig_assignee_individual_name_first", "disambig_assignee_individual_name_last",
+                       "disambig_assignee_organization").alias("assignee_name"),
+        "assignee_type",
+    )
+
+
+def attorney_vertices(attorneys: DataFrame) -> DataFrame:
+    keys = ["attorney_id", "disambig_attorney_name_first", "disambig_attorney_name_last", "disambig_attorney_organization"]
+    first = rel.first_per_group(attorneys, keys, [F.col("patent_id").asc_nulls_last()])
+    return first.select(
+        "attorney_id",
+        _person_or_org("disambig_attorney_name_first", "disambig_attorney_name_last",
+                       "disambig_attorney_organization").alias("attorney_name"),
+    )
+
+
+def location_vertices(locations: DataFrame) -> DataFrame:
+    return locations.select(
+        "location_id", "disambig_city", "disambig_state", "disambig_country", "latitude", "longitude"
+    ).dropDuplicates(["location_id"])
+
+
+def government_vertices(gov: DataFrame) -> DataFrame:
+    return gov.select(
+        "gi_organization_id", clean_text("fedagency_name", "patent_org").alias("fedagency_name"),
+        "level_one", "level_two", "level_three",
+    ).dropDuplicates(["gi_organization_id"])
+
+
+def party_edges(tables: dict[str, DataFrame], assigned_to: str = "assignee_to_patent") -> dict[str, DataFrame]:
+    """Edges of the party tables. ``assigned_to`` picks the assignment direction, which
+    differs between releases (``assignee_to_patent`` or ``patent_to_assignee``)."""
+    assignees = tables["g_assignee_disambiguated"]
+    assign = (
+        assignees.select(F.col("assignee_id").alias("src"), F.col("patent_id").alias("dst"))
+        if assigned_to == "assignee_to_patent"
+        else assignees.select(F.col("patent_id").alias("src"), F.col("assignee_id").alias("dst"))
+    )
+    return {
+        "becomes": rel.edges_from_columns(tables["g_application"], "application_id", "patent_id"),
+        "assigned_to": assign.where(F.col("src").isNotNull() & F.col("dst").isNotNull()).distinct(),
+        "attorney_of": rel.edges_from_columns(tables["g_attorney_disambiguated"], "attorney_id", "patent_id").distinct(),
+        "assignee_located_in": rel.edges_from_columns(assignees, "location_id", "assignee_id").distinct(),
+        "interested_in": rel.edges_from_columns(tables["g_gov_interest_org"], "gi_organization_id", "patent_id").distinct(),
+    }
