@@ -15,21 +15,26 @@ from scholarspark.operators import relational as rel
 from scholarspark.plans import wos
 
 
+def _record_links(records: DataFrame, with_refs: bool = False) -> DataFrame:
+    """Per UID (deduplicated once): first ``doi`` identifier, year, source title and,
+    optionally, the reference list, so one dedupe serves both the crosswalk and the
+    citation edges of a job."""
+    cols = {
+        "doi": first_by_tag(wos.IDENTIFIERS, "doi"),
+        "year": f"{wos.PUB}._pubyear",
+        "journal": first_by_tag(wos.TITLES, "source", "_type", "_VALUE"),
+    }
+    if with_refs:
+        cols["refs"] = wos.REFERENCES
+    return wos.unique_records(records, cols)
+
+
 def wos_dois(records: DataFrame) -> DataFrame:
     """Per UID (deduplicated): first ``doi`` identifier, year and source title."""
-    return wos.unique_records(
-        records,
-        {
-            "doi": first_by_tag(wos.IDENTIFIERS, "doi"),
-            "year": f"{wos.PUB}._pubyear",
-            "journal": first_by_tag(wos.TITLES, "source", "_type", "_VALUE"),
-        },
-    )
+    return _record_links(records)
 
 
-def mag_wos_dois(papers: DataFrame, records: DataFrame) -> DataFrame:
-    """DOI crosswalk of academic-graph papers and index records, with the index journal."""
-    recs = wos_dois(records)
+def _mag_crosswalk(papers: DataFrame, recs: DataFrame) -> DataFrame:
     mag = papers.select("paper_id", F.col("doi").alias("mag_doi"), "journal_id")
     matched = rel.link_by_identifier(mag, recs, "mag_doi", "doi")
     return matched.select(
@@ -42,35 +47,45 @@ def mag_wos_dois(papers: DataFrame, records: DataFrame) -> DataFrame:
     )
 
 
-def mag_wos_citations(papers: DataFrame, records: DataFrame) -> DataFrame:
-    """Index citations restated in academic-graph ids; both ends must be in the crosswalk."""
-    uniq = wos.unique_records(records, {"year": f"{wos.PUB}._pubyear", "refs": wos.REFERENCES})
-    edges = uniq.select(
+def mag_wos_dois(papers: DataFrame, records: DataFrame) -> DataFrame:
+    """DOI crosswalk of academic-graph papers and index records, with the index journal."""
+    return _mag_crosswalk(papers, wos_dois(records))
+
+
+def _resolved_edges(recs: DataFrame) -> DataFrame:
+    return recs.select(
         F.col("UID").alias("src"), F.col("year").alias("citingYear"), F.explode("refs.uid").alias("dst")
     ).where(wos.is_resolved(F.col("dst")))
-    crosswalk = mag_wos_dois(papers, records).select(F.col("WoSID").alias("from_id"), F.col("MAGID").alias("to_id"))
-    moved = rel.translate_edges(edges, crosswalk, "both", src_out="citingMAG", dst_out="citedMAG")
+
+
+def mag_wos_citations(papers: DataFrame, records: DataFrame) -> DataFrame:
+    """Index citations restated in academic-graph ids; both ends must be in the crosswalk."""
+    recs = _record_links(records, with_refs=True)
+    crosswalk = _mag_crosswalk(papers, recs).select(F.col("WoSID").alias("from_id"), F.col("MAGID").alias("to_id"))
+    moved = rel.translate_edges(_resolved_edges(recs), crosswalk, "both", src_out="citingMAG", dst_out="citedMAG")
     return moved.select(
         F.col("src").alias("citingWoS"), "citingMAG", F.col("dst").alias("citedWoS"), "citedMAG", "citingYear"
     )
 
 
-def pubmed_matches(works: DataFrame, records: DataFrame) -> DataFrame:
-    """Works with a PubMed id matched by bare DOI to index records: (UID, PMID, DOI, year)."""
+def _pubmed_matches(works: DataFrame, recs: DataFrame) -> DataFrame:
     w = works.select(
         id_from_url("doi", "org").alias("wdoi"), id_from_url("ids.pmid", "org").alias("pmid")
     ).where(F.col("wdoi").isNotNull() & F.col("pmid").isNotNull())
-    recs = wos_dois(records).where(F.col("doi").isNotNull())
-    return w.join(recs, w["wdoi"] == recs["doi"], "inner").select("UID", "pmid", "doi", "year")
+    r = recs.where(F.col("doi").isNotNull())
+    return w.join(r, w["wdoi"] == r["doi"], "inner").select("UID", "pmid", "doi", "year")
+
+
+def pubmed_matches(works: DataFrame, records: DataFrame) -> DataFrame:
+    """Works with a PubMed id matched by bare DOI to index records: (UID, PMID, DOI, year)."""
+    return _pubmed_matches(works, wos_dois(records))
 
 
 def pubmed_wos_citations(works: DataFrame, records: DataFrame) -> DataFrame:
     """PubMed-to-PubMed citations by way of index records matched on DOI; fan-out kept."""
-    uniq = wos.unique_records(records, {"refs": wos.REFERENCES})
-    edges = uniq.select(F.col("UID").alias("citingWoS"), F.explode("refs.uid").alias("cited")).where(
-        wos.is_resolved(F.col("cited"))
-    )
-    matches = pubmed_matches(works, records)
+    recs = _record_links(records, with_refs=True)
+    edges = _resolved_edges(recs).select(F.col("src").alias("citingWoS"), F.col("dst").alias("cited"))
+    matches = _pubmed_matches(works, recs)
     citing = matches.select(
         F.col("UID").alias("citingWoS"),
         F.col("pmid").alias("citingPMID"),
@@ -93,14 +108,20 @@ def pubmed_wos_citations(works: DataFrame, records: DataFrame) -> DataFrame:
 
 def cited_years(records: DataFrame) -> DataFrame:
     """For records with a PubMed id: the bare id (``MEDLINE:`` prefix dropped, at most 20
-    characters), the UID and the years the record was cited in."""
-    pids = wos.unique_records(records, {"pmid": first_by_tag(wos.IDENTIFIERS, "pmid")}).where(
-        F.col("pmid").isNotNull()
+    characters), the UID and the years the record was cited in.
+
+    One dedupe of the records feeds both the PubMed ids and the citation edges.
+    """
+    uniq = wos.unique_records(
+        records,
+        {"pmid": first_by_tag(wos.IDENTIFIERS, "pmid"), "year": f"{wos.PUB}._pubyear", "refs": wos.REFERENCES},
     )
-    history = wos.citation_history(records).withColumnRenamed("paper_id", "UID")
-    return pids.join(history, on="UID", how="inner").select(
-        slice_id("pmid").alias("PID"), "UID", F.col("cited_years").alias("citedYears")
+    edges = uniq.select(F.col("year").alias("citing_year"), F.explode("refs.uid").alias("cited")).where(
+        wos.is_resolved(F.col("cited"))
     )
+    with_pid = uniq.where(F.col("pmid").isNotNull()).select("UID", "pmid")
+    history = rel.citation_history(with_pid, edges, vertex_id="UID", cited="cited", citing_year="citing_year")
+    return history.select(slice_id("pmid").alias("PID"), "UID", F.col("cited_years").alias("citedYears"))
 
 
 def openalex_mag_enrich(works: DataFrame, papers: DataFrame) -> DataFrame:
