@@ -23,7 +23,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scholarspark.session import reliable_checkpoint
+from scholarspark.session import counted_checkpoint, reliable_checkpoint
 
 # Largest frontier (in estimated bytes) that traversals broadcast.
 BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
@@ -39,19 +39,31 @@ def oriented(edges: DataFrame, direction: str, src: str = "src", dst: str = "dst
 
 
 def size_in_bytes(df: DataFrame) -> int:
-    """Catalyst's size estimate of a DataFrame (exact for a checkpointed one)."""
+    """Catalyst's size estimate of a DataFrame (an upper-bound style estimate)."""
     size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     return int(size.toString()) if hasattr(size, "toString") else int(size)
 
 
-def bounded_broadcast(df: DataFrame, limit: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
-    """``broadcast(df)`` when its estimated size is under ``limit``; otherwise ``df``."""
-    return F.broadcast(df) if size_in_bytes(df) <= limit else df
+def measured_size(df: DataFrame, rows: int | None = None) -> int:
+    """Bytes of ``df`` measured as its row count times its row width.
 
+    ``rows`` is the count observed when a step was checkpointed; without it the rows
+    are counted. The width comes from the schema (fixed-width columns exactly, text
+    and arrays at Spark's default sizes).
+    """
+    n = df.count() if rows is None else rows
+    return n * (int(df._jdf.schema().defaultSize()) + 8)
+
+
+def bounded_broadcast(df: DataFrame, rows: int | None = None, limit: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
+    """``broadcast(df)`` when its measured size is under ``limit``; otherwise ``df``,
+    left to a shuffle join (adaptive execution splits skewed partitions there)."""
+    return F.broadcast(df) if measured_size(df, rows) <= limit else df
 
-def step(frontier: DataFrame, adjacency: DataFrame, vertex: str = "vertex") -> DataFrame:
+
+def step(frontier: DataFrame, adjacency: DataFrame, rows: int | None = None, vertex: str = "vertex") -> DataFrame:
     """Join a frontier ``(..., vertex)`` to ``(frm, to)`` pairs: one row per edge used."""
-    f = bounded_broadcast(frontier)
+    f = bounded_broadcast(frontier, rows)
     return f.join(adjacency, f[vertex] == adjacency["frm"], "inner").drop("frm")
 
 
@@ -108,18 +120,16 @@ def bfs_levels(
     # repeat reached rows, which the per-hop distinct removes.
     adj = oriented(edges, direction)
     s = seeds_frame(seeds)
-    frontier = reliable_checkpoint(s.select("seed", F.col("seed").alias("vertex")))
+    frontier, rows = counted_checkpoint(s.select("seed", F.col("seed").alias("vertex")))
     found = [frontier.withColumn("level", F.lit(0))]
     h = 0
-    while k is None or h < k:
+    while (k is None or h < k) and rows > 0:
         h += 1
         visited = found[0].select("seed", "vertex")
         for lv in found[1:]:
             visited = visited.unionByName(lv.select("seed", "vertex"))
-        reached = step(frontier, adj).select("seed", F.col("to").alias("vertex")).distinct()
-        frontier = reliable_checkpoint(reached.join(visited, ["seed", "vertex"], "left_anti"))
-        if k is None and frontier.isEmpty():
-            break
+        reached = step(frontier, adj, rows).select("seed", F.col("to").alias("vertex")).distinct()
+        frontier, rows = counted_checkpoint(reached.join(visited, ["seed", "vertex"], "left_anti"))
         found.append(frontier.withColumn("level", F.lit(h)))
     result = found[0].where(F.lit(False))
     for lv in found[1:]:
@@ -137,11 +147,11 @@ def reachable(
     if not 1 <= lo <= hi:
         raise ValueError("need 1 <= lo <= hi")
     adj = oriented(edges, direction)
-    frontier = reliable_checkpoint(seeds_frame(seeds).select("seed", F.col("seed").alias("vertex")))
+    frontier, rows = counted_checkpoint(seeds_frame(seeds).select("seed", F.col("seed").alias("vertex")))
     ends = []
     for h in range(1, hi + 1):
-        frontier = reliable_checkpoint(
-            step(frontier, adj).select("seed", F.col("to").alias("vertex")).distinct()
+        frontier, rows = counted_checkpoint(
+            step(frontier, adj, rows).select("seed", F.col("to").alias("vertex")).distinct()
         )
         if h >= lo:
             ends.append(frontier)
@@ -164,14 +174,12 @@ def walk_counts(
     if k < 1:
         raise ValueError("k must be >= 1")
     adj = oriented(edges, direction)
-    frontier = reliable_checkpoint(
+    frontier, rows = counted_checkpoint(
         seeds_frame(seeds).select("seed", F.col("seed").alias("vertex"), F.lit(1).cast("long").alias("walks"))
     )
     for _ in range(k):
-        moved = step(frontier, adj).select(
-            "seed", F.col("to").alias("vertex"), F.col("walks")
-        )
-        frontier = reliable_checkpoint(moved.groupBy("seed", "vertex").agg(F.sum("walks").alias("walks")))
+        moved = step(frontier, adj, rows).select("seed", F.col("to").alias("vertex"), F.col("walks"))
+        frontier, rows = counted_checkpoint(moved.groupBy("seed", "vertex").agg(F.sum("walks").alias("walks")))
     return frontier.select("seed", F.col("vertex").alias(vertex_name), F.col("walks").cast("long"))
 
 
@@ -188,7 +196,7 @@ def paths(
     if not 1 <= lo <= hi:
         raise ValueError("need 1 <= lo <= hi")
     with_ids = reliable_checkpoint(oriented(edges, direction).withColumn("eid", F.monotonically_increasing_id()))
-    frontier = reliable_checkpoint(
+    frontier, rows = counted_checkpoint(
         seeds_frame(seeds).select(
             "seed",
             F.col("seed").alias("vertex"),
@@ -198,8 +206,8 @@ def paths(
     )
     found = []
     for h in range(1, hi + 1):
-        moved = step(frontier, with_ids).where(~F.array_contains(F.col("edge_ids"), F.col("eid")))
-        frontier = reliable_checkpoint(
+        moved = step(frontier, with_ids, rows).where(~F.array_contains(F.col("edge_ids"), F.col("eid")))
+        frontier, rows = counted_checkpoint(
             moved.select(
                 "seed",
                 F.col("to").alias("vertex"),

@@ -8,10 +8,10 @@ does the library pick one, under the session's warehouse folder.
 
 from __future__ import annotations
 
-import os
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -71,18 +71,10 @@ def reliable_checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def strip_scheme(path: str) -> str:
-    """Local filesystem path of a ``file:`` URI; other paths are returned unchanged."""
-    if path.startswith("file://"):
-        return path[len("file://"):]
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    return path
-
-
-def is_local_path(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
-
-
-def local_exists(path: str) -> bool:
-    return is_local_path(path) and os.path.exists(strip_scheme(path))
+def counted_checkpoint(df: DataFrame) -> tuple[DataFrame, int]:
+    """``reliable_checkpoint`` that also returns the row count, observed while the
+    checkpoint is written (no second pass over the data)."""
+    work_dir(df.sparkSession)
+    observation = Observation(f"rows_{uuid.uuid4().hex}")
+    stored = df.observe(observation, F.count(F.lit(1)).alias("rows")).checkpoint(eager=True)
+    return stored, int(observation.get["rows"])
