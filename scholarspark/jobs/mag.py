@@ -284,3 +284,11 @@ def extended_graph(spark: SparkSession, data_dir: str, out: str | None = None) -
     back_v = {label: spark.read.parquet(f"{out}/vertices/{label}") for label in vertices}
     back_e = {label: spark.read.parquet(f"{out}/edges/{label}") for label in edges}
     return graph_mapping_ops.graph_summary(back_v, back_e)
+
+
+def citation_year_lags(spark: SparkSession, data_dir: str) -> DataFrame:
+    return mag.citation_year_lags(_t(spark, data_dir, "mag_references"), _t(spark, data_dir, "mag_papers"))
+
+
+def author_productivity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return mag.author_productivity(_t(spark, data_dir, "mag_paper_authors"), _t(spark, data_dir, "mag_papers"))

@@ -581,3 +581,41 @@ def extended_graph(tables: Mapping[str, DataFrame]) -> tuple[dict[str, DataFrame
             "weight",
         )
     return vertices, edges
+
+
+# ---------------------------------------------------------------------------------
+# Bibliometric summaries
+# ---------------------------------------------------------------------------------
+
+
+def citation_year_lags(references: DataFrame, papers: DataFrame) -> DataFrame:
+    """Reference rows per (citing year, lag), lag = citing year - cited year.
+
+    Both ends must be known papers with a year. The references are first counted per
+    (citing, cited) pair, so repeated rows cost nothing extra, then joined to the two
+    years; the much-cited paper's rows are spread by adaptive skew handling.
+    """
+    years = papers.select("paper_id", "year").where(F.col("year").isNotNull())
+    pairs = references.groupBy("paper_id", "paper_reference_id").agg(F.count(F.lit(1)).alias("n"))
+    citing = years.select(F.col("paper_id"), F.col("year").alias("citing_year"))
+    cited = years.select(F.col("paper_id").alias("paper_reference_id"), F.col("year").alias("cited_year"))
+    joined = pairs.join(citing, on="paper_id", how="inner").join(cited, on="paper_reference_id", how="inner")
+    return joined.groupBy(
+        F.col("citing_year").cast("int").alias("citing_year"),
+        (F.col("citing_year") - F.col("cited_year")).cast("int").alias("lag"),
+    ).agg(F.sum("n").cast("long").alias("references"))
+
+
+def author_productivity(authorships: DataFrame, papers: DataFrame) -> DataFrame:
+    """Per author: distinct papers, first and last publication year, and the summed
+    citation counts of those papers (each paper once). Authorship rows are reduced to
+    distinct (author, paper) pairs before the join."""
+    pairs = authorships.select("author_id", "paper_id").distinct()
+    facts = papers.select("paper_id", "year", "citation_count")
+    joined = pairs.join(facts, on="paper_id", how="left")
+    return joined.groupBy("author_id").agg(
+        F.count(F.lit(1)).alias("papers"),
+        F.min("year").alias("first_year"),
+        F.max("year").alias("last_year"),
+        F.coalesce(F.sum("citation_count"), F.lit(0)).cast("long").alias("citations"),
+    )
