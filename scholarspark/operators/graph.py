@@ -74,10 +74,16 @@ def seeds_frame(seeds: DataFrame, col: str | None = None) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------------
-# One hop
+# Lookups and one hop
 # ---------------------------------------------------------------------------------
 
 
+def find_vertices(vertices: DataFrame, condition: Column) -> DataFrame:
+    """Vertices meeting a condition (an id, an exact title...); the filter reaches the scan."""
+    return vertices.where(condition)
+
+
+
 def neighbors(
     edges: DataFrame, seeds: DataFrame, direction: str, out_name: str = "neighbor"
 ) -> DataFrame:

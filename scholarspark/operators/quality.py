@@ -74,6 +74,14 @@ def table_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     return out
 
 
+def split_by_byte_length(df: DataFrame, col: str, limit: int = 32766) -> tuple[DataFrame, DataFrame]:
+    """(kept, excluded): rows whose ``col`` has ``limit`` UTF-8 bytes or more are excluded
+    (a search index rejects terms that long); null values are kept. Kept plus excluded
+    is the input."""
+    too_long = F.coalesce(F.octet_length(F.col(col)) >= limit, F.lit(False))
+    return df.where(~too_long), df.where(too_long)
+
+
 def check_key_format(df: DataFrame, col: str, pattern: str = "^[0-9]+$") -> DataFrame:
     """Rows whose key is present but does not match ``pattern`` (a record split by a
     stray newline shows up this way)."""

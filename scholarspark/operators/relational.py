@@ -58,6 +58,8 @@ def apply_layout(df: DataFrame, layout: Layout) -> DataFrame:
         )
     cols = []
     for src, spec in zip(df.columns, layout.columns):
+        if spec.skip:
+            continue
         c = F.col(f"`{src}`")
         if spec.parse == "date":
             c = parse_date(c.cast("string"))
@@ -323,13 +325,21 @@ def filter_by_keys(
     cols: Sequence[str],
     keys: DataFrame,
     key_col: str,
+    ignore_empty: bool = True,
 ) -> DataFrame:
     """Keep rows whose listed columns all occur among ``keys[key_col]``.
 
     One ``left_semi`` join per column: the key set stays distributed and is never
-    collected. Spark broadcasts it only when its measured size is small.
+    collected. Spark broadcasts it only when its measured size is small. Null keys never
+    match. A blank text key (empty or white space only) in the key table is skipped with
+    ``ignore_empty``; otherwise it raises, since it usually means a damaged key file.
     """
     k = keys.select(F.col(key_col).alias("__key")).where(F.col("__key").isNotNull())
+    if dict(k.dtypes)["__key"] == "string":
+        blank = F.regexp_like(F.col("__key"), F.lit(r"^(?U)\s*$"))
+        if not ignore_empty and not k.where(blank).isEmpty():
+            raise ValueError(f"blank keys in {key_col}")
+        k = k.where(~blank)
     out = df
     for c in cols:
         out = out.join(k, out[c] == k["__key"], "left_semi")

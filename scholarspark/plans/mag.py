@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scholarspark.functions import strip_control_chars
@@ -17,7 +17,8 @@ from scholarspark.functions.text import trim_unicode
 from scholarspark.operators import graph
 from scholarspark.operators import relational as rel
 from scholarspark.operators.graph_mapping import EdgeSpec, VertexSpec, build_graph
-from scholarspark.sources.schemas import MAG_FIELDS_2021, MAG_PAPERS_2021, Layout
+from scholarspark.sources import readers
+from scholarspark.sources.schemas import LAYOUTS, MAG_FIELDS_2021, MAG_PAPERS_2021, Layout
 
 # Vertex labels and the id column of the table each comes from.
 VERTEX_LABELS = (
@@ -67,6 +68,20 @@ def field_table(fields: DataFrame, layout: Layout = MAG_FIELDS_2021) -> DataFram
     return rel.apply_layout(fields, layout)
 
 
+def entity_table(raw: DataFrame, label: str, version: str = "2021") -> DataFrame:
+    """Typed, cleaned vertex table of one entity file (Authors, Affiliations, Journals,
+    ConferenceSeries, ConferenceInstances, FieldsOfStudy, Papers) by its layout."""
+    return rel.apply_layout(raw, LAYOUTS[(label, version)])
+
+
+def read_entity_file(spark: SparkSession, path: str, label: str, version: str = "2021") -> DataFrame:
+    """Read a headerless, unquoted TSV entity file and type it by its layout."""
+    layout = LAYOUTS[(label, version)]
+    schema = ", ".join(f"`c{i}` string" for i in range(len(layout.columns)))
+    raw = readers.read_delimited(spark, path, schema, sep="\t", header=False, quote=None, mode="PERMISSIVE")
+    return entity_table(raw, label, version)
+
+
 def title_control_strip(papers: DataFrame) -> DataFrame:
     """Original titles with Unicode control characters deleted, and whether that changed."""
     stripped = strip_control_chars("original_title")

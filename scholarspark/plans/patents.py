@@ -90,6 +90,50 @@ def citation_edges(patents: DataFrame, citations: DataFrame) -> DataFrame:
     return kept.select(F.col("src").alias("patent_id"), F.col("dst").alias("citation_patent_id"))
 
 
+# Level columns (coarse to fine) of each classification scheme of the release.
+CLASS_SCHEMES = {
+    "cpc": CPC_LEVELS,
+    "uspc": {"mainclass": "uspc_mainclass_id", "subclass": "uspc_subclass_id"},
+    "wipo": {"sector": "wipo_sector_title", "field": "wipo_field_id"},
+    "ipc": {
+        "section": "section",
+        "class": "ipc_class",
+        "subclass": "subclass",
+        "main_group": "main_group",
+        "subgroup": "subgroup",
+    },
+}
+
+# Title column per level, where the scheme's table carries one.
+CLASS_TITLES = {
+    "uspc": {"mainclass": "uspc_mainclass_title", "subclass": "uspc_subclass_title"},
+    "wipo": {"field": "wipo_field_title"},
+}
+
+
+def class_vertices(df: DataFrame, scheme: str) -> DataFrame:
+    """Vertices of a classification scheme: distinct (class_id, level, label) over all
+    levels in one scan; the label is the level's title where the table has one."""
+    levels = CLASS_SCHEMES[scheme]
+    titles = {lv: c for lv, c in CLASS_TITLES.get(scheme, {}).items() if c in df.columns}
+    nodes = rel.taxonomy_nodes(
+        df.select(*{c for c in list(levels.values()) + list(titles.values())}).withColumns(
+            {c: F.col(c).cast("string") for c in levels.values()}
+        ),
+        levels,
+        titles,
+        id_name="class_id",
+    )
+    return nodes.select("class_id", "level", F.col("label").cast("string"))
+
+
+def class_edges(patents: DataFrame, df: DataFrame, scheme: str) -> DataFrame:
+    """Distinct (patent, class) links at every level of a scheme, for known patents."""
+    known = rel.filter_by_keys(df, ["patent_id"], patents, "patent_id")
+    cols = [F.col(c).cast("string").alias(c) for c in CLASS_SCHEMES[scheme].values()]
+    return rel.taxonomy_edges(known.select("patent_id", *cols), "patent_id", list(CLASS_SCHEMES[scheme].values()), class_name="class_id")
+
+
 def cpc_classes(cpc: DataFrame) -> DataFrame:
     """Classification vertices at four levels, one per distinct (id, level)."""
     return rel.taxonomy_nodes(cpc, CPC_LEVELS, id_name="cpc_id").select("cpc_id", "level", "label")

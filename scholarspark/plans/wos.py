@@ -31,6 +31,7 @@ from scholarspark.functions import (
     sorted_by,
     utf8_length,
 )
+from scholarspark.operators import quality
 from scholarspark.operators import relational as rel
 
 # Paths into a record.
@@ -328,9 +329,7 @@ def split_long_abstracts(
     records: DataFrame, limit: int = INDEX_TERM_LIMIT
 ) -> tuple[DataFrame, DataFrame]:
     """(kept, excluded): excluded holds abstracts at or over ``limit`` UTF-8 bytes."""
-    firsts = first_abstract(records)
-    too_long = F.coalesce(F.col("bytes") >= limit, F.lit(False))
-    return firsts.where(~too_long), firsts.where(too_long)
+    return quality.split_by_byte_length(first_abstract(records), "abstract", limit)
 
 
 def record_summaries(records: DataFrame) -> DataFrame:

@@ -95,6 +95,7 @@ class Column:
     dtype: str
     clean: str | None = None
     parse: str | None = None  # "date" parses yyyy-MM-dd text
+    skip: bool = False  # present in the file, not kept
 
 
 @dataclass(frozen=True)
@@ -168,7 +169,62 @@ MAG_FIELDS_2021 = Layout(
     ),
 )
 
+def _layout(label: str, spec: str) -> Layout:
+    """Build a layout from ``name:type[:clean|date|skip]`` items separated by spaces."""
+    cols = []
+    for item in spec.split():
+        parts = item.split(":")
+        name, dtype, extra = parts[0], parts[1], parts[2] if len(parts) > 2 else None
+        cols.append(
+            Column(
+                name,
+                dtype,
+                clean="basic" if extra == "clean" else None,
+                parse="date" if extra == "date" else None,
+                skip=extra == "skip",
+            )
+        )
+    return Layout(label, "2021", tuple(cols))
+
+
+# The other 2021 entity files; ``skip`` marks columns the vertex tables leave out.
+MAG_AUTHORS_2021 = _layout(
+    "Authors",
+    "authorId:bigint rank:int normalizedName:string displayName:string:clean lastKnownAffiliationId:bigint "
+    "paperCount:bigint paperFamilyCount:bigint:skip citationCount:bigint createdDate:date:date",
+)
+MAG_AFFILIATIONS_2021 = _layout(
+    "Affiliations",
+    "affiliationId:bigint rank:int normalizedName:string displayName:string:clean gridId:string "
+    "officialPage:string wikiPage:string paperCount:bigint paperFamilyCount:bigint citationCount:bigint "
+    "iso3166Code:string latitude:float longitude:float createdDate:date:date",
+)
+MAG_JOURNALS_2021 = _layout(
+    "Journals",
+    "journalId:bigint rank:int normalizedName:string displayName:string:clean issn:string publisher:string:clean "
+    "webpage:string paperCount:bigint paperFamilyCount:bigint citationCount:bigint createdDate:date:date",
+)
+MAG_CONFERENCE_SERIES_2021 = _layout(
+    "ConferenceSeries",
+    "conferenceSeriesId:bigint rank:int normalizedName:string displayName:string:clean paperCount:bigint "
+    "paperFamilyCount:bigint citationCount:bigint createdDate:date:date",
+)
+# The instance file's count column holds paper counts, so it is named paperCount.
+MAG_CONFERENCE_INSTANCES_2021 = _layout(
+    "ConferenceInstances",
+    "conferenceInstanceId:bigint normalizedName:string displayName:string:clean conferenceSeriesId:bigint "
+    "location:string:clean officialUrl:string startDate:date:date endDate:date:date "
+    "abstractRegistrationDate:date:date submissionDeadlineDate:date:date notificationDueDate:date:date "
+    "finalVersionDueDate:date:date paperCount:bigint paperFamilyCount:bigint citationCount:bigint "
+    "latitude:float longitude:float createdDate:date:date",
+)
+
 LAYOUTS = {
+    ("Authors", "2021"): MAG_AUTHORS_2021,
+    ("Affiliations", "2021"): MAG_AFFILIATIONS_2021,
+    ("Journals", "2021"): MAG_JOURNALS_2021,
+    ("ConferenceSeries", "2021"): MAG_CONFERENCE_SERIES_2021,
+    ("ConferenceInstances", "2021"): MAG_CONFERENCE_INSTANCES_2021,
     ("Papers", "2021"): MAG_PAPERS_2021,
     ("Papers", "older"): MAG_PAPERS_OLD,
     ("FieldsOfStudy", "2021"): MAG_FIELDS_2021,
