@@ -46,11 +46,14 @@ def reference_edge_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sorted_citation_export(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Resolved citation edges written in global (cited, citing) order, read back."""
+    """Resolved citation edges written as headed tab-separated text in global
+    (cited, citing) order: a range-partitioned sort, so part ``i`` holds keys below part
+    ``i + 1`` and each part is sorted. Returned read back, in that order."""
     out = out or new_output_dir(spark, "wos_sorted_citations")
     edges = rel.sort_edges(wos.citation_edges(records(spark, data_dir)), ["cited", "citing"])
-    writers.write_parquet(edges, out)
-    return spark.read.parquet(out)
+    writers.write_delimited(edges, out, dialect="quote_as_needed")
+    back = readers.read_delimited(spark, out, "citing string, cited string", header=True, quote='"')
+    return back.orderBy("cited", "citing")
 
 
 def paper_table(spark: SparkSession, data_dir: str) -> DataFrame:

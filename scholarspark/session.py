@@ -16,6 +16,32 @@ from pyspark.sql import functions as F
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
+# Settings these jobs are written for. Adaptive execution re-plans joins from measured
+# sizes, coalesces small shuffle partitions and splits skewed ones; the rest size file
+# splits and shuffles for large inputs. Apply with ``recommended_conf`` or on the
+# cluster; the jobs stay correct without them.
+RECOMMENDED_CONF = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(128 * 1024 * 1024),
+    "spark.sql.files.maxPartitionBytes": str(256 * 1024 * 1024),
+    "spark.sql.parquet.filterPushdown": "true",
+    "spark.sql.optimizer.nestedSchemaPruning.enabled": "true",
+}
+
+
+def recommended_conf(spark: SparkSession, overwrite: bool = False) -> dict[str, str]:
+    """Apply ``RECOMMENDED_CONF`` to a session (keeping values already set unless
+    ``overwrite``); returns what was set."""
+    applied = {}
+    for key, value in RECOMMENDED_CONF.items():
+        if overwrite or spark.conf.get(key, None) in (None, ""):
+            spark.conf.set(key, value)
+            applied[key] = value
+    return applied
+
+
 def table_path(data_dir: str, name: str) -> str:
     """Location of one Parquet table inside a data folder."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
