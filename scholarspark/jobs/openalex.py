@@ -54,3 +54,17 @@ def latest_works(spark: SparkSession, data_dir: str) -> DataFrame:
 def entity_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Author, concept, institution and venue vertices referenced by works."""
     return openalex.entity_ids(works(spark, data_dir))
+
+
+def reference_edges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Work -> referenced work edges, one per list element (repeats kept)."""
+    return openalex.reference_edges(works(spark, data_dir), "referenced_works").withColumnRenamed(
+        "other_work_id", "referenced_work_id"
+    )
+
+
+def related_edges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Work -> related work edges, one per list element (repeats kept)."""
+    return openalex.reference_edges(works(spark, data_dir), "related_works").withColumnRenamed(
+        "other_work_id", "related_work_id"
+    )
