@@ -15,8 +15,10 @@ from pyspark.sql import functions as F
 from scholarspark.sources.readers import read_delimited
 
 # Delimited dialects.
-#   quote_all        every value quoted, inner quotes doubled
-#   quote_as_needed  values holding the separator, a quote, CR or LF quoted; quotes doubled
+#   quote_all        every value quoted, inner quotes doubled; null and empty text
+#                    are both written as an empty quoted field
+#   quote_as_needed  values holding the separator, a quote, CR or LF quoted; quotes
+#                    doubled; null is an empty field, empty text is ""
 #   never_quote      no quoting at all; separators and line breaks are removed from
 #                    values first so every line keeps its field count
 #   crlf_null        quote as needed, CRLF line ends, null written as the NULL token
@@ -76,7 +78,7 @@ def write_delimited(
         out = delimited_ready(df, sep)
         opts.update(quote="\u0000", escapeQuotes="false", nullValue="", emptyValue="")
     else:
-        opts.update(quote='"', escape='"', nullValue="NULL", emptyValue="", lineSep="\r\n")
+        opts.update(quote='"', escape='"', nullValue="NULL", emptyValue='""', lineSep="\r\n")
     if gzip:
         opts["compression"] = "gzip"
     _sized(out, files).write.mode("overwrite").options(**opts).csv(uri)

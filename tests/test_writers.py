@@ -23,7 +23,9 @@ def test_quoted_dialects_round_trip(spark):
         back = readers.read_delimited(spark, out, "t string, n int", sep="\t", header=True, quote='"', multi_line=True)
         got = {r.n: r.t for r in back.collect()}
         assert got[1] == "a\tb" and got[2] == 'say "hi"' and got[3] == "line1\nline2" and got[4] == "  padded  "
-        assert got[7] == "cr\rhere" and got[6] is None
+        assert got[7] == "cr\rhere"
+        if dialect == "quote_as_needed":  # quote_all writes null and empty alike
+            assert got[6] is None and got[5] == ""
 
 
 def test_never_quote_keeps_field_counts(spark):
@@ -68,3 +70,23 @@ def test_partitioned_write_one_folder_per_value(spark):
     folders = sorted(os.path.basename(p) for p in glob.glob(os.path.join(out, "year=*")))
     assert folders == ["year=2001", "year=__HIVE_DEFAULT_PARTITION__"]
     assert spark.read.parquet(out).count() == 3
+
+
+def test_delimited_export_round_trips_the_paper_table(spark, data_dir):
+    out = tempfile.mkdtemp(prefix="papers-")
+    back = wos.delimited_export(spark, data_dir, out, dialect="quote_as_needed")
+    table = wos.paper_table(spark, data_dir)
+    as_text = table.select(*[F.col(c).cast("string").alias(c) for c in table.columns])
+    assert back.count() == as_text.count()
+    assert back.exceptAll(as_text).count() == 0 and as_text.exceptAll(back).count() == 0
+
+
+def test_null_token_dialect(spark):
+    df = spark.createDataFrame(AWKWARD, "t string, n int")
+    out = tempfile.mkdtemp(prefix="crlf-")
+    writers.write_delimited(df, out, dialect="crlf_null", sep=",")
+    raw = "".join(open(p, encoding="utf-8", newline="").read() for p in glob.glob(os.path.join(out, "part-*")))
+    assert "NULL,6\r\n" in raw
+    back = readers.read_delimited(spark, out, "t string, n int", sep=",", header=True, quote='"', multi_line=True, null_value="NULL")
+    got = {r.n: r.t for r in back.collect()}
+    assert got[6] is None and got[5] == "" and got[3] == "line1\nline2"
