@@ -304,10 +304,15 @@ def singleton_uids(records: DataFrame) -> DataFrame:
 def papers_by_organization(
     records: DataFrame, pattern: str, year: int | None = None
 ) -> DataFrame:
-    """Records with an address organization matching a LIKE pattern (optionally a year)."""
-    uniq = unique_records(records, {"year": f"{PUB}._pubyear", "addr": ADDRESSES})
+    """Records with an address organization matching a LIKE pattern (optionally a year).
+
+    Copies of a record share its publication year, so the year filter is applied to the
+    raw records, where Parquet skips row groups by their year statistics, before the
+    dedupe.
+    """
     if year is not None:
-        uniq = uniq.where(F.col("year") == F.lit(int(year)))
+        records = records.where(F.col(f"{PUB}._pubyear") == F.lit(int(year)))
+    uniq = unique_records(records, {"year": f"{PUB}._pubyear", "addr": ADDRESSES})
     counted = uniq.select(
         "UID", "year", rel.organization_matches(pattern, "addr").alias("n_matches")
     )

@@ -40,3 +40,9 @@ def test_scans_read_only_needed_leaves(spark, data_dir):
 def test_history_pre_aggregates_before_the_shuffle(spark, data_dir):
     plan = plan_text(wos.citation_history(spark, data_dir))
     assert "partial_count" in plan
+
+
+def test_year_filters_reach_the_scan(spark, data_dir):
+    for df in (wos.papers_by_organization(spark, data_dir, year=2010), wos.institution_report(spark, data_dir)):
+        text = spark._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+        assert "EqualTo(static_data.summary.pub_info._pubyear" in text
