@@ -43,6 +43,7 @@ DEFAULT_MEASURE = "paper_count"
 
 
 def tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The academic-graph tables of a data folder by name."""
     return {t: read_table(spark, data_dir, t) for t in TABLES}
 
 
@@ -69,6 +70,7 @@ def title_control_strip(spark: SparkSession, data_dir: str) -> DataFrame:
 def citation_bfs_levels(
     spark: SparkSession, data_dir: str, direction: str = DEFAULT_DIRECTION, k: int = DEFAULT_K
 ) -> DataFrame:
+    """Papers first reached at hop 1..k from the most-cited papers (shortest-path levels)."""
     edges = mag.citation_edges(_t(spark, data_dir, "mag_references"))
     return graph.bfs_levels(edges, _seeds(spark, data_dir), direction, k, "paper_id")
 
@@ -76,6 +78,7 @@ def citation_bfs_levels(
 def reachable_papers(
     spark: SparkSession, data_dir: str, direction: str = DEFAULT_DIRECTION, lo: int = DEFAULT_REACH[0], hi: int = DEFAULT_REACH[1]
 ) -> DataFrame:
+    """Distinct ends of citation walks of lo..hi hops from the most-cited papers."""
     edges = mag.citation_edges(_t(spark, data_dir, "mag_references"))
     return graph.reachable(edges, _seeds(spark, data_dir), direction, lo, hi, "paper_id")
 
@@ -83,6 +86,7 @@ def reachable_papers(
 def walk_counts(
     spark: SparkSession, data_dir: str, direction: str = DEFAULT_DIRECTION, k: int = DEFAULT_WALK_K
 ) -> DataFrame:
+    """Number of k-hop citation walks from each most-cited paper to each paper."""
     edges = mag.citation_edges(_t(spark, data_dir, "mag_references"))
     return graph.walk_counts(edges, _seeds(spark, data_dir), direction, k, "paper_id")
 
@@ -94,15 +98,18 @@ def citation_paths(
     lo: int = DEFAULT_PATHS[1],
     hi: int = DEFAULT_PATHS[2],
 ) -> DataFrame:
+    """Every edge-unique citation path of lo..hi hops from the most-cited papers."""
     edges = mag.citation_edges(_t(spark, data_dir, "mag_references"))
     return graph.paths(edges, _seeds(spark, data_dir), direction, lo, hi)
 
 
 def paper_citers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every paper, its distinct citers and the reference rows behind each."""
     return mag.paper_citers(_t(spark, data_dir, "mag_references"), _all_papers(spark, data_dir))
 
 
 def paper_references(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every paper, the distinct papers it cites and the rows behind each."""
     return mag.paper_references(_t(spark, data_dir, "mag_references"), _all_papers(spark, data_dir))
 
 
@@ -239,6 +246,7 @@ def multiplicity_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Null and non-null counts per column of the paper dump."""
     return mag.null_profile(_t(spark, data_dir, "mag_papers"))
 
 
@@ -251,6 +259,7 @@ def page_format_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def year_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Papers per (year, document type)."""
     return mag.year_counts(_t(spark, data_dir, "mag_papers"))
 
 
