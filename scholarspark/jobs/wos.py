@@ -217,3 +217,10 @@ def reprint_author_position(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     return wos.page_ranges(records(spark, data_dir))
+
+
+def stage_unique_records(
+    spark: SparkSession, data_dir: str, table: str = "wos_unique_records", buckets: int = 64
+) -> DataFrame:
+    """Stage one row per UID as a table bucketed by UID, for facet jobs to reuse."""
+    return wos.stage_unique_records(records(spark, data_dir), table, buckets)

@@ -81,6 +81,25 @@ def unique_records(records: DataFrame, cols: Mapping[str, str | Column] | None =
     return projected.groupBy("UID").agg(chosen.alias("_v")).select("UID", "_v.*")
 
 
+def stage_unique_records(records: DataFrame, table: str, buckets: int = 64) -> DataFrame:
+    """Write one row per UID (the ``copy_preference`` copy) as a table bucketed and
+    sorted by UID, and return it.
+
+    Every facet job deduplicates by UID; reading this table instead, the dedupe
+    aggregate finds its input already clustered by UID in the buckets and runs without
+    a shuffle, so a corpus is shuffled once for all its facet jobs.
+    """
+    pick = copy_preference()
+    staged = (
+        records.withColumn("_pick", pick)
+        .groupBy("UID")
+        .agg(F.min_by(F.struct(*[F.col(f"`{c}`") for c in records.columns if c != "UID"]), F.col("_pick")).alias("_v"))
+        .select("UID", "_v.*")
+    )
+    staged.write.mode("overwrite").bucketBy(buckets, "UID").sortBy("UID").saveAsTable(table)
+    return staged.sparkSession.table(table)
+
+
 def is_resolved(uid: Column) -> Column:
     """A reference is resolved when its id contains ``WOS:`` and no ``.``; null is not."""
     return F.coalesce(uid.contains("WOS:") & ~uid.contains("."), F.lit(False))
