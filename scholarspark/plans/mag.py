@@ -323,12 +323,17 @@ def authors_by_title(papers: DataFrame, authorships: DataFrame, pattern: str) ->
 
 
 def fields_of_journal(papers: DataFrame, paper_fields: DataFrame, journals: DataFrame) -> DataFrame:
-    """Journal -> papers -> fields: distinct papers and row pairs per (journal, field)."""
+    """Journal -> papers -> fields: distinct papers and row pairs per (journal, field).
+
+    Counted in two aggregates (rows per journal, field and paper; then papers and rows
+    per journal and field), each with partial aggregation before its shuffle.
+    """
     j = journals.select(F.col(journals.columns[0]).alias("journal_id")).distinct()
     jp = papers.select("paper_id", "journal_id").join(j, on="journal_id", how="left_semi")
     joined = jp.join(paper_fields.select("paper_id", "field_of_study_id"), on="paper_id", how="inner")
-    return joined.groupBy("journal_id", "field_of_study_id").agg(
-        F.count_distinct("paper_id").alias("papers"), F.count(F.lit(1)).alias("paths")
+    per_paper = joined.groupBy("journal_id", "field_of_study_id", "paper_id").agg(F.count(F.lit(1)).alias("n"))
+    return per_paper.groupBy("journal_id", "field_of_study_id").agg(
+        F.count(F.lit(1)).alias("papers"), F.sum("n").cast("long").alias("paths")
     )
 
 
@@ -336,7 +341,8 @@ def citers_of_field(paper_fields: DataFrame, references: DataFrame, fields: Data
     """Field -> papers -> citing papers: distinct citers and paths per field (0 if none).
 
     Paths are counted without materializing them: each (field, paper) multiplicity is
-    multiplied by the paper's citation-row count, both from partial aggregates.
+    multiplied by the paper's citation-row count per citer, both from partial
+    aggregates; the per-(field, citer) sums then give distinct citers as a plain count.
     """
     f = fields.select(F.col(fields.columns[0]).alias("field_of_study_id")).distinct()
     fp = paper_fields.select("paper_id", "field_of_study_id").join(f, on="field_of_study_id", how="left_semi")
@@ -344,8 +350,9 @@ def citers_of_field(paper_fields: DataFrame, references: DataFrame, fields: Data
     cited = references.select(F.col("paper_reference_id").alias("paper_id"), F.col("paper_id").alias("citer"))
     per_citer = cited.groupBy("paper_id", "citer").agg(F.count(F.lit(1)).alias("r"))
     joined = fp_counted.join(per_citer, on="paper_id", how="inner")
-    agg = joined.groupBy("field_of_study_id").agg(
-        F.count_distinct("citer").alias("citers"), F.sum(F.col("m") * F.col("r")).alias("paths")
+    per_field_citer = joined.groupBy("field_of_study_id", "citer").agg(F.sum(F.col("m") * F.col("r")).alias("p"))
+    agg = per_field_citer.groupBy("field_of_study_id").agg(
+        F.count(F.lit(1)).alias("citers"), F.sum("p").alias("paths")
     )
     return f.join(agg, on="field_of_study_id", how="left").select(
         "field_of_study_id",
@@ -411,9 +418,8 @@ def field_tree_citers(
     cites = references.groupBy(F.col("paper_reference_id").alias("paper_id"), F.col("paper_id").alias("citer")).agg(
         F.count(F.lit(1)).alias("r")
     )
-    citing = papers.join(cites, on="paper_id", how="inner").groupBy("root_id").agg(
-        F.count_distinct("citer").alias("citers"), F.sum("r").alias("citations")
-    )
+    per_citer = papers.join(cites, on="paper_id", how="inner").groupBy("root_id", "citer").agg(F.sum("r").alias("r"))
+    citing = per_citer.groupBy("root_id").agg(F.count(F.lit(1)).alias("citers"), F.sum("r").alias("citations"))
     n_fields = tree.groupBy("root_id").agg(F.count_distinct("field_of_study_id").alias("fields"))
     n_papers = papers.groupBy("root_id").agg(F.count(F.lit(1)).alias("papers"))
     out = n_fields.join(n_papers, on="root_id", how="left").join(citing, on="root_id", how="left")
