@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
+from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -377,7 +378,30 @@ def _join_all(arr: Column, sep: str = "| ") -> Column:
     return join_nonempty(F.filter(arr, lambda v: v.isNotNull()), sep)
 
 
+def _per_context(build):
+    """Build a set of column expressions once per SparkContext.
+
+    The wide tables are described by dozens of nested higher-order expressions; building
+    them costs driver time per call, and they do not depend on the data, so they are
+    reused while the same SparkContext is active.
+    """
+    cache: dict[int, dict[str, Column]] = {}
+
+    def cached() -> dict[str, Column]:
+        sc = SparkContext._active_spark_context
+        key = id(sc._jsc) if sc is not None else 0
+        if key not in cache:
+            cache.clear()
+            cache[key] = build()
+        return dict(cache[key])
+
+    cached.__doc__ = build.__doc__
+    cached.__name__ = build.__name__
+    return cached
+
+
 # Columns of the paper table, in export order. Each is an expression over one record.
+@_per_context
 def paper_columns() -> dict[str, Column]:
     """The 46 paper-table columns as expressions over a record."""
     conf = F.col(CONFERENCES)
