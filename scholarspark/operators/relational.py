@@ -300,20 +300,48 @@ def translate_edges(
     return out
 
 
-def cooccurrence_edges(df: DataFrame, group: str, member: str, out: Sequence[str] = ("a", "b")) -> DataFrame:
+def cooccurrence_edges(
+    df: DataFrame,
+    group: str,
+    member: str,
+    out: Sequence[str] = ("a", "b"),
+    hot_group_rows: int = 10_000,
+    max_splits: int = 64,
+) -> DataFrame:
     """Distinct ordered pairs of different members sharing a group, both directions.
 
     Members are deduplicated per group before the self-join, so repeated rows do not
-    multiply the pairs. The output of a group of n members is n*(n-1) pairs by
-    definition; the join is an equi-join on the group with a ``!=`` residual, never a
-    cartesian product.
+    multiply the pairs. A group of n members has n*(n-1) pairs by definition; the join
+    is an equi-join on the group with a ``!=`` residual, never a cartesian product.
+
+    Hot groups (more than ``hot_group_rows`` members) are split: each member on the left
+    side goes to one of k sub-groups by a hash of the member, and the right side of that
+    group is copied to all k sub-groups, so the group's pairs are produced by k tasks
+    instead of one. Other groups keep k = 1 and are not copied.
     """
     a_name, b_name = out
     members = df.select(group, member).where(F.col(member).isNotNull()).distinct()
-    left = members.select(F.col(group), F.col(member).alias(a_name))
-    right = members.select(F.col(group), F.col(member).alias(b_name))
+    sizes = members.groupBy(group).agg(F.count(F.lit(1)).alias("__n"))
+    splits = sizes.select(
+        group,
+        F.when(
+            F.col("__n") > hot_group_rows,
+            F.least(F.ceil(F.col("__n") / F.lit(hot_group_rows)), F.lit(max_splits)),
+        ).otherwise(F.lit(1)).cast("int").alias("__k"),
+    )
+    sized = members.join(splits, on=group, how="inner")
+    left = sized.select(
+        F.col(group),
+        F.pmod(F.xxhash64(F.col(member)), F.col("__k")).cast("int").alias("__s"),
+        F.col(member).alias(a_name),
+    )
+    right = sized.select(
+        F.col(group),
+        F.explode(F.sequence(F.lit(0), F.col("__k") - 1)).alias("__s"),
+        F.col(member).alias(b_name),
+    )
     return (
-        left.join(right, on=group, how="inner")
+        left.join(right, on=[group, "__s"], how="inner")
         .where(F.col(a_name) != F.col(b_name))
         .select(a_name, b_name)
         .distinct()
