@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import functions as F
 
 from scholarspark.functions import (
     add_text_from_index,
@@ -181,4 +180,3 @@ def test_union_and_distinct(spark):
     a = spark.createDataFrame([(1,)], "x int")
     assert rel.union_tables([a, a]).count() == 2
     assert rel.union_tables([a, a], distinct=True).count() == 1
-    assert F is not None
