@@ -321,15 +321,17 @@ def cooccurrence_edges(
     """
     a_name, b_name = out
     members = df.select(group, member).where(F.col(member).isNotNull()).distinct()
-    sizes = members.groupBy(group).agg(F.count(F.lit(1)).alias("__n"))
-    splits = sizes.select(
-        group,
-        F.when(
-            F.col("__n") > hot_group_rows,
-            F.least(F.ceil(F.col("__n") / F.lit(hot_group_rows)), F.lit(max_splits)),
-        ).otherwise(F.lit(1)).cast("int").alias("__k"),
+    # At most (rows / hot_group_rows) groups can be hot, so this table has a size bound
+    # by construction and is broadcast; ordinary groups are not joined to anything.
+    hot = (
+        members.groupBy(group)
+        .agg(F.count(F.lit(1)).alias("__n"))
+        .where(F.col("__n") > hot_group_rows)
+        .select(group, F.least(F.ceil(F.col("__n") / F.lit(hot_group_rows)), F.lit(max_splits)).cast("int").alias("__k"))
+    )
+    sized = members.join(F.broadcast(hot), on=group, how="left").withColumn(
+        "__k", F.coalesce(F.col("__k"), F.lit(1))
     )
-    sized = members.join(splits, on=group, how="inner")
     left = sized.select(
         F.col(group),
         F.pmod(F.xxhash64(F.col(member)), F.col("__k")).cast("int").alias("__s"),

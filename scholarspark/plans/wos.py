@@ -65,21 +65,51 @@ def copy_preference() -> Column:
     return F.struct(titles.isNull().alias("missing"), titles.alias("titles"))
 
 
+# Largest set of repeated UIDs, in measured bytes, that is broadcast to set the rare
+# repeated records apart from the single ones.
+REPEATED_ID_BROADCAST_BYTES = 64 * 1024 * 1024
+
+
+def repeated_uids(records: DataFrame) -> DataFrame:
+    """UIDs present in more than one row (counted on the UID column alone)."""
+    return (
+        records.groupBy("UID")
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .where(F.col("_n") > 1)
+        .select("UID")
+    )
+
+
 def unique_records(records: DataFrame, cols: Mapping[str, str | Column] | None = None) -> DataFrame:
     """One row per UID, carrying only the projected columns of one chosen copy.
 
     ``cols`` maps output names to paths or expressions evaluated on the record; they are
-    projected before the dedupe so the shuffle moves only what the job uses. All
-    columns come from the same copy (see ``copy_preference``). The aggregate is
-    computed partially before the shuffle, so a UID repeated many times sends one row
-    per task.
+    projected first, so only the leaves a job uses are read. All columns come from the
+    same copy (see ``copy_preference``).
+
+    Repeated UIDs are rare, so the wide projected rows are not shuffled to find them:
+    the UIDs that occur more than once are counted on the UID column alone, and when
+    that set is small (its measured size under ``REPEATED_ID_BROADCAST_BYTES``) it is
+    broadcast. Rows of single UIDs then pass through where they are read, and only the
+    rows of repeated UIDs go through the shuffle that picks one copy. When the set is
+    large the whole projection is aggregated by UID instead, with partial aggregation
+    before the shuffle.
     """
     cols = dict(cols or {})
     projected = rel.select_paths(records, {"UID": "UID", **cols, "_pick": copy_preference()})
     if not cols:
         return projected.select("UID").distinct()
-    chosen = F.min_by(F.struct(*[F.col(f"`{c}`") for c in cols]), F.col("_pick"))
-    return projected.groupBy("UID").agg(chosen.alias("_v")).select("UID", "_v.*")
+    chosen = F.min_by(F.struct(*[F.col(f"`{c}`") for c in cols]), F.col("_pick")).alias("_v")
+    repeated = repeated_uids(records)
+    size = repeated.agg(
+        F.count(F.lit(1)).alias("n"), F.coalesce(F.sum(F.octet_length("UID")), F.lit(0)).alias("b")
+    ).first()
+    if size["b"] + 16 * size["n"] > REPEATED_ID_BROADCAST_BYTES:
+        return projected.groupBy("UID").agg(chosen).select("UID", "_v.*")
+    keys = F.broadcast(repeated)
+    singles = projected.join(keys, on="UID", how="left_anti").select("UID", *[F.col(f"`{c}`") for c in cols])
+    copies = projected.join(keys, on="UID", how="left_semi").groupBy("UID").agg(chosen).select("UID", "_v.*")
+    return singles.unionByName(copies)
 
 
 def stage_unique_records(records: DataFrame, table: str, buckets: int = 64) -> DataFrame:

@@ -9,9 +9,11 @@ def plan_text(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_paper_table_has_no_join_and_no_python(spark, data_dir):
+def test_paper_table_has_no_facet_join_and_no_python(spark, data_dir):
     plan = plan_text(wos.paper_table(spark, data_dir))
-    assert "Join" not in plan
+    # The only joins are the broadcast split of single and repeated records.
+    assert "SortMergeJoin" not in plan and "ShuffledHashJoin" not in plan
+    assert plan.count("BroadcastHashJoin") <= 2
     assert "Python" not in plan and "ArrowEval" not in plan
 
 

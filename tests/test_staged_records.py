@@ -13,6 +13,6 @@ def test_bucketed_records_skip_the_dedupe_shuffle(spark, data_dir):
     plan = wos.year_counts(staged)._jdf.queryExecution().executedPlan().toString()
     plain = wos.year_counts(raw)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning(UID") == 0
-    assert plain.count("Exchange hashpartitioning(UID") == 1
+    assert plain.count("Exchange hashpartitioning(UID") >= 1
     got = sorted(tuple(r) for r in wos.year_counts(staged).collect())
     assert got == sorted(tuple(r) for r in wos.year_counts(raw).collect())
