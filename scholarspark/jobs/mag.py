@@ -14,7 +14,7 @@ from scholarspark.functions import trim_unicode
 from scholarspark.operators import graph
 from scholarspark.operators import graph_mapping as graph_mapping_ops
 from scholarspark.plans import mag
-from scholarspark.session import new_output_dir, read_table
+from scholarspark.session import new_output_dir, read_table, reliable_checkpoint
 from scholarspark.sources import graph_import, readers, writers
 from scholarspark.sources.schemas import MAG_PAPERS_2021
 
@@ -187,7 +187,9 @@ def subset_bfs_levels(
     Seeds are the sub-corpus's most-cited papers.
     """
     parts = mag.subset_corpus(tables(spark, data_dir), name)
-    refs = parts["references"]
+    # The cut references are read once per hop; store them once instead of redoing
+    # the semi-join chain each time.
+    refs = reliable_checkpoint(parts["references"].select("paper_id", "paper_reference_id"))
     seeds = mag.most_cited_seeds(refs, DEFAULT_SEEDS)
     return graph.bfs_levels(mag.citation_edges(refs), seeds, direction, k, "paper_id")
 
