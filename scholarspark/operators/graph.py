@@ -22,6 +22,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from scholarspark.session import counted_checkpoint, reliable_checkpoint
 
@@ -38,21 +39,36 @@ def oriented(edges: DataFrame, direction: str, src: str = "src", dst: str = "dst
     raise ValueError("direction must be 'in' or 'out'")
 
 
-def size_in_bytes(df: DataFrame) -> int:
-    """Catalyst's size estimate of a DataFrame (an upper-bound style estimate)."""
-    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(size.toString()) if hasattr(size, "toString") else int(size)
+def default_size(dtype: T.DataType) -> int:
+    """Spark's default byte size of a value of ``dtype`` (text 20, arrays of 1 element)."""
+    if isinstance(dtype, T.StructType):
+        return sum(default_size(f.dataType) for f in dtype.fields)
+    if isinstance(dtype, T.ArrayType):
+        return default_size(dtype.elementType)
+    if isinstance(dtype, T.MapType):
+        return default_size(dtype.keyType) + default_size(dtype.valueType)
+    if isinstance(dtype, (T.LongType, T.DoubleType, T.TimestampType, T.TimestampNTZType)):
+        return 8
+    if isinstance(dtype, (T.IntegerType, T.FloatType, T.DateType)):
+        return 4
+    if isinstance(dtype, (T.ShortType,)):
+        return 2
+    if isinstance(dtype, (T.ByteType, T.BooleanType)):
+        return 1
+    if isinstance(dtype, T.DecimalType):
+        return 8 if dtype.precision <= 18 else 16
+    return 20
 
 
 def measured_size(df: DataFrame, rows: int | None = None) -> int:
     """Bytes of ``df`` measured as its row count times its row width.
 
     ``rows`` is the count observed when a step was checkpointed; without it the rows
-    are counted. The width comes from the schema (fixed-width columns exactly, text
-    and arrays at Spark's default sizes).
+    are counted. The width comes from the schema (fixed-width columns exactly, text and
+    arrays at Spark's default sizes) plus a per-row overhead.
     """
     n = df.count() if rows is None else rows
-    return n * (int(df._jdf.schema().defaultSize()) + 8)
+    return n * (default_size(df.schema) + 8)
 
 
 def bounded_broadcast(df: DataFrame, rows: int | None = None, limit: int = BROADCAST_LIMIT_BYTES) -> DataFrame:

@@ -56,6 +56,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def _context(spark: SparkSession):
+    """The SparkContext of a classic session; None for a remote (Connect) session."""
+    try:
+        return spark.sparkContext
+    except Exception:  # a remote session has no local context
+        return None
+
+
 def work_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job outputs.
 
@@ -63,25 +71,25 @@ def work_dir(spark: SparkSession) -> str:
     already set on the SparkContext; otherwise ``<warehouse>/_scholarspark``, which is
     then registered as the checkpoint folder so later ``checkpoint()`` calls work.
     """
+    sc = _context(spark)
     configured = spark.conf.get(CHECKPOINT_CONF, None)
     if configured:
-        _ensure_context_checkpoint(spark, configured)
+        if sc is not None and not sc.getCheckpointDir():
+            sc.setCheckpointDir(configured)
         return configured.rstrip("/")
-    current = spark.sparkContext.getCheckpointDir()
+    current = sc.getCheckpointDir() if sc is not None else None
     if current:
         # The context appends an application sub-folder; use its parent.
         return current.rstrip("/").rsplit("/", 1)[0]
     warehouse = spark.conf.get("spark.sql.warehouse.dir")
     folder = f"{warehouse.rstrip('/')}/_scholarspark"
-    spark.sparkContext.setCheckpointDir(folder)
+    if sc is not None:
+        sc.setCheckpointDir(folder)
+    else:
+        spark.conf.set(CHECKPOINT_CONF, folder)
     return folder
 
 
-def _ensure_context_checkpoint(spark: SparkSession, folder: str) -> None:
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(folder)
-
-
 def new_output_dir(spark: SparkSession, job: str) -> str:
     """A fresh, uniquely named output folder for one run of a job."""
     return f"{work_dir(spark)}/outputs/{job}-{uuid.uuid4().hex[:12]}"
