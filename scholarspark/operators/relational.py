@@ -166,19 +166,6 @@ def edges_from_array(
     return outer.select(*cols)
 
 
-# Label prefixes that make academic-graph ids unique across vertex labels.
-MAG_ID_PREFIXES = {
-    "paper": "p:",
-    "paper_abstract": "pa:",
-    "author": "au:",
-    "affiliation": "af:",
-    "journal": "j:",
-    "field": "f:",
-    "conference_series": "cs:",
-    "conference_instance": "ci:",
-}
-
-
 def namespace_ids(df: DataFrame, prefixes: Mapping[str, str]) -> DataFrame:
     """Replace id columns by label-prefixed text ids, e.g. ``{"paper_id": "p:"}``."""
     out = df
