@@ -69,6 +69,20 @@ def copy_preference() -> Column:
 # repeated records apart from the single ones.
 REPEATED_ID_BROADCAST_BYTES = 64 * 1024 * 1024
 
+# Below this estimated size of the projected records, one shuffle of all of them is
+# cheaper than the extra pass that finds the repeated UIDs first.
+SPLIT_DEDUPE_MIN_BYTES = 1024 * 1024 * 1024
+
+
+def estimated_bytes(df: DataFrame) -> int | None:
+    """Catalyst's size estimate of a plan (file sizes scaled to the projected columns);
+    None when the session does not expose it."""
+    try:
+        size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    except Exception:  # a remote session exposes no plan statistics
+        return None
+    return int(size.toString()) if hasattr(size, "toString") else int(size)
+
 
 def repeated_uids(records: DataFrame) -> DataFrame:
     """UIDs present in more than one row (counted on the UID column alone)."""
@@ -87,19 +101,23 @@ def unique_records(records: DataFrame, cols: Mapping[str, str | Column] | None =
     projected first, so only the leaves a job uses are read. All columns come from the
     same copy (see ``copy_preference``).
 
-    Repeated UIDs are rare, so the wide projected rows are not shuffled to find them:
-    the UIDs that occur more than once are counted on the UID column alone, and when
-    that set is small (its measured size under ``REPEATED_ID_BROADCAST_BYTES``) it is
-    broadcast. Rows of single UIDs then pass through where they are read, and only the
-    rows of repeated UIDs go through the shuffle that picks one copy. When the set is
-    large the whole projection is aggregated by UID instead, with partial aggregation
-    before the shuffle.
+    On large inputs repeated UIDs are rare, so the wide projected rows are not shuffled
+    to find them: the UIDs that occur more than once are counted on the UID column
+    alone, and when that set is small (its measured size under
+    ``REPEATED_ID_BROADCAST_BYTES``) it is broadcast. Rows of single UIDs then pass
+    through where they are read, and only the rows of repeated UIDs go through the
+    shuffle that picks one copy. When the set is large, or the projection is small
+    (estimated under ``SPLIT_DEDUPE_MIN_BYTES``), the whole projection is aggregated by
+    UID instead, with partial aggregation before the shuffle.
     """
     cols = dict(cols or {})
     projected = rel.select_paths(records, {"UID": "UID", **cols, "_pick": copy_preference()})
     if not cols:
         return projected.select("UID").distinct()
     chosen = F.min_by(F.struct(*[F.col(f"`{c}`") for c in cols]), F.col("_pick")).alias("_v")
+    estimate = estimated_bytes(projected)
+    if estimate is not None and estimate < SPLIT_DEDUPE_MIN_BYTES:
+        return projected.groupBy("UID").agg(chosen).select("UID", "_v.*")
     repeated = repeated_uids(records)
     size = repeated.agg(
         F.count(F.lit(1)).alias("n"), F.coalesce(F.sum(F.octet_length("UID")), F.lit(0)).alias("b")
