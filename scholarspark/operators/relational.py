@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from scholarspark.functions.dates import parse_date
 from scholarspark.functions.ids import with_prefix
 from scholarspark.functions.text import clean_text
+from scholarspark.session import estimated_bytes
 from scholarspark.sources.schemas import Layout
 
 # ---------------------------------------------------------------------------------
@@ -294,6 +295,7 @@ def cooccurrence_edges(
     out: Sequence[str] = ("a", "b"),
     hot_group_rows: int = 10_000,
     max_splits: int = 64,
+    split_min_bytes: int = 1024 * 1024 * 1024,
 ) -> DataFrame:
     """Distinct ordered pairs of different members sharing a group, both directions.
 
@@ -304,10 +306,21 @@ def cooccurrence_edges(
     Hot groups (more than ``hot_group_rows`` members) are split: each member on the left
     side goes to one of k sub-groups by a hash of the member, and the right side of that
     group is copied to all k sub-groups, so the group's pairs are produced by k tasks
-    instead of one. Other groups keep k = 1 and are not copied.
+    instead of one. Other groups keep k = 1 and are not copied. Inputs estimated under
+    ``split_min_bytes`` cannot hold a group big enough to matter and skip the search.
     """
     a_name, b_name = out
     members = df.select(group, member).where(F.col(member).isNotNull()).distinct()
+    estimate = estimated_bytes(members)
+    if estimate is not None and estimate < split_min_bytes:
+        left = members.select(F.col(group), F.col(member).alias(a_name))
+        right = members.select(F.col(group), F.col(member).alias(b_name))
+        return (
+            left.join(right, on=group, how="inner")
+            .where(F.col(a_name) != F.col(b_name))
+            .select(a_name, b_name)
+            .distinct()
+        )
     # At most (rows / hot_group_rows) groups can be hot, so this table has a size bound
     # by construction and is broadcast; ordinary groups are not joined to anything.
     hot = (

@@ -33,6 +33,7 @@ from scholarspark.functions import (
     utf8_length,
 )
 from scholarspark.operators import quality
+from scholarspark.session import estimated_bytes
 from scholarspark.operators import relational as rel
 
 # Paths into a record.
@@ -74,16 +75,6 @@ REPEATED_ID_BROADCAST_BYTES = 64 * 1024 * 1024
 SPLIT_DEDUPE_MIN_BYTES = 1024 * 1024 * 1024
 
 
-def estimated_bytes(df: DataFrame) -> int | None:
-    """Catalyst's size estimate of a plan (file sizes scaled to the projected columns);
-    None when the session does not expose it."""
-    try:
-        size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    except Exception:  # a remote session exposes no plan statistics
-        return None
-    return int(size.toString()) if hasattr(size, "toString") else int(size)
-
-
 def repeated_uids(records: DataFrame) -> DataFrame:
     """UIDs present in more than one row (counted on the UID column alone)."""
     return (

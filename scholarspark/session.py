@@ -42,6 +42,17 @@ def recommended_conf(spark: SparkSession, overwrite: bool = False) -> dict[str,
     return applied
 
 
+def estimated_bytes(df: DataFrame) -> int | None:
+    """Catalyst's size estimate of a plan (file sizes scaled to the projected columns);
+    None when the session does not expose it. Used only to choose between plans that
+    give the same rows, never as a bound for a broadcast."""
+    try:
+        size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    except Exception:  # a remote session exposes no plan statistics
+        return None
+    return int(size.toString()) if hasattr(size, "toString") else int(size)
+
+
 def table_path(data_dir: str, name: str) -> str:
     """Location of one Parquet table inside a data folder."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
