@@ -59,3 +59,7 @@ def patents_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
     inventors = _t(spark, data_dir, "patent_inventors")
     locations = inventors.select("location_id").where(F.col("location_id").isNotNull())
     return patents.patents_by_location(inventors, locations)
+
+
+def forward_citations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return patents.forward_citations(_t(spark, data_dir, "patents"), _t(spark, data_dir, "patent_citations"))

@@ -224,3 +224,7 @@ def stage_unique_records(
 ) -> DataFrame:
     """Stage one row per UID as a table bucketed by UID, for facet jobs to reuse."""
     return wos.stage_unique_records(records(spark, data_dir), table, buckets)
+
+
+def times_cited(spark: SparkSession, data_dir: str) -> DataFrame:
+    return wos.times_cited(records(spark, data_dir))

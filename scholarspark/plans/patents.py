@@ -265,3 +265,30 @@ def party_edges(tables: dict[str, DataFrame], assigned_to: str = "assignee_to_pa
         "assignee_located_in": rel.edges_from_columns(assignees, "location_id", "assignee_id").distinct(),
         "interested_in": rel.edges_from_columns(tables["g_gov_interest_org"], "gi_organization_id", "patent_id").distinct(),
     }
+
+
+def forward_citations(patents: DataFrame, citations: DataFrame) -> DataFrame:
+    """Per known patent: citation rows from known patents and distinct citing patents,
+    with the first and last grant year of its citers; zeros when never cited."""
+    known = patents.select("patent_id", year_of("patent_date").cast("int").alias("year"))
+    edges = rel.restrict_edges(
+        citations.select(F.col("patent_id").alias("src"), F.col("citation_patent_id").alias("dst")),
+        known.select(F.col("patent_id").alias("id")),
+        known.select(F.col("patent_id").alias("id")),
+        distinct=False,
+    )
+    with_year = edges.join(known.select(F.col("patent_id").alias("src"), "year"), on="src", how="inner")
+    per_pair = with_year.groupBy("dst", "src", "year").agg(F.count(F.lit(1)).alias("n"))
+    counts = per_pair.groupBy(F.col("dst").alias("patent_id")).agg(
+        F.sum("n").cast("long").alias("citations"),
+        F.count(F.lit(1)).cast("long").alias("citing_patents"),
+        F.min("year").alias("first_citing_year"),
+        F.max("year").alias("last_citing_year"),
+    )
+    return known.select("patent_id").join(counts, on="patent_id", how="left").select(
+        "patent_id",
+        F.coalesce(F.col("citations"), F.lit(0)).cast("long").alias("citations"),
+        F.coalesce(F.col("citing_patents"), F.lit(0)).cast("long").alias("citing_patents"),
+        "first_citing_year",
+        "last_citing_year",
+    )

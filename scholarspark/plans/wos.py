@@ -690,3 +690,25 @@ def compact(records: DataFrame) -> DataFrame:
         F.col("dynamic_data.cluster_related.identifiers").alias("identifiers"),
         F.col(OASES).alias("oases"),
     )
+
+
+def times_cited(records: DataFrame) -> DataFrame:
+    """Per distinct UID: resolved reference rows pointing at it from the deduplicated
+    records (repeats counted) and the distinct records citing it; 0 and 0 if uncited.
+
+    Counted per (cited, citing) pair before the per-paper count, both with partial
+    aggregation, so the much-cited record costs one row per task and citer.
+    """
+    uniq = unique_records(records, {"refs": REFERENCES})
+    edges = uniq.select(F.col("UID").alias("citing"), F.explode("refs.uid").alias("cited")).where(
+        is_resolved(F.col("cited"))
+    )
+    pairs = edges.groupBy("cited", "citing").agg(F.count(F.lit(1)).alias("n"))
+    counts = pairs.groupBy(F.col("cited").alias("UID")).agg(
+        F.sum("n").cast("long").alias("citations"), F.count(F.lit(1)).cast("long").alias("citing_records")
+    )
+    return uniq.select("UID").join(counts, on="UID", how="left").select(
+        "UID",
+        F.coalesce(F.col("citations"), F.lit(0)).cast("long").alias("citations"),
+        F.coalesce(F.col("citing_records"), F.lit(0)).cast("long").alias("citing_records"),
+    )
