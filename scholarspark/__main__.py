@@ -34,12 +34,16 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("out", help="output folder (overwritten)")
     parser.add_argument("--param", action="append", default=[], help="key=value passed to the job")
     parser.add_argument("--format", default="parquet", choices=["parquet", "csv", "json"])
+    parser.add_argument("--ui", action="store_true", help="start Spark's web UI (off by default)")
     args = parser.parse_args(argv)
 
     module_name, func_name = args.job.rsplit(".", 1)
     job = getattr(importlib.import_module(f"scholarspark.jobs.{module_name}"), func_name)
     params = dict(p.split("=", 1) for p in args.param)
-    spark = SparkSession.builder.appName(f"scholarspark {args.job}").getOrCreate()
+    builder = SparkSession.builder.appName(f"scholarspark {args.job}")
+    if not args.ui:
+        builder = builder.config("spark.ui.enabled", "false")
+    spark = builder.getOrCreate()
     recommended_conf(spark)
     result = job(spark, args.data_dir, **{k: _value(v) for k, v in params.items()})
     writer = result.write.mode("overwrite")
