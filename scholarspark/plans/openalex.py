@@ -7,7 +7,7 @@ so none of them shuffles, except the latest-version pick, which groups by work i
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scholarspark.functions import add_text_from_index, clean_text, id_from_url, pipe_wrap
@@ -119,15 +119,20 @@ def concept_lists(works: DataFrame) -> DataFrame:
 
 def latest_works(works: DataFrame) -> DataFrame:
     """One row per work id: the latest ``updated_date`` (text order); ties by greater
-    ``cited_by_count``, then title ascending with nulls last. ``versions`` counts rows."""
-    order = [
-        F.col("updated_date").desc_nulls_last(),
-        F.col("cited_by_count").desc_nulls_last(),
-        F.col("title").asc_nulls_last(),
-    ]
-    counted = works.withColumn("versions", F.count(F.lit(1)).over(Window.partitionBy("id")))
-    latest = rel.first_per_group(counted, ["id"], order)
-    return latest.select("id", "updated_date", "cited_by_count", F.col("versions").cast("long"))
+    ``cited_by_count``, then title ascending with nulls last. ``versions`` counts rows.
+
+    The output carries only the winning date and count, which tied rows share, so the
+    pick is one aggregate: the greatest (date, count) pair per id, nulls lowest. It is
+    computed partially before the shuffle, so an id with many versions costs one row
+    per task.
+    """
+    best = works.groupBy("id").agg(
+        F.max(F.struct("updated_date", "cited_by_count")).alias("_b"), F.count(F.lit(1)).alias("versions")
+    )
+    return best.select(
+        "id", F.col("_b.updated_date").alias("updated_date"), F.col("_b.cited_by_count").alias("cited_by_count"),
+        F.col("versions").cast("long"),
+    )
 
 
 def entity_ids(works: DataFrame) -> DataFrame:
