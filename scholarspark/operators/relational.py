@@ -274,15 +274,15 @@ def translate_edges(
 
     ``ends`` is ``"src"``, ``"dst"`` or ``"both"``. Unmatched edges drop, and an id
     mapped to several targets fans out. No broadcast is forced: a crosswalk grows with
-    the corpus, so Spark's size statistics (and AQE at run time) decide.
+    the corpus. A much-cited id is spread over several tasks (``skew_safe_join``).
     """
     out = edges
     if ends in ("src", "both"):
         cw = crosswalk.select(F.col(from_id).alias(src), F.col(to_id).alias(src_out))
-        out = out.join(cw, on=src, how="inner")
+        out = skew_safe_join(out, cw, src)
     if ends in ("dst", "both"):
         cw = crosswalk.select(F.col(from_id).alias(dst), F.col(to_id).alias(dst_out))
-        out = out.join(cw, on=dst, how="inner")
+        out = skew_safe_join(out, cw, dst)
     if ends not in ("src", "dst", "both"):
         raise ValueError("ends must be 'src', 'dst' or 'both'")
     return out
@@ -350,6 +350,51 @@ def cooccurrence_edges(
     )
 
 
+def skew_safe_join(
+    big: DataFrame,
+    small: DataFrame,
+    on: str,
+    how: str = "inner",
+    hot_rows: int = 100_000,
+    max_splits: int = 64,
+    split_min_bytes: int = 1024 * 1024 * 1024,
+) -> DataFrame:
+    """Equi-join on ``on`` that spreads hot keys of ``big`` over several tasks.
+
+    Keys with more than ``hot_rows`` rows in ``big`` are found by a count (at most
+    rows / ``hot_rows`` such keys, so that table is broadcast). Each row of a hot key
+    goes to one of k sub-keys by a hash of the row; the ``small`` rows of that key are
+    copied to all k sub-keys, so every pair still meets exactly once. Other keys keep a
+    single sub-key and are not copied. The split does not depend on adaptive execution
+    being on. Inputs estimated under ``split_min_bytes`` cannot hold a key big enough to
+    matter and are joined directly. ``how`` is ``inner`` or ``left`` (``big`` on the left).
+    """
+    if how not in ("inner", "left"):
+        raise ValueError("how must be 'inner' or 'left'")
+    estimate = estimated_bytes(big)
+    if estimate is not None and estimate < split_min_bytes:
+        return big.join(small, on=on, how=how)
+    hot = (
+        big.groupBy(on)
+        .agg(F.count(F.lit(1)).alias("__n"))
+        .where(F.col("__n") > hot_rows)
+        .select(on, F.least(F.ceil(F.col("__n") / F.lit(hot_rows)), F.lit(max_splits)).cast("int").alias("__k"))
+    )
+    hashable = [F.col(f"`{c}`") for c, t in big.dtypes if not t.startswith("map")]
+    salted_big = (
+        big.join(F.broadcast(hot), on=on, how="left")
+        .withColumn("__k", F.coalesce(F.col("__k"), F.lit(1)))
+        .withColumn("__s", F.pmod(F.xxhash64(*hashable), F.col("__k")).cast("int"))
+        .drop("__k")
+    )
+    copied_small = (
+        small.join(F.broadcast(hot), on=on, how="left")
+        .withColumn("__s", F.explode(F.sequence(F.lit(0), F.coalesce(F.col("__k"), F.lit(1)) - 1)))
+        .drop("__k")
+    )
+    return salted_big.join(copied_small, on=[on, "__s"], how=how).drop("__s")
+
+
 def filter_by_keys(
     df: DataFrame,
     cols: Sequence[str],

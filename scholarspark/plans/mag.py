@@ -349,7 +349,7 @@ def citers_of_field(paper_fields: DataFrame, references: DataFrame, fields: Data
     fp_counted = fp.groupBy("field_of_study_id", "paper_id").agg(F.count(F.lit(1)).alias("m"))
     cited = references.select(F.col("paper_reference_id").alias("paper_id"), F.col("paper_id").alias("citer"))
     per_citer = cited.groupBy("paper_id", "citer").agg(F.count(F.lit(1)).alias("r"))
-    joined = fp_counted.join(per_citer, on="paper_id", how="inner")
+    joined = rel.skew_safe_join(per_citer, fp_counted, "paper_id")
     per_field_citer = joined.groupBy("field_of_study_id", "citer").agg(F.sum(F.col("m") * F.col("r")).alias("p"))
     agg = per_field_citer.groupBy("field_of_study_id").agg(
         F.count(F.lit(1)).alias("citers"), F.sum("p").alias("paths")
@@ -418,7 +418,7 @@ def field_tree_citers(
     cites = references.groupBy(F.col("paper_reference_id").alias("paper_id"), F.col("paper_id").alias("citer")).agg(
         F.count(F.lit(1)).alias("r")
     )
-    per_citer = papers.join(cites, on="paper_id", how="inner").groupBy("root_id", "citer").agg(F.sum("r").alias("r"))
+    per_citer = rel.skew_safe_join(cites, papers, "paper_id").groupBy("root_id", "citer").agg(F.sum("r").alias("r"))
     citing = per_citer.groupBy("root_id").agg(F.count(F.lit(1)).alias("citers"), F.sum("r").alias("citations"))
     n_fields = tree.groupBy("root_id").agg(F.count_distinct("field_of_study_id").alias("fields"))
     n_papers = papers.groupBy("root_id").agg(F.count(F.lit(1)).alias("papers"))
@@ -620,7 +620,7 @@ def citation_year_lags(references: DataFrame, papers: DataFrame) -> DataFrame:
     pairs = references.groupBy("paper_id", "paper_reference_id").agg(F.count(F.lit(1)).alias("n"))
     citing = years.select(F.col("paper_id"), F.col("year").alias("citing_year"))
     cited = years.select(F.col("paper_id").alias("paper_reference_id"), F.col("year").alias("cited_year"))
-    joined = pairs.join(citing, on="paper_id", how="inner").join(cited, on="paper_reference_id", how="inner")
+    joined = rel.skew_safe_join(pairs.join(citing, on="paper_id", how="inner"), cited, "paper_reference_id")
     return joined.groupBy(
         F.col("citing_year").cast("int").alias("citing_year"),
         (F.col("citing_year") - F.col("cited_year")).cast("int").alias("lag"),

@@ -159,7 +159,7 @@ def patents_by_location(inventors: DataFrame, locations: DataFrame) -> DataFrame
         .agg(F.count(F.lit(1)).alias("a"))
     )
     authored = inventors.groupBy("inventor_id", "patent_id").agg(F.count(F.lit(1)).alias("b"))
-    paths = located.join(authored, on="inventor_id", how="inner")
+    paths = rel.skew_safe_join(authored, located, "inventor_id")
     return paths.select(
         "location_id", "inventor_id", "patent_id", (F.col("a") * F.col("b")).cast("long").alias("paths")
     )

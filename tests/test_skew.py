@@ -50,3 +50,31 @@ def test_paths_by_location_with_a_prolific_inventor(spark):
         if who2 == who
     }
     assert got == expected
+
+
+def test_skew_safe_join_equals_plain_join(spark):
+    big = spark.createDataFrame(
+        [("hot" if i % 3 == 0 else f"k{i % 50}", i) for i in range(3000)] + [("none", -1)], "k string, v int"
+    )
+    small = spark.createDataFrame([("hot", "H"), ("hot", "H2"), ("k1", "A"), ("k2", None)], "k string, w string")
+    for how in ("inner", "left"):
+        salted = rel.skew_safe_join(big, small, "k", how, hot_rows=100, max_splits=8, split_min_bytes=0)
+        plain = big.join(small, "k", how)
+        assert salted.count() == plain.count()
+        assert salted.exceptAll(plain.select(*salted.columns)).count() == 0
+
+
+def test_jobs_with_forced_key_splitting_match_sql(spark, data_dir, monkeypatch):
+    from compare import assert_same, duck
+    from scholarspark.jobs import link, mag, patents as patent_jobs, reference_sql
+
+    # Every key with more than 5 rows counts as hot and is split four ways.
+    monkeypatch.setattr(rel.skew_safe_join, "__defaults__", ("inner", 5, 4, 0))
+    con = duck(data_dir)
+    for name, job in (
+        ("mag_citation_year_lags", mag.citation_year_lags),
+        ("mag_citers_of_field", mag.citers_of_field),
+        ("patents_by_location", patent_jobs.patents_by_location),
+        ("link_mag_wos_citations", link.mag_wos_citations),
+    ):
+        assert_same(job(spark, data_dir), con, reference_sql(name))
