@@ -35,3 +35,16 @@ def test_class_schemes(spark):
     assert ("100", "mainclass", "Main A") in nodes and ("100/2", "subclass", "Sub A2") in nodes and len(nodes) == 5
     edges = sorted(tuple(r) for r in patents.class_edges(known, uspc, "uspc").collect())
     assert edges == [("p1", "100"), ("p1", "100/1"), ("p1", "100/2")]
+
+
+def test_read_entity_file_from_headerless_tsv(spark, tmp_path):
+    # Made-up author rows: one clean, one with a quote in the name and a bad date.
+    (tmp_path / "Authors.txt").write_text(
+        "1\t5\tann lee\tAnn Lee\t\t3\t3\t10\t2016-06-24\n"
+        '2\t6\tbo k\tBo "K"\t77\t1\t1\t2\tn/a\n',
+        encoding="utf-8",
+    )
+    rows = {r.authorId: r for r in mag.read_entity_file(spark, str(tmp_path), "Authors").collect()}
+    assert rows[1].displayName == "Ann Lee" and rows[1].lastKnownAffiliationId is None
+    assert rows[1].createdDate == datetime.date(2016, 6, 24)
+    assert rows[2].displayName == "Bo K" and rows[2].createdDate is None and rows[2].citationCount == 2
