@@ -56,14 +56,23 @@ PUBLISHER = f"{SUMMARY}.publishers.publisher"
 INDEX_TERM_LIMIT = 32766
 
 
-def copy_preference() -> Column:
+def copy_preference(*tie_breakers: Column) -> Column:
     """Orders the copies of one UID: the copy with the smallest title list wins.
 
     Exact copies are interchangeable; when copies differ (a record re-sent with another
     title list) this makes the pick deterministic instead of depending on file order.
+    ``tie_breakers`` (a hash of the projected values) settle copies whose title lists
+    are equal but whose other values differ, so a retried task picks the same copy.
     """
     titles = F.col(TITLES)
-    return F.struct(titles.isNull().alias("missing"), titles.alias("titles"))
+    parts = [titles.isNull().alias("missing"), titles.alias("titles")]
+    if tie_breakers:
+        parts.append(F.xxhash64(*tie_breakers).alias("tie"))
+    return F.struct(*parts)
+
+
+def _hashable(exprs: Mapping[str, str | Column]) -> list[Column]:
+    return [F.col(e) if isinstance(e, str) else e for e in exprs.values()]
 
 
 # Largest set of repeated UIDs, in measured bytes, that is broadcast to set the rare
@@ -102,7 +111,9 @@ def unique_records(records: DataFrame, cols: Mapping[str, str | Column] | None =
     UID instead, with partial aggregation before the shuffle.
     """
     cols = dict(cols or {})
-    projected = rel.select_paths(records, {"UID": "UID", **cols, "_pick": copy_preference()})
+    projected = rel.select_paths(
+        records, {"UID": "UID", **cols, "_pick": copy_preference(*_hashable(cols))}
+    )
     if not cols:
         return projected.select("UID").distinct()
     chosen = F.min_by(F.struct(*[F.col(f"`{c}`") for c in cols]), F.col("_pick")).alias("_v")
@@ -129,7 +140,7 @@ def stage_unique_records(records: DataFrame, table: str, buckets: int = 64) -> D
     aggregate finds its input already clustered by UID in the buckets and runs without
     a shuffle, so a corpus is shuffled once for all its facet jobs.
     """
-    pick = copy_preference()
+    pick = copy_preference(*[F.col(f"`{c}`") for c, t in records.dtypes if c != "UID" and not t.startswith("map")])
     staged = (
         records.withColumn("_pick", pick)
         .groupBy("UID")
