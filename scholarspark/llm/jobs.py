@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scholarspark.llm import fingerprints, line_dedup, mixing, near_dedup, sharding
+from scholarspark.llm import decontamination, fingerprints, line_dedup, mixing, near_dedup, sharding
 from scholarspark.session import read_table
 
 
@@ -53,3 +53,8 @@ def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the mix takes of each document, with its source's target."""
     taken = mixing.repetitions(read_table(spark, data_dir, "documents"))
     return taken.select("document.doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that hold a benchmark item, whole or edited, and where."""
+    return decontamination.find_leaks(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))

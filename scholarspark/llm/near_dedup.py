@@ -16,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scholarspark.llm.components import connected_components
@@ -132,25 +132,37 @@ def near_duplicates(documents: DataFrame, threshold: float = 0.75) -> DataFrame:
 
     links = reliable_checkpoint(confirm(members.filter("doc_id <> head").select(F.col("doc_id").alias("a"), F.col("head").alias("b")).distinct()).union(own))
     groups = connected_components(links)
-    links = links.union(confirm(_left_over(members, heads, groups, threshold)))
+    links = links.union(confirm(_left_over(members, sets, groups, threshold)))
     groups = connected_components(links)
     named = sketches.join(classes, same, "left").join(sized(groups.withColumnRenamed("node", "class_id"), 32), "class_id", "left")
     component = F.coalesce("component", "class_id", "doc_id")
     return named.select("doc_id", "n_shingles", component.alias("component_id"), F.coalesce(F.col("doc_id") == component, component.isNull()).alias("kept"))
 
 
-def _left_over(members: DataFrame, heads: DataFrame, groups: DataFrame, threshold: float) -> DataFrame:
-    """Pairs of a band that are not yet in one component, apart from those with the
-    band's first document, which have been compared."""
+def _left_over(members: DataFrame, sets: DataFrame, groups: DataFrame, threshold: float) -> DataFrame:
+    """Pairs still to be compared among documents of bands that hold several components.
+
+    Two sets that reach the threshold must share one of their rarest shingles: with
+    shingles ordered by how many of these documents hold them, one within the first
+    ``size - threshold * size + 1`` of each. So a passage that very many documents quote
+    brings none of them together unless it makes up most of their text. A shingle's pairs
+    leave out those within one component and those within its first component.
+    """
     groups = sized(groups, 32)
     named = members.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("own", F.coalesce("component", "doc_id")).drop("component")
     named = named.join(groups.withColumnRenamed("node", "head"), "head", "left").withColumn("first", F.coalesce("component", "head")).drop("component")
-    named = reliable_checkpoint(named.join(heads.select("doc_id", "n_shingles"), "doc_id"))
-    apart = named.filter("own <> first").select("band", F.col("doc_id").alias("a"), F.col("own").alias("own_a"), F.col("n_shingles").alias("n"))
-    others = named.join(apart.select("band").distinct(), "band", "left_semi").filter("doc_id <> head")
-    pairs = apart.join(others, "band").filter(
+    mixed = named.filter("own <> first").select("band").distinct()
+    left = sized(named.join(mixed, "band", "left_semi").select("doc_id", "own").distinct(), 32)
+    held = sets.join(left, "doc_id").select("doc_id", "own", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
+    common = held.join(held.groupBy("shingle").agg(F.count(F.lit(1)).alias("holders")).filter("holders > 1"), "shingle")
+    document = Window.partitionBy("doc_id", "n")
+    rare = common.withColumn("place", F.row_number().over(document.orderBy("holders", "shingle"))).withColumn("shared", F.count(F.lit(1)).over(document))
+    rare = reliable_checkpoint(rare.filter(F.col("place") <= F.col("shared") - F.ceil(F.col("n") * threshold) + 1).select("shingle", "doc_id", "own", "n"))
+    firsts = rare.groupBy("shingle").agg(F.min(F.struct("doc_id", "own")).getField("own").alias("first"))
+    apart = rare.join(firsts, "shingle").filter("own <> first").toDF("shingle", "a", "own_a", "n_a", "first")
+    pairs = apart.join(rare, "shingle").filter(
         (F.col("own_a") != F.col("own"))
-        & (F.least("n", "n_shingles") >= F.greatest("n", "n_shingles") * threshold)
+        & (F.least("n_a", "n") >= F.greatest("n_a", "n") * threshold)
         & ((F.col("own") == F.col("first")) | (F.col("a") > F.col("doc_id")))
     )
     return pairs.select("a", F.col("doc_id").alias("b")).distinct()
