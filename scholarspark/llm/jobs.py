@@ -5,7 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scholarspark.llm import decontamination, fingerprints, line_dedup, mixing, near_dedup, sharding
+from scholarspark.llm import (
+    decontamination,
+    fingerprints,
+    line_dedup,
+    lm_scores,
+    mixing,
+    near_dedup,
+    quality,
+    sharding,
+    substring_dedup,
+    toxicity,
+)
 from scholarspark.session import read_table
 
 
@@ -58,3 +69,30 @@ def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that hold a benchmark item, whole or edited, and where."""
     return decontamination.find_leaks(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for toxicity. A third of the doc_ids is held out of training,
+    to measure accuracy on."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
+    labels = read_table(spark, data_dir, "labels").filter(~held_out)
+    scored = toxicity.score_toxicity(read_table(spark, data_dir, "documents"), labels)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for quality and tell whether a corpus should keep it."""
+    scored = quality.score_quality(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+    return scored.select("document.doc_id", "quality_score", (F.col("quality_score") >= 0.5).alias("kept"))
+
+
+def drop_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: words, words removed because an earlier document has the passage, and
+    a digest of what is left."""
+    kept = substring_dedup.drop_repeated_passages(read_table(spark, data_dir, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document by how well the whole corpus predicts its words."""
+    return lm_scores.score_documents(read_table(spark, data_dir, "documents"))
