@@ -34,8 +34,8 @@ GROUP = 5
 _LAST = (1 << 63) - 1
 
 
-def _symbols(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Name, first and last window start of every symbol of round one."""
+def _symbols(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """Name and last possible window start of every symbol of round one."""
     groups = window_hashes(words, GROUP)
     inside = window_starts(words, GROUP)
     left = (groups >> np.uint64(63)).astype(bool)
@@ -48,44 +48,48 @@ def _symbols(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     before = np.cumsum(before)
     plain = starts[before[starts + WINDOW - GROUP] == before[starts]]
     whole = window_hashes(words, WINDOW)[plain] if len(plain) else np.zeros(0, np.uint64)
-    return np.concatenate([names, whole]), np.concatenate([pair - (WINDOW - GROUP - 1), plain]), np.concatenate([pair, plain])
+    return np.concatenate([names, whole]), np.concatenate([pair, plain])
 
 
 def _name_symbols(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row per name and document with the stretch of windows it may belong to."""
+    """One row per symbol with the last window start it may belong to."""
     for batch in batches:
         for part in slices(batch):
             words = split_words(part.column("text"))
-            if not len(words.hashes):
+            names, high = _symbols(words)
+            if not len(names):
                 continue
-            names, low, high = _symbols(words)
             text = text_of_word(words)[high]
-            first = words.first[text]
-            order = np.lexsort((high, text, names))
-            names, text, low, high = names[order], text[order], (np.maximum(low, first) - first)[order], (high - first)[order]
-            new = np.flatnonzero(np.append(True, (names[1:] != names[:-1]) | (text[1:] != text[:-1]))) if len(names) else np.zeros(0, np.int64)
-            ends = np.append(new[1:], len(names)) - 1
-            names, text, low, high = names[new], text[new], low[new], high[ends]
             ids = part.column("doc_id").to_numpy()[text]
-            known, asks = _settle(names, ids)
-            # A name that is settled here is sent by one document; the others keep theirs apart.
-            names = np.where(asks, names, mix(names + ids.astype(np.uint64) * np.uint64(2) + np.uint64(1)))
-            yield pa.RecordBatch.from_arrays([pa.array(names.view(np.int64)), pa.array(ids), pa.array(low.astype(np.int32)), pa.array(high.astype(np.int32)), pa.array(known)], ["name", "doc_id", "low", "high", "known"])
-
-
-def _settle(names: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For sorted names: whether another document here holds the name, and whether this
-    row is the one with the smallest doc_id for it."""
-    if not len(names):
-        return np.zeros(0, bool), np.zeros(0, bool)
-    new = np.flatnonzero(np.append(True, names[1:] != names[:-1]))
-    group = np.repeat(np.arange(len(new)), np.diff(np.append(new, len(names))))
-    least, most = np.minimum.reduceat(ids, new)[group], np.maximum.reduceat(ids, new)[group]
-    smallest = ids == least
-    once = np.zeros(len(names), bool)
-    holders = np.flatnonzero(smallest)
-    once[holders[np.unique(group[holders], return_index=True)[1]]] = True
-    return least < most, once
+            least, most, first = _holders(names, ids)
+            known = least < most
+            # A name that is settled here is sent once; further rows keep theirs apart.
+            names = np.where(known & ~first, _apart(names, ids), names)
+            yield _in_order(text, high, name=names, doc_id=ids, high=(high - words.first[text]).astype(np.int32), known=known)
+
+
+def _holders(names: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Smallest and largest doc_id that hold each row's name here, and whether the row is
+    the first with the smallest."""
+    order = np.lexsort((ids, names))
+    new = np.flatnonzero(np.append(True, names[order][1:] != names[order][:-1]))
+    sizes = np.diff(np.append(new, len(names)))
+    least, most, first = np.empty_like(ids), np.empty_like(ids), np.zeros(len(ids), bool)
+    least[order] = np.repeat(ids[order][new], sizes)
+    most[order] = np.repeat(ids[order][new + sizes - 1], sizes)
+    first[order[new]] = True
+    return least, most, first
+
+
+def _apart(names: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    return mix(names + ids.astype(np.uint64) * np.uint64(2) + np.uint64(1))
+
+
+def _in_order(text: np.ndarray, place: np.ndarray, **columns) -> pa.RecordBatch:
+    """Rows by text and place: neighbours that agree take little room in a shuffle."""
+    order = np.lexsort((place, text))
+    signed = {k: v.view(np.int64) if v.dtype == np.uint64 else v for k, v in columns.items()}
+    return pa.RecordBatch.from_pydict({k: pa.array(v[order]) for k, v in signed.items()})
 
 
 def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -123,7 +127,7 @@ def _inside(bounds: pa.ListArray, first: np.ndarray, n: int, reach: int = 0) ->
 
 
 def _name_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row per window content and document, among the windows of shared stretches."""
+    """One row per window of shared stretches."""
     for batch in batches:
         for part in slices(batch):
             words = split_words(part.column("text"))
@@ -134,20 +138,16 @@ def _name_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             checks = window_hashes(words._replace(hashes=mix(words.hashes)), WINDOW)[starts]
             text = text_of_word(words)[starts]
             ids = part.column("doc_id").to_numpy()[text]
-            order = np.lexsort((starts, text, names))
-            names, checks, text, ids, place = names[order], checks[order], text[order], ids[order], (starts - words.first[text])[order]
-            new = np.flatnonzero(np.append(True, (names[1:] != names[:-1]) | (text[1:] != text[:-1])))
-            lists = pa.ListArray.from_arrays(pa.array(np.append(new, len(names)).astype(np.int32)), pa.array(place.astype(np.int32)))
-            names, ids, text = names[new], ids[new], text[new]
-            _, asks = _settle(names, ids)
-            least = np.minimum.reduceat(ids, np.flatnonzero(np.append(True, names[1:] != names[:-1])))
-            known = ids > np.repeat(least, np.diff(np.append(np.flatnonzero(np.append(True, names[1:] != names[:-1])), len(names))))
-            # Rows with the smallest id that do not ask themselves are further texts of it.
-            asks |= ~known
-            names = np.where(asks, names, mix(names + ids.astype(np.uint64) * np.uint64(2) + np.uint64(1)))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(names.view(np.int64)), pa.array(checks[new].view(np.int64)), pa.array(ids), part.column("text_id").take(pa.array(text)), lists, pa.array(known)],
-                ["name", "check", "doc_id", "text_id", "places", "known"],
+            known = ids > _holders(names, ids)[0]
+            yield _in_order(
+                text,
+                starts,
+                name=np.where(known, _apart(names, ids), names),
+                check=(checks >> np.uint64(33)).astype(np.int32),
+                doc_id=ids,
+                text_id=part.column("text_id").to_numpy()[text],
+                low=(starts - words.first[text]).astype(np.int32),
+                known=known,
             )
 
 
@@ -162,16 +162,17 @@ def drop_repeated_passages(documents: DataFrame) -> DataFrame:
         F.col("doc_id").alias("own_id"), F.coalesce("doc_id", F.lit(_LAST)).alias("doc_id"), F.xxhash64("text").alias("text_id"), "text"
     )
     name = Window.partitionBy("name")
-    symbols = rows.select("doc_id", "text").mapInArrow(_name_symbols, "name long, doc_id long, low int, high int, known boolean")
+    symbols = rows.select("doc_id", "text").mapInArrow(_name_symbols, "name long, doc_id long, high int, known boolean")
     shared = symbols.withColumn("several", F.min("doc_id").over(name) < F.max("doc_id").over(name)).filter("known OR several")
+    shared = shared.withColumn("low", F.greatest(F.col("high") - (WINDOW - GROUP - 1), F.lit(0)))
     near = _stretches(shared, "doc_id")
 
     window = Window.partitionBy("name", "check")
     windows = rows.select("doc_id", "text_id", "text").join(near, "doc_id").mapInArrow(
-        _name_windows, "name long, check long, doc_id long, text_id long, places array<int>, known boolean"
+        _name_windows, "name long, check int, doc_id long, text_id long, low int, known boolean"
     )
     later = windows.withColumn("earliest", F.min("doc_id").over(window)).filter("known OR earliest < doc_id")
-    gone = _stretches(later.select("doc_id", "text_id", F.explode("places").alias("low")).withColumn("high", F.col("low")), "doc_id", "text_id")
+    gone = _stretches(later.withColumn("high", F.col("low")), "doc_id", "text_id")
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
