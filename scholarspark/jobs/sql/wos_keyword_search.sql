@@ -11,6 +11,6 @@ f AS (
   UNION ALL
   SELECT UID, [t for t in r.static_data.summary.titles.title if t._type = 'source'][1]._VALUE FROM u
 ),
-t AS (SELECT UID, lower(unnest(regexp_extract_all(text, '[\p{L}\p{N}]+'))) AS token FROM f WHERE text IS NOT NULL)
+t AS (SELECT UID, lower(unnest(regexp_extract_all(text, '[\p{L}\p{Nd}]+'))) AS token FROM f WHERE text IS NOT NULL)
 SELECT UID, count(*) AS hits FROM t WHERE token IN ('bel', 'belbra')
 GROUP BY UID HAVING count(DISTINCT token) = 2

@@ -11,5 +11,5 @@ f AS (
   UNION ALL
   SELECT UID, 'journal', [t for t in r.static_data.summary.titles.title if t._type = 'source'][1]._VALUE FROM u
 ),
-t AS (SELECT UID, field, lower(unnest(regexp_extract_all(text, '[\p{L}\p{N}]+'))) AS token FROM f WHERE text IS NOT NULL)
+t AS (SELECT UID, field, lower(unnest(regexp_extract_all(text, '[\p{L}\p{Nd}]+'))) AS token FROM f WHERE text IS NOT NULL)
 SELECT UID, field, token, CAST(count(*) AS INTEGER) AS freq FROM t GROUP BY ALL

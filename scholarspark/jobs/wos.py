@@ -37,7 +37,7 @@ def citation_edge_table(spark: SparkSession, data_dir: str, out: str | None = No
     """Resolved citation edges, written as a headed tab-separated table and read back."""
     out = out or new_output_dir(spark, "wos_citation_edges")
     writers.write_delimited(wos.citation_edges(records(spark, data_dir)), out, dialect="quote_as_needed")
-    return readers.read_delimited(spark, out, "citing string, cited string", header=True, quote='"')
+    return readers.read_delimited(spark, out, "citing string, cited string", header=True, quote='"', multi_line=True)
 
 
 def reference_edge_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +52,7 @@ def sorted_citation_export(spark: SparkSession, data_dir: str, out: str | None =
     out = out or new_output_dir(spark, "wos_sorted_citations")
     edges = rel.sort_edges(wos.citation_edges(records(spark, data_dir)), ["cited", "citing"])
     writers.write_delimited(edges, out, dialect="quote_as_needed")
-    back = readers.read_delimited(spark, out, "citing string, cited string", header=True, quote='"')
+    back = readers.read_delimited(spark, out, "citing string, cited string", header=True, quote='"', multi_line=True)
     return back.orderBy("cited", "citing")
 
 

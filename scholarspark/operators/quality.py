@@ -82,7 +82,7 @@ def split_by_byte_length(df: DataFrame, col: str, limit: int = 32766) -> tuple[D
     return df.where(~too_long), df.where(too_long)
 
 
-def check_key_format(df: DataFrame, col: str, pattern: str = "^[0-9]+$") -> DataFrame:
+def check_key_format(df: DataFrame, col: str, pattern: str = r"^[0-9]+\z") -> DataFrame:
     """Rows whose key is present but does not match ``pattern`` (a record split by a
     stray newline shows up this way)."""
     return df.where(F.col(col).isNotNull() & ~F.regexp_like(F.col(col), F.lit(pattern)))

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from scholarspark.functions.text import squeeze_space
 
-TOKEN_PATTERN = r"[\p{L}\p{N}]+"
+TOKEN_PATTERN = r"[\p{L}\p{Nd}]+"
 
 
 def tokens(text: Column) -> Column:

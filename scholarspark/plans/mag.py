@@ -237,7 +237,7 @@ def page_format_check(papers: DataFrame) -> DataFrame:
     """Rows whose page values are present but not plain ASCII digits."""
 
     def bad(c: str) -> Column:
-        return F.coalesce(~F.regexp_like(F.col(c), F.lit("^[0-9]+$")), F.lit(False))
+        return F.coalesce(~F.regexp_like(F.col(c), F.lit(r"^[0-9]+\z")), F.lit(False))
 
     flagged = papers.select(
         "paper_id", "first_page", "last_page", bad("first_page").alias("first_bad"), bad("last_page").alias("last_bad")

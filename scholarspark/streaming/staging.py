@@ -9,6 +9,8 @@ uncommitted batch are staged again, committed ones never twice.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import SparkSession
 from pyspark.sql import types as T
 
@@ -34,7 +36,7 @@ def stage_new_files(
     if max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
     stream = reader.load(landing)
-    checkpoint = checkpoint or f"{work_dir(spark)}/streams/{staged.rstrip('/').rsplit('/', 1)[-1]}"
+    checkpoint = checkpoint or f"{work_dir(spark)}/streams/{hashlib.sha256(staged.rstrip('/').encode()).hexdigest()[:32]}"
     query = (
         stream.writeStream.format("parquet")
         .option("checkpointLocation", checkpoint)
