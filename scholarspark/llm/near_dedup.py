@@ -142,11 +142,12 @@ def near_duplicates(documents: DataFrame, threshold: float = 0.75) -> DataFrame:
 def _left_over(members: DataFrame, sets: DataFrame, groups: DataFrame, threshold: float) -> DataFrame:
     """Pairs still to be compared among documents of bands that hold several components.
 
-    Two sets that reach the threshold must share one of their rarest shingles: with
-    shingles ordered by how many of these documents hold them, one within the first
-    ``size - threshold * size + 1`` of each. So a passage that very many documents quote
-    brings none of them together unless it makes up most of their text. A shingle's pairs
-    leave out those within one component and those within its first component.
+    Shingles are ordered by how many of these documents hold them, rarest first. The
+    first shingle that two near duplicates share must be followed, in both, by enough
+    others to make up the overlap that their sizes call for. So a passage that very many
+    documents quote brings none of them together unless it makes up most of their text,
+    and copies edited too far do not meet the whole group they came from. A shingle's
+    pairs leave out those within one component; those of its largest one are never tried.
     """
     groups = sized(groups, 32)
     named = members.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("own", F.coalesce("component", "doc_id")).drop("component")
@@ -157,13 +158,15 @@ def _left_over(members: DataFrame, sets: DataFrame, groups: DataFrame, threshold
     common = held.join(held.groupBy("shingle").agg(F.count(F.lit(1)).alias("holders")).filter("holders > 1"), "shingle")
     document = Window.partitionBy("doc_id", "n")
     rare = common.withColumn("place", F.row_number().over(document.orderBy("holders", "shingle"))).withColumn("shared", F.count(F.lit(1)).over(document))
-    rare = reliable_checkpoint(rare.filter(F.col("place") <= F.col("shared") - F.ceil(F.col("n") * threshold) + 1).select("shingle", "doc_id", "own", "n"))
-    firsts = rare.groupBy("shingle").agg(F.min(F.struct("doc_id", "own")).getField("own").alias("first"))
-    apart = rare.join(firsts, "shingle").filter("own <> first").toDF("shingle", "a", "own_a", "n_a", "first")
+    rare = rare.withColumn("rest", F.col("shared") - F.col("place") + 1).filter(F.col("rest") >= F.ceil(F.col("n") * threshold))
+    rare = reliable_checkpoint(rare.select("shingle", "doc_id", "own", "n", "rest"))
+    largest = rare.groupBy("shingle", "own").agg(F.count(F.lit(1)).alias("rows")).groupBy("shingle").agg(F.max_by("own", F.struct("rows", "own")).alias("largest"))
+    apart = rare.join(largest, "shingle").filter("own <> largest").toDF("shingle", "a", "own_a", "n_a", "rest_a", "largest")
+    overlap = (F.col("n_a") + F.col("n")) * (threshold / (1 + threshold)) - 1e-6
     pairs = apart.join(rare, "shingle").filter(
         (F.col("own_a") != F.col("own"))
-        & (F.least("n_a", "n") >= F.greatest("n_a", "n") * threshold)
-        & ((F.col("own") == F.col("first")) | (F.col("a") > F.col("doc_id")))
+        & (F.least("rest_a", "rest") >= overlap)
+        & ((F.col("own") == F.col("largest")) | (F.col("a") > F.col("doc_id")))
     )
     return pairs.select("a", F.col("doc_id").alias("b")).distinct()
 
