@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from scholarspark.functions.dates import parse_date
 from scholarspark.functions.ids import with_prefix
 from scholarspark.functions.text import clean_text
-from scholarspark.session import estimated_bytes
 from scholarspark.sources.schemas import Layout
 
 # ---------------------------------------------------------------------------------
@@ -288,14 +287,25 @@ def translate_edges(
     return out
 
 
+#: Most keys a join spreads over several tasks. Any further key holds less than this
+#: fraction of all rows, so it is no heavier than an ordinary task of a large job.
+MAX_HOT_KEYS = 10_000
+
+
+def hot_keys(df: DataFrame, key: str, rows: int) -> DataFrame:
+    """(key, __k): the heaviest keys with more than ``rows`` rows, and the number of parts
+    of that size each needs. At most ``MAX_HOT_KEYS`` rows, so it can be broadcast."""
+    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("__n")).where((F.col("__n") > rows) & F.col(key).isNotNull())
+    heaviest = counts.orderBy(F.desc("__n"), key).limit(MAX_HOT_KEYS)
+    return heaviest.select(key, F.ceil(F.col("__n") / F.lit(rows)).cast("int").alias("__k"))
+
+
 def cooccurrence_edges(
     df: DataFrame,
     group: str,
     member: str,
     out: Sequence[str] = ("a", "b"),
     hot_group_rows: int = 10_000,
-    max_splits: int = 64,
-    split_min_bytes: int = 1024 * 1024 * 1024,
 ) -> DataFrame:
     """Distinct ordered pairs of different members sharing a group, both directions.
 
@@ -306,29 +316,11 @@ def cooccurrence_edges(
     Hot groups (more than ``hot_group_rows`` members) are split: each member on the left
     side goes to one of k sub-groups by a hash of the member, and the right side of that
     group is copied to all k sub-groups, so the group's pairs are produced by k tasks
-    instead of one. Other groups keep k = 1 and are not copied. Inputs estimated under
-    ``split_min_bytes`` cannot hold a group big enough to matter and skip the search.
+    instead of one; k follows the group's size. Other groups keep k = 1 and are not copied.
     """
     a_name, b_name = out
     members = df.select(group, member).where(F.col(member).isNotNull()).distinct()
-    estimate = estimated_bytes(members)
-    if estimate is not None and estimate < split_min_bytes:
-        left = members.select(F.col(group), F.col(member).alias(a_name))
-        right = members.select(F.col(group), F.col(member).alias(b_name))
-        return (
-            left.join(right, on=group, how="inner")
-            .where(F.col(a_name) != F.col(b_name))
-            .select(a_name, b_name)
-            .distinct()
-        )
-    # At most (rows / hot_group_rows) groups can be hot, so this table has a size bound
-    # by construction and is broadcast; ordinary groups are not joined to anything.
-    hot = (
-        members.groupBy(group)
-        .agg(F.count(F.lit(1)).alias("__n"))
-        .where(F.col("__n") > hot_group_rows)
-        .select(group, F.least(F.ceil(F.col("__n") / F.lit(hot_group_rows)), F.lit(max_splits)).cast("int").alias("__k"))
-    )
+    hot = hot_keys(members, group, hot_group_rows)
     sized = members.join(F.broadcast(hot), on=group, how="left").withColumn(
         "__k", F.coalesce(F.col("__k"), F.lit(1))
     )
@@ -356,30 +348,18 @@ def skew_safe_join(
     on: str,
     how: str = "inner",
     hot_rows: int = 100_000,
-    max_splits: int = 64,
-    split_min_bytes: int = 1024 * 1024 * 1024,
 ) -> DataFrame:
     """Equi-join on ``on`` that spreads hot keys of ``big`` over several tasks.
 
-    Keys with more than ``hot_rows`` rows in ``big`` are found by a count (at most
-    rows / ``hot_rows`` such keys, so that table is broadcast). Each row of a hot key
-    goes to one of k sub-keys by a hash of the row; the ``small`` rows of that key are
-    copied to all k sub-keys, so every pair still meets exactly once. Other keys keep a
-    single sub-key and are not copied. The split does not depend on adaptive execution
-    being on. Inputs estimated under ``split_min_bytes`` cannot hold a key big enough to
-    matter and are joined directly. ``how`` is ``inner`` or ``left`` (``big`` on the left).
+    Each row of a hot key (see ``hot_keys``) goes to one of k sub-keys by a hash of the
+    row; the ``small`` rows of that key are copied to all k sub-keys, so every pair still
+    meets exactly once. Other keys keep a single sub-key and are not copied. The split does
+    not depend on adaptive execution being on. ``how`` is ``inner`` or ``left`` (``big`` on
+    the left).
     """
     if how not in ("inner", "left"):
         raise ValueError("how must be 'inner' or 'left'")
-    estimate = estimated_bytes(big)
-    if estimate is not None and estimate < split_min_bytes:
-        return big.join(small, on=on, how=how)
-    hot = (
-        big.groupBy(on)
-        .agg(F.count(F.lit(1)).alias("__n"))
-        .where(F.col("__n") > hot_rows)
-        .select(on, F.least(F.ceil(F.col("__n") / F.lit(hot_rows)), F.lit(max_splits)).cast("int").alias("__k"))
-    )
+    hot = hot_keys(big, on, hot_rows)
     hashable = [F.col(f"`{c}`") for c, t in big.dtypes if not t.startswith("map")]
     salted_big = (
         big.join(F.broadcast(hot), on=on, how="left")

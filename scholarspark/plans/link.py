@@ -25,7 +25,7 @@ def _record_links(records: DataFrame, with_refs: bool = False) -> DataFrame:
         "journal": first_by_tag(wos.TITLES, "source", "_type", "_VALUE"),
     }
     if with_refs:
-        cols["refs"] = wos.REFERENCES
+        cols["cited"] = f"{wos.REFERENCES}.uid"
     return wos.unique_records(records, cols)
 
 
@@ -54,7 +54,7 @@ def mag_wos_dois(papers: DataFrame, records: DataFrame) -> DataFrame:
 
 def _resolved_edges(recs: DataFrame) -> DataFrame:
     return recs.select(
-        F.col("UID").alias("src"), F.col("year").alias("citingYear"), F.explode("refs.uid").alias("dst")
+        F.col("UID").alias("src"), F.col("year").alias("citingYear"), F.explode("cited").alias("dst")
     ).where(wos.is_resolved(F.col("dst")))
 
 
@@ -114,9 +114,9 @@ def cited_years(records: DataFrame) -> DataFrame:
     """
     uniq = wos.unique_records(
         records,
-        {"pmid": first_by_tag(wos.IDENTIFIERS, "pmid"), "year": f"{wos.PUB}._pubyear", "refs": wos.REFERENCES},
+        {"pmid": first_by_tag(wos.IDENTIFIERS, "pmid"), "year": f"{wos.PUB}._pubyear", "cited": f"{wos.REFERENCES}.uid"},
     )
-    edges = uniq.select(F.col("year").alias("citing_year"), F.explode("refs.uid").alias("cited")).where(
+    edges = uniq.select(F.col("year").alias("citing_year"), F.explode("cited").alias("cited")).where(
         wos.is_resolved(F.col("cited"))
     )
     with_pid = uniq.where(F.col("pmid").isNotNull()).select("UID", "pmid")

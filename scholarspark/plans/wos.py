@@ -12,7 +12,7 @@ of a facet job is the dedupe.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame
@@ -33,7 +33,6 @@ from scholarspark.functions import (
     utf8_length,
 )
 from scholarspark.operators import quality
-from scholarspark.session import estimated_bytes
 from scholarspark.operators import relational as rel
 
 # Paths into a record.
@@ -56,80 +55,30 @@ PUBLISHER = f"{SUMMARY}.publishers.publisher"
 INDEX_TERM_LIMIT = 32766
 
 
-def copy_preference(*tie_breakers: Column) -> Column:
+def copy_preference(values: Sequence[Column]) -> Column:
     """Orders the copies of one UID: the copy with the smallest title list wins.
 
-    Exact copies are interchangeable; when copies differ (a record re-sent with another
-    title list) this makes the pick deterministic instead of depending on file order.
-    ``tie_breakers`` (a hash of the projected values) settle copies whose title lists
-    are equal but whose other values differ, so a retried task picks the same copy.
+    So all jobs pick the same copy of a record that was sent again with other values. A
+    hash of the values a job uses settles ties, so that a retried task picks the same.
     """
     titles = F.col(TITLES)
-    parts = [titles.isNull().alias("missing"), titles.alias("titles")]
-    if tie_breakers:
-        parts.append(F.xxhash64(*tie_breakers).alias("tie"))
-    return F.struct(*parts)
-
-
-def _hashable(exprs: Mapping[str, str | Column]) -> list[Column]:
-    return [F.col(e) if isinstance(e, str) else e for e in exprs.values()]
-
-
-# Largest set of repeated UIDs, in measured bytes, that is broadcast to set the rare
-# repeated records apart from the single ones.
-REPEATED_ID_BROADCAST_BYTES = 64 * 1024 * 1024
-
-# Below this estimated size of the projected records, one shuffle of all of them is
-# cheaper than the extra pass that finds the repeated UIDs first.
-SPLIT_DEDUPE_MIN_BYTES = 1024 * 1024 * 1024
-
-
-def repeated_uids(records: DataFrame) -> DataFrame:
-    """UIDs present in more than one row (counted on the UID column alone)."""
-    return (
-        records.groupBy("UID")
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .where(F.col("_n") > 1)
-        .select("UID")
-    )
+    return F.struct(titles.isNull().alias("missing"), titles.alias("titles"), F.xxhash64(*values).alias("tie"))
 
 
 def unique_records(records: DataFrame, cols: Mapping[str, str | Column] | None = None) -> DataFrame:
     """One row per UID, carrying only the projected columns of one chosen copy.
 
     ``cols`` maps output names to paths or expressions evaluated on the record; they are
-    projected first, so only the leaves a job uses are read. All columns come from the
-    same copy (see ``copy_preference``).
-
-    On large inputs repeated UIDs are rare, so the wide projected rows are not shuffled
-    to find them: the UIDs that occur more than once are counted on the UID column
-    alone, and when that set is small (its measured size under
-    ``REPEATED_ID_BROADCAST_BYTES``) it is broadcast. Rows of single UIDs then pass
-    through where they are read, and only the rows of repeated UIDs go through the
-    shuffle that picks one copy. When the set is large, or the projection is small
-    (estimated under ``SPLIT_DEDUPE_MIN_BYTES``), the whole projection is aggregated by
-    UID instead, with partial aggregation before the shuffle.
+    projected first, so only the leaves a job uses, and the title list, are read and
+    shuffled. All columns come from the same copy (see ``copy_preference``).
     """
     cols = dict(cols or {})
-    projected = rel.select_paths(
-        records, {"UID": "UID", **cols, "_pick": copy_preference(*_hashable(cols))}
-    )
     if not cols:
-        return projected.select("UID").distinct()
+        return records.select("UID").distinct()
+    values = [F.col(e) if isinstance(e, str) else e for e in cols.values()]
+    projected = rel.select_paths(records, {"UID": "UID", **cols, "_pick": copy_preference(values)})
     chosen = F.min_by(F.struct(*[F.col(f"`{c}`") for c in cols]), F.col("_pick")).alias("_v")
-    estimate = estimated_bytes(projected)
-    if estimate is not None and estimate < SPLIT_DEDUPE_MIN_BYTES:
-        return projected.groupBy("UID").agg(chosen).select("UID", "_v.*")
-    repeated = repeated_uids(records)
-    size = repeated.agg(
-        F.count(F.lit(1)).alias("n"), F.coalesce(F.sum(F.octet_length("UID")), F.lit(0)).alias("b")
-    ).first()
-    if size["b"] + 16 * size["n"] > REPEATED_ID_BROADCAST_BYTES:
-        return projected.groupBy("UID").agg(chosen).select("UID", "_v.*")
-    keys = F.broadcast(repeated)
-    singles = projected.join(keys, on="UID", how="left_anti").select("UID", *[F.col(f"`{c}`") for c in cols])
-    copies = projected.join(keys, on="UID", how="left_semi").groupBy("UID").agg(chosen).select("UID", "_v.*")
-    return singles.unionByName(copies)
+    return projected.groupBy("UID").agg(chosen).select("UID", "_v.*")
 
 
 def stage_unique_records(records: DataFrame, table: str, buckets: int = 64) -> DataFrame:
@@ -140,7 +89,8 @@ def stage_unique_records(records: DataFrame, table: str, buckets: int = 64) -> D
     aggregate finds its input already clustered by UID in the buckets and runs without
     a shuffle, so a corpus is shuffled once for all its facet jobs.
     """
-    pick = copy_preference(*[F.col(f"`{c}`") for c, t in records.dtypes if c != "UID" and not t.startswith("map")])
+    values = [F.col(f"`{c}`") for c, t in records.dtypes if c != "UID" and not t.startswith("map")]
+    pick = copy_preference(values)
     staged = (
         records.withColumn("_pick", pick)
         .groupBy("UID")
@@ -196,10 +146,10 @@ def citation_history(records: DataFrame) -> DataFrame:
     ids absent from the table give no row.
     """
     uniq = unique_records(
-        records, {"year": f"{PUB}._pubyear", "refs": REFERENCES}
+        records, {"year": f"{PUB}._pubyear", "cited": f"{REFERENCES}.uid"}
     )
     edges = uniq.select(
-        F.col("year").alias("citing_year"), F.explode("refs.uid").alias("cited")
+        F.col("year").alias("citing_year"), F.explode("cited").alias("cited")
     ).where(is_resolved(F.col("cited")))
     vertices = uniq.select(F.col("UID").alias("paper_id"))
     return rel.citation_history(
@@ -710,8 +660,8 @@ def times_cited(records: DataFrame) -> DataFrame:
     Counted per (cited, citing) pair before the per-paper count, both with partial
     aggregation, so the much-cited record costs one row per task and citer.
     """
-    uniq = unique_records(records, {"refs": REFERENCES})
-    edges = uniq.select(F.col("UID").alias("citing"), F.explode("refs.uid").alias("cited")).where(
+    uniq = unique_records(records, {"cited": f"{REFERENCES}.uid"})
+    edges = uniq.select(F.col("UID").alias("citing"), F.explode("cited").alias("cited")).where(
         is_resolved(F.col("cited"))
     )
     pairs = edges.groupBy("cited", "citing").agg(F.count(F.lit(1)).alias("n"))

@@ -126,7 +126,7 @@ def test_token_and_trigram_search(spark):
 def test_hot_group_is_split_without_changing_pairs(spark):
     rows = [("hot", f"m{i}") for i in range(60)] + [("g2", "m1"), ("g2", "x"), ("g3", "y")]
     df = spark.createDataFrame(rows, "g string, m string")
-    split = rel.cooccurrence_edges(df, "g", "m", hot_group_rows=10, max_splits=4, split_min_bytes=0)
+    split = rel.cooccurrence_edges(df, "g", "m", hot_group_rows=10)
     plain = rel.cooccurrence_edges(df, "g", "m", hot_group_rows=10**9)
     assert split.count() == plain.count() == 60 * 59 + 2
     assert split.exceptAll(plain).count() == 0

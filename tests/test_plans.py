@@ -11,9 +11,7 @@ def plan_text(df) -> str:
 
 def test_paper_table_has_no_facet_join_and_no_python(spark, data_dir):
     plan = plan_text(wos.paper_table(spark, data_dir))
-    # The only joins are the broadcast split of single and repeated records.
-    assert "SortMergeJoin" not in plan and "ShuffledHashJoin" not in plan
-    assert plan.count("BroadcastHashJoin") <= 2
+    assert "Join" not in plan
     assert "Python" not in plan and "ArrowEval" not in plan
 
 
@@ -35,6 +33,8 @@ def test_scans_read_only_needed_leaves(spark, data_dir):
     plan = plan_text(wos.year_counts(spark, data_dir))
     read_schema = [line for line in plan.splitlines() if "ReadSchema" in line or "FileScan" in line]
     assert read_schema and all("abstract" not in line for line in read_schema)
+    history = [line for line in plan_text(wos.citation_history(spark, data_dir)).splitlines() if "FileScan" in line]
+    assert history and all("art_no" not in line for line in history)
     edges = plan_text(openalex.venue_edges(spark, data_dir))
     assert "abstract_inverted_index" not in edges
 

@@ -58,7 +58,7 @@ def test_skew_safe_join_equals_plain_join(spark):
     )
     small = spark.createDataFrame([("hot", "H"), ("hot", "H2"), ("k1", "A"), ("k2", None)], "k string, w string")
     for how in ("inner", "left"):
-        salted = rel.skew_safe_join(big, small, "k", how, hot_rows=100, max_splits=8, split_min_bytes=0)
+        salted = rel.skew_safe_join(big, small, "k", how, hot_rows=100)
         plain = big.join(small, "k", how)
         assert salted.count() == plain.count()
         assert salted.exceptAll(plain.select(*salted.columns)).count() == 0
@@ -68,8 +68,8 @@ def test_jobs_with_forced_key_splitting_match_sql(spark, data_dir, monkeypatch):
     from compare import assert_same, duck
     from scholarspark.jobs import link, mag, patents as patent_jobs, reference_sql
 
-    # Every key with more than 5 rows counts as hot and is split four ways.
-    monkeypatch.setattr(rel.skew_safe_join, "__defaults__", ("inner", 5, 4, 0))
+    # Every key with more than 5 rows counts as hot and is split.
+    monkeypatch.setattr(rel.skew_safe_join, "__defaults__", ("inner", 5))
     con = duck(data_dir)
     for name, job in (
         ("mag_citation_year_lags", mag.citation_year_lags),

@@ -16,13 +16,3 @@ def test_bucketed_records_skip_the_dedupe_shuffle(spark, data_dir):
     assert plain.count("Exchange hashpartitioning(UID") >= 1
     got = sorted(tuple(r) for r in wos.year_counts(staged).collect())
     assert got == sorted(tuple(r) for r in wos.year_counts(raw).collect())
-
-
-def test_split_dedupe_matches_single_shuffle(spark, data_dir, monkeypatch):
-    raw = wos_jobs.records(spark, data_dir)
-    small = sorted(tuple(r) for r in wos.author_name_lists(raw).collect())
-    monkeypatch.setattr(wos, "SPLIT_DEDUPE_MIN_BYTES", 0)
-    split_df = wos.author_name_lists(raw)
-    plan = split_df._jdf.queryExecution().executedPlan().toString()
-    assert "LeftAnti" in plan and "LeftSemi" in plan
-    assert sorted(tuple(r) for r in split_df.collect()) == small
