@@ -42,22 +42,6 @@ def recommended_conf(spark: SparkSession, overwrite: bool = False) -> dict[str,
     return applied
 
 
-def estimated_bytes(df: DataFrame) -> int | None:
-    """Input volume of a plan: the summed size statistics of its leaf relations (the
-    files it scans). None when the session does not expose plan statistics.
-
-    Used only to choose between plans that return the same rows, never as a bound for
-    a broadcast. Leaf sizes are used rather than the root's estimate because estimates
-    of joins and explodes compound and stop meaning anything.
-    """
-    try:
-        leaves = df._jdf.queryExecution().optimizedPlan().collectLeaves()
-        sizes = [leaves.apply(i).stats().sizeInBytes() for i in range(leaves.size())]
-    except Exception:  # a remote session exposes no plan statistics
-        return None
-    return sum(int(v.toString()) if hasattr(v, "toString") else int(v) for v in sizes)
-
-
 def table_path(data_dir: str, name: str) -> str:
     """Location of one Parquet table inside a data folder."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
