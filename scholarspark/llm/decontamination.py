@@ -1,9 +1,12 @@
 """Find training documents that hold benchmark items, word for word or edited.
 
-Seeds are runs of ``SEED`` words of a benchmark item. Each item is looked up by the seeds
-that are rarest in the corpus, and around every hit the item is aligned with the document
-by Smith-Waterman, which tolerates changed, missing and added words. Seeds travel to the
-documents in blocks of bounded size, so a benchmark of any size is searched in full.
+Seeds are pairs of neighbouring words of a benchmark item. Every seed is looked up in every
+document. An edit costs an alignment a point and breaks one pair at most, so a copy that
+reaches the threshold keeps a known number of its pairs, close to each other. Where a
+document holds that many, the item is aligned with it by Smith-Waterman, which tolerates
+changed, missing and added words. So no copy is missed. Items too short to be sure of a
+pair are looked up by their single words. Seeds travel to the documents in blocks of
+bounded size, so a benchmark of any size is searched in full.
 """
 
 from __future__ import annotations
@@ -19,65 +22,71 @@ from scholarspark.llm.tables import document_columns, sized, text_or_empty
 from scholarspark.llm.words import Words, slices, split_words, text_of_word, window_hashes, window_starts
 from scholarspark.session import reliable_checkpoint
 
-SEED = 3
 #: Words of benchmark items that are sent to the documents at once.
-BLOCK_WORDS = 1_000_000
+BLOCK_WORDS = 250_000
+#: Bytes of text searched at once; common seeds have many places in a large block of items.
+_SEARCH_BYTES = 512 << 10
 MATCH, MISMATCH, GAP = 2, -1, -1
 RESULT = "doc_id long, item_id long, score double, first_word long, last_word long"
 
 
 class Seeds:
-    """The items of one block and an index from seed hash to places in them."""
+    """The items of one block that are looked up by runs of ``size`` words, and an index
+    from seed hash to places in them.
 
-    def __init__(self, item_ids: list, texts: list):
-        self.item_ids = item_ids
-        words = split_words(pa.array(texts, pa.string()), fold_case=True)
+    A copy that reaches ``threshold`` holds at least ``least`` seeds of its item, and
+    added or missing words shift them against each other by at most ``reach`` words.
+    """
+
+    def __init__(self, item_ids: list, words: Words, size: int, threshold: float):
+        self.size, self.item_ids = size, item_ids
         self.items = [words.hashes[a:b] for a, b in zip(words.first, words.first[1:])]
-        size = min(SEED, max(map(len, self.items), default=1)) or 1
-        hashes, starts = window_hashes(words, size), np.flatnonzero(window_starts(words, size))
-        order = starts[np.argsort(hashes[starts], kind="stable")]
-        self.size, self.hashes = size, hashes[order]
-        self.item = text_of_word(words)[order]
-        self.place = order - words.first[self.item]
-        self.names = np.unique(self.hashes)
-        self._fill_table()
-
-    def _fill_table(self) -> None:
+        self.lengths = np.diff(words.first)
+        pairs = np.ceil((MATCH * threshold - 1) * self.lengths - 1 - 1e-9).astype(np.int64)
+        self.least = pairs if size == 2 else np.maximum(np.ceil(threshold * self.lengths - 1e-9).astype(np.int64), 1)
+        self.reach = np.ceil(MATCH * (1 - threshold) * self.lengths).astype(np.int64)
+        starts = np.flatnonzero(window_starts(words, size))
+        starts = starts[(pairs > 0)[text_of_word(words)[starts]] == (size == 2)]
+        hashes = window_hashes(words, size)[starts]
+        order = np.argsort(hashes, kind="stable")
+        self.item = text_of_word(words)[starts[order]]
+        self.place = starts[order] - words.first[self.item]
+        self.names, first = np.unique(hashes[order], return_index=True)
+        self.first = np.append(first, len(order))
         self.table = np.zeros(1 << 22, bool)
         self.table[self.names & np.uint64((1 << 22) - 1)] = True
 
-    def keep(self, mask: np.ndarray) -> None:
-        self.hashes, self.item, self.place = self.hashes[mask], self.item[mask], self.place[mask]
-        self.names = np.unique(self.hashes)
-        self._fill_table()
-
     def hits(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """Words of the documents where a seed starts, and which of ``names`` it is."""
         hashes = window_hashes(words, self.size)
         at = np.flatnonzero(self.table[hashes & np.uint64((1 << 22) - 1)])
-        name = np.searchsorted(self.names, hashes[at])
-        held = (name < len(self.names)) & (self.names[np.minimum(name, len(self.names) - 1)] == hashes[at]) if len(self.names) else np.zeros(len(at), bool)
-        at, name = at[held], name[held]
-        inside = window_starts(words, self.size)[at]
-        return at[inside], name[inside]
-
-
-def align(item: np.ndarray, passages: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """Best local alignment score of ``item`` with each passage, and the passage word it
-    ends with. All passages advance together, one item word at a time."""
-    width = max(map(len, passages))
-    block = np.zeros((len(passages), width), np.uint64)
-    filled = np.zeros(block.shape, bool)
-    for row, passage in enumerate(passages):
-        block[row, : len(passage)] = passage
-        filled[row, : len(passage)] = True
-    above = np.zeros((len(passages), width + 1), np.int32)
-    best, end = np.zeros(len(passages), np.int32), np.zeros(len(passages), np.int64)
-    slope = -GAP * np.arange(width + 1, dtype=np.int32)
-    for word in item:
+        at = at[window_starts(words, self.size)[at]]
+        name = np.minimum(np.searchsorted(self.names, hashes[at]), len(self.names) - 1)
+        held = self.names[name] == hashes[at]
+        return at[held], name[held]
+
+
+def _padded(rows: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The rows as one block, and where it is filled."""
+    filled = np.arange(max(map(len, rows))) < np.array([len(row) for row in rows])[:, None]
+    block = np.zeros(filled.shape, np.uint64)
+    block[filled] = np.concatenate(rows)
+    return block, filled
+
+
+def align(items: list[np.ndarray], passages: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Best local alignment score of each item with the passage beside it, and the passage
+    word it ends with. All pairs advance together, one item word at a time."""
+    block, filled = _padded(passages)
+    words, present = _padded(items)
+    above = np.zeros((len(block), block.shape[1] + 1), np.int32)
+    best, end = np.zeros(len(block), np.int32), np.zeros(len(block), np.int64)
+    slope = -GAP * np.arange(above.shape[1], dtype=np.int32)
+    match, mismatch = np.int32(MATCH), np.int32(MISMATCH)
+    for k in range(words.shape[1]):
         row = np.zeros_like(above)
-        diagonal = above[:, :-1] + np.where(filled & (block == word), MATCH, MISMATCH).astype(np.int32)
-        row[:, 1:] = np.maximum(np.maximum(diagonal, above[:, 1:] + GAP), 0)
+        same = (block == words[:, k, None]) & filled & present[:, k, None]
+        row[:, 1:] = np.maximum(np.maximum(above[:, :-1] + np.where(same, match, mismatch), above[:, 1:] + np.int32(GAP)), 0)
         # Gaps along the row: the best earlier cell less one gap for each step since.
         row = np.maximum.accumulate(row + slope, axis=1) - slope
         top = row.argmax(axis=1)
@@ -88,18 +97,7 @@ def align(item: np.ndarray, passages: list[np.ndarray]) -> tuple[np.ndarray, np.
     return best, end
 
 
-def _rarest(seeds: Seeds, counts: dict[int, int], share: float) -> np.ndarray:
-    """Marks the ``share`` of each item's seeds that the corpus holds least often."""
-    held = np.array([counts.get(int(h), 0) for h in seeds.hashes.view(np.int64)])
-    order = np.lexsort((seeds.place, held, seeds.item))
-    first = np.searchsorted(seeds.item[order], np.arange(len(seeds.items)))
-    rank = np.empty(len(order), np.int64)
-    rank[order] = np.arange(len(order)) - first[seeds.item[order]]
-    size = np.bincount(seeds.item, minlength=len(seeds.items))
-    return rank < np.ceil(size * share)[seeds.item]
-
-
-def find_leaks(documents: DataFrame, benchmark: DataFrame, threshold: float = 0.6, rare_share: float = 0.7) -> DataFrame:
+def find_leaks(documents: DataFrame, benchmark: DataFrame, threshold: float = 0.6) -> DataFrame:
     """(doc_id, item_id, score, first_word, last_word): benchmark items found in
     documents, where the alignment reaches ``threshold`` of the item's full score.
 
@@ -118,7 +116,9 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, threshold: float = 0.
     for block in range(blocks):
         rows = items.filter(F.col("block") == block).orderBy("item_id", "text").collect()
         if rows:
-            found.append(_search(docs, Seeds([r["item_id"] for r in rows], [r["text"] for r in rows]), threshold, rare_share))
+            words = split_words(pa.array([r["text"] for r in rows], pa.string()), fold_case=True)
+            seeds = [Seeds([r["item_id"] for r in rows], words, size, threshold) for size in (1, 2)]
+            found.append(_search(docs, [s for s in seeds if len(s.names)], threshold))
     everything = found[0]
     for part in found[1:]:
         everything = everything.union(part)
@@ -126,58 +126,57 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, threshold: float = 0.
     return everything.groupBy("doc_id", "item_id").agg(best).select("doc_id", "item_id", "best.*")
 
 
-def _search(docs: DataFrame, seeds: Seeds, threshold: float, rare_share: float) -> DataFrame:
-    spark = docs.sparkSession
-    every = spark.sparkContext.broadcast(seeds)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seeds = every.value
-        total = np.zeros(len(seeds.names), np.int64)
-        for batch in batches:
-            for part in slices(batch):
-                total += np.bincount(seeds.hits(split_words(part.column("text"), fold_case=True))[1], minlength=len(total))
-        held = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(seeds.names[held].view(np.int64)), pa.array(total[held])], ["seed", "n"])
-
-    # One row for each seed of the block at most.
-    counts = {r["seed"]: r["n"] for r in docs.select("text").mapInArrow(count, "seed long, n long").groupBy("seed").agg(F.sum("n").alias("n")).collect()}
-    seeds.keep(_rarest(seeds, counts, rare_share))
-    rare = spark.sparkContext.broadcast(seeds)
+def _search(docs: DataFrame, seeds: list[Seeds], threshold: float) -> DataFrame:
+    sent = docs.sparkSession.sparkContext.broadcast(seeds)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch):
-                rows = _aligned(part.column("doc_id").to_pylist(), split_words(part.column("text"), fold_case=True), rare.value, threshold)
+            for part in slices(batch, limit=_SEARCH_BYTES):
+                doc_ids, words = part.column("doc_id").to_pylist(), split_words(part.column("text"), fold_case=True)
+                rows = [row for seeds in sent.value for row in _aligned(doc_ids, words, seeds, threshold)]
                 yield pa.RecordBatch.from_pylist(rows, pa.schema([("doc_id", pa.int64()), ("item_id", pa.int64()), ("score", pa.float64()), ("first_word", pa.int64()), ("last_word", pa.int64())]))
 
     return reliable_checkpoint(docs.mapInArrow(search, RESULT))
 
 
-def _aligned(doc_ids: list, words: Words, seeds: Seeds, threshold: float) -> list[dict]:
+def _places(words: Words, seeds: Seeds) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(document, item, word) where enough seeds of an item lie close together; the word is
+    where the item would start, and may lie before the document."""
     at, name = seeds.hits(words)
-    if not len(at):
-        return []
-    low, high = np.searchsorted(seeds.hashes, seeds.names[name]), np.searchsorted(seeds.hashes, seeds.names[name], side="right")
-    hit = np.repeat(np.arange(len(at)), high - low)
-    entry = np.arange(len(hit)) - np.repeat(np.cumsum(high - low) - (high - low), high - low) + low[hit]
-    item, start = seeds.item[entry], at[hit] - seeds.place[entry]
-    doc = np.searchsorted(words.first, at[hit], side="right") - 1
-    # Hits of one item that would put it at about the same place share one alignment.
-    sizes = np.array([len(x) for x in seeds.items])
-    places = np.unique(np.stack([item, doc, start // np.maximum(sizes[item] // 2, 8)]), axis=1, return_index=True)[1]
+    doc = np.searchsorted(words.first, at, side="right") - 1
+    low, n = seeds.first[name], seeds.first[name + 1] - seeds.first[name]
+    hit = np.repeat(np.arange(len(at)), n)
+    entry = np.arange(len(hit)) + np.repeat(low - np.cumsum(n) + n, n)
+    # One number for document, item and start, so that one sort brings neighbours together.
+    longest = int(seeds.lengths.max())
+    span = len(words.hashes) + 4 * longest
+    key = (doc[hit] * len(seeds.items) + seeds.item[entry]) * span + at[hit] - seeds.place[entry] + longest
+    key.sort()
+    item = key // span % len(seeds.items)
+    last = np.arange(len(key)) + seeds.least[item] - 1
+    enough = last < len(key)
+    enough[enough] = key[last[enough]] - key[enough] <= seeds.reach[item[enough]]
+    key, item = key[enough], item[enough]
+    return key // span // len(seeds.items), item, key % span - longest
+
+
+def _aligned(doc_ids: list, words: Words, seeds: Seeds, threshold: float) -> list[dict]:
+    doc, item, start = _places(words, seeds)
+    # Places of one item that are about the same share one alignment.
+    step = np.maximum(seeds.lengths // 2, 8)
+    shared = np.unique(np.stack([item, doc, start // step[item]]), axis=1, return_index=True)[1]
+    doc, item, start = doc[shared], item[shared], start[shared]
+    size, reach, first = seeds.lengths[item], seeds.reach[item], words.first[doc]
+    lows = np.maximum(start - reach, first)
+    highs = np.minimum(start + step[item] + reach + size, words.first[doc + 1])
     found = []
-    for which in np.unique(item[places]):
-        mine = places[item[places] == which]
-        size = len(seeds.items[which])
-        lows = np.maximum(start[mine] - size // 2 - 8, words.first[doc[mine]])
-        highs = np.minimum(start[mine] + size + size + 16, words.first[doc[mine] + 1])
-        for k in range(0, len(mine), 256):
-            passages = [words.hashes[a:b] for a, b in zip(lows[k : k + 256], highs[k : k + 256])]
-            scores, ends = align(seeds.items[which], passages)
-            for n in np.flatnonzero(scores >= threshold * MATCH * size):
-                d = doc[mine[k + n]]
-                last = int(lows[k + n] + ends[n] - 1 - words.first[d])
-                found.append({"doc_id": doc_ids[d], "item_id": seeds.item_ids[which], "score": float(scores[n] / (MATCH * size)), "first_word": max(last - size + 1, 0), "last_word": last})
+    for k in range(0, len(item), 256):
+        some = slice(k, k + 256)
+        scores, ends = align([seeds.items[i] for i in item[some]], [words.hashes[a:b] for a, b in zip(lows[some], highs[some])])
+        shares = scores / (MATCH * size[some])
+        for n in np.flatnonzero(scores >= threshold * MATCH * size[some]):
+            last = int(lows[k + n] + ends[n] - 1 - first[k + n])
+            found.append({"doc_id": doc_ids[doc[k + n]], "item_id": seeds.item_ids[item[k + n]], "score": float(shares[n]), "first_word": max(last - int(size[k + n]) + 1, 0), "last_word": last})
     return found
 
 

@@ -78,6 +78,17 @@ def without_repeats(rows: dict[int, str | None]) -> dict[int, tuple[int, int, st
     return out
 
 
+def alignment(item: list[str], text: list[str]) -> float:
+    """Share of its full score that ``item`` reaches when aligned with ``text``."""
+    above, best = [0] * (len(text) + 1), 0
+    for a in item:
+        row = [0]
+        for k, b in enumerate(text):
+            row.append(max(above[k] + (2 if a == b else -1), above[k + 1] - 1, row[k] - 1, 0))
+        above, best = row, max(best, *row)
+    return best / (2 * len(item))
+
+
 def backoff_scores(rows: dict[int, str | None]) -> dict[int, float]:
     """Two-word stupid backoff in which a pair counts once it occurs twice."""
     from math import log

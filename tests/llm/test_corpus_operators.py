@@ -106,6 +106,23 @@ def test_leaks_are_found_whole_and_edited(spark):
     assert {r.doc_id for r in left.collect()} == {2, 3, 4, 5} and left.columns == corpora.documents(spark, made).columns
 
 
+def test_leaks_are_found_however_the_edits_lie(spark):
+    """Made-up items of 1 to 40 words, each copied with edits of every kind and spacing."""
+    import random
+
+    draw = random.Random(8)
+    items = [[f"i{n}w{k}" for k in range(n)] for n in (1, 2, 4, 5, 8, 12, 16, 30, 40)]
+    replaced = lambda item, every: [w if (k + 1) % every else "new" for k, w in enumerate(item)]
+    widened = lambda item, every: [x for k, w in enumerate(item) for x in ([w, "new"] if k % every == 0 else [w])]
+    copies = [edit(item, every) for item in items for edit in (replaced, widened) for every in (1, 2, 3, 4, 5)]
+    copies += [[w for w in item if draw.random() > 0.2] for item in items for _ in range(5)]
+    copies += [item[: len(item) // 2] + ["new"] * (len(item) * 7 // 10) + item[len(item) // 2 :] for item in items]
+    bench = spark.createDataFrame([(n, " ".join(item)) for n, item in enumerate(items)], "item_id long, text string")
+    found = decontamination.find_leaks(corpora.documents(spark, [" ".join(["before", *c, "after"]) for c in copies]), bench)
+    scores = {(k, n): corpora.alignment(item, copy) for k, copy in enumerate(copies) for n, item in enumerate(items)}
+    assert {(r.doc_id, r.item_id): r.score for r in found.collect()} == {pair: s for pair, s in scores.items() if s >= 0.6}
+
+
 @pytest.mark.parametrize("share_labelled", [2, 3])
 def test_classifiers_tell_unseen_documents_apart(spark, share_labelled):
     """Made-up documents: bad ones hold words that good ones never do."""
