@@ -63,3 +63,9 @@ def patents_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forward_citations(spark: SparkSession, data_dir: str) -> DataFrame:
     return patents.forward_citations(_t(spark, data_dir, "patents"), _t(spark, data_dir, "patent_citations"))
+
+
+def party_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Applications, assignees, attorneys, locations and government organizations, and their edges."""
+    names = ("patent_records", "patent_locations", "patent_inventors", "patents")
+    return patents.party_graph(*[_t(spark, data_dir, name) for name in names])

@@ -6,6 +6,8 @@ with disambiguated names and locations), ``patent_citations`` and ``patent_cpc``
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -199,6 +201,30 @@ PARTY_DDL = {
 }
 
 
+# List column of ``patent_records`` that holds each party table's rows.
+PARTY_LISTS = {
+    "g_application": "applications",
+    "g_assignee_disambiguated": "assignees",
+    "g_attorney_disambiguated": "attorneys",
+    "g_gov_interest_org": "gov_orgs",
+}
+
+
+def party_tables(records: DataFrame) -> dict[str, DataFrame]:
+    """The party tables, one row per list entry of the nested patent records."""
+    return {
+        table: records.select("patent_id", F.explode(entries).alias("entry")).select("patent_id", "entry.*")
+        for table, entries in PARTY_LISTS.items()
+    }
+
+
+def _of_lowest_patent(df: DataFrame, keys: list[str], columns: list[str]) -> DataFrame:
+    """One row per ``keys`` with ``columns`` as the lowest patent id has them, then the
+    lowest values. An aggregate, so a party of very many patents is no hot window."""
+    first = F.min(F.struct(F.col("patent_id").isNull(), "patent_id", *columns)).alias("first")
+    return df.groupBy(*keys).agg(first).select(*keys, *[f"first.{c}" for c in columns])
+
+
 def _person_or_org(first: str, last: str, org: str) -> Column:
     person = clean_text(F.concat_ws(" ", first, last), "patent_name")
     return F.coalesce(clean_text(org, "patent_org"), F.when(person != "", person))
@@ -206,7 +232,7 @@ def _person_or_org(first: str, last: str, org: str) -> Column:
 
 def application_vertices(applications: DataFrame) -> DataFrame:
     """One application per id (the row of the lowest patent id), with its filing year."""
-    first = rel.first_per_group(applications, ["application_id"], [F.col("patent_id").asc_nulls_last()])
+    first = _of_lowest_patent(applications, ["application_id"], ["filing_date", "patent_application_type", "rule_47_flag"])
     return first.select(
         "application_id", "patent_application_type", "filing_date",
         year_of("filing_date").cast("int").alias("filing_year"), "rule_47_flag",
@@ -214,22 +240,24 @@ def application_vertices(applications: DataFrame) -> DataFrame:
 
 
 def assignee_vertices(assignees: DataFrame) -> DataFrame:
-    """One vertex per assignee id and spelling (row 1 per id and name, by patent id)."""
+    """One vertex per assignee id and spelling, typed as its lowest patent id has it. The
+    name is the organization's, or else the person's; ``individual_name`` keeps the person."""
     keys = ["assignee_id", "disambig_assignee_individual_name_first", "disambig_assignee_individual_name_last",
             "disambig_assignee_organization"]
-    first = rel.first_per_group(assignees, keys, [F.col("patent_id").asc_nulls_last()])
+    first = _of_lowest_patent(assignees, keys, ["assignee_type"])
+    person = clean_text(F.concat_ws(" ", keys[1], keys[2]), "patent_name")
     return first.select(
         "assignee_id",
         _person_or_org("disambig_assignee_individual_name_first", "disambig_assignee_individual_name_last",
                        "disambig_assignee_organization").alias("assignee_name"),
+        F.when(person != "", person).alias("individual_name"),
         "assignee_type",
     )
 
 
 def attorney_vertices(attorneys: DataFrame) -> DataFrame:
     keys = ["attorney_id", "disambig_attorney_name_first", "disambig_attorney_name_last", "disambig_attorney_organization"]
-    first = rel.first_per_group(attorneys, keys, [F.col("patent_id").asc_nulls_last()])
-    return first.select(
+    return attorneys.select(*keys).distinct().select(
         "attorney_id",
         _person_or_org("disambig_attorney_name_first", "disambig_attorney_name_last",
                        "disambig_attorney_organization").alias("attorney_name"),
@@ -237,16 +265,18 @@ def attorney_vertices(attorneys: DataFrame) -> DataFrame:
 
 
 def location_vertices(locations: DataFrame) -> DataFrame:
+    """One vertex per location id and spelling of its place."""
     return locations.select(
-        "location_id", "disambig_city", "disambig_state", "disambig_country", "latitude", "longitude"
-    ).dropDuplicates(["location_id"])
+        "location_id", "disambig_city", "disambig_state", "disambig_country", "latitude", "longitude",
+        "county", "state_fips", "county_fips",
+    ).distinct()
 
 
 def government_vertices(gov: DataFrame) -> DataFrame:
     return gov.select(
         "gi_organization_id", clean_text("fedagency_name", "patent_org").alias("fedagency_name"),
         "level_one", "level_two", "level_three",
-    ).dropDuplicates(["gi_organization_id"])
+    ).distinct()
 
 
 def party_edges(tables: dict[str, DataFrame], assigned_to: str = "assignee_to_patent") -> dict[str, DataFrame]:
@@ -259,7 +289,7 @@ def party_edges(tables: dict[str, DataFrame], assigned_to: str = "assignee_to_pa
         else assignees.select(F.col("patent_id").alias("src"), F.col("assignee_id").alias("dst"))
     )
     return {
-        "becomes": rel.edges_from_columns(tables["g_application"], "application_id", "patent_id"),
+        "becomes": rel.edges_from_columns(tables["g_application"], "application_id", "patent_id").distinct(),
         "assigned_to": assign.where(F.col("src").isNotNull() & F.col("dst").isNotNull()).distinct(),
         "attorney_of": rel.edges_from_columns(tables["g_attorney_disambiguated"], "attorney_id", "patent_id").distinct(),
         "assignee_located_in": rel.edges_from_columns(assignees, "location_id", "assignee_id").distinct(),
@@ -267,6 +297,36 @@ def party_edges(tables: dict[str, DataFrame], assigned_to: str = "assignee_to_pa
     }
 
 
+def party_graph(records: DataFrame, locations: DataFrame, inventors: DataFrame, patents: DataFrame) -> DataFrame:
+    """(kind, label, id, target, properties): all party vertices and their edges.
+
+    A vertex has its further columns as a JSON object in ``properties``, an edge has the
+    vertex it leads to in ``target``. Government interest counts for known patents only.
+    """
+    tables = party_tables(records)
+    vertices = {
+        "application": application_vertices(tables["g_application"]),
+        "location": location_vertices(locations),
+        "assignee": assignee_vertices(tables["g_assignee_disambiguated"]),
+        "attorney": attorney_vertices(tables["g_attorney_disambiguated"]),
+        "government_organization": government_vertices(tables["g_gov_interest_org"]),
+    }
+    known = rel.filter_by_keys(tables["g_gov_interest_org"], ["patent_id"], patents, "patent_id")
+    edges = party_edges(tables | {"g_gov_interest_org": known})
+    edges["inventor_located_in"] = rel.edges_from_columns(inventors, "location_id", "inventor_id").distinct()
+    none = F.lit(None).cast("string")
+    parts = [
+        df.select(F.lit("vertex").alias("kind"), F.lit(label).alias("label"), F.col(df.columns[0]).cast("string").alias("id"),
+                  none.alias("target"), F.to_json(F.struct(*df.columns[1:])).alias("properties"))
+        for label, df in vertices.items()
+    ] + [
+        df.select(F.lit("edge").alias("kind"), F.lit(label).alias("label"), F.col("src").cast("string").alias("id"),
+                  F.col("dst").cast("string").alias("target"), none.alias("properties"))
+        for label, df in edges.items()
+    ]
+    return reduce(DataFrame.unionByName, parts)
+
+
 def forward_citations(patents: DataFrame, citations: DataFrame) -> DataFrame:
     """Per known patent: citation rows from known patents and distinct citing patents,
     with the first and last grant year of its citers; zeros when never cited."""

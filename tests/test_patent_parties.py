@@ -33,3 +33,20 @@ def test_party_tables(spark):
     flipped = patents.party_edges(t, "patent_to_assignee")["assigned_to"]
     assert ("p3", "as2") in [tuple(r) for r in flipped.collect()]
     assert edges["interested_in"].count() == 2 and edges["assignee_located_in"].count() == 1
+
+
+def test_party_graph_from_nested_records(spark):
+    entries = {table: patents.PARTY_DDL[table].removeprefix("patent_id string, ").replace("patent_id string, ", "") for table in patents.PARTY_LISTS}
+    shape = ", ".join(f"{column} array<struct<{entries[table].replace(' ', ':').replace(',:', ',')}>>" for table, column in patents.PARTY_LISTS.items())
+    gov = (7, "Agency", "a", "b", None)
+    record = ("p1", [("15/1", "utility", "2015-03-01", None)], [("as1", "Ann", "Lee", "Acme", 2, "loc1")], [("at1", "Bo", "Li", None)], [gov])
+    records = spark.createDataFrame([record, record, ("p2", [], [], [], [gov])], f"patent_id string, {shape}")
+    place = ("loc1", "Ghent", None, "BE", 51.0, 3.7, None, None, None)
+    locations = spark.createDataFrame([place, place, ("loc1", "Gent", *place[2:])], patents.PARTY_DDL["g_location_disambiguated"])
+    inventors = spark.createDataFrame([("loc1", "in1"), (None, "in2")], "location_id string, inventor_id string")
+    graph = patents.party_graph(records, locations, inventors, spark.createDataFrame([("p1",)], "patent_id string")).collect()
+    assert sorted((r.label, r.id) for r in graph if r.kind == "vertex") == [
+        ("application", "15/1"), ("assignee", "as1"), ("attorney", "at1"), ("government_organization", "7"), ("location", "loc1"), ("location", "loc1")]
+    assert sorted((r.label, r.id, r.target) for r in graph if r.kind == "edge") == [
+        ("assigned_to", "as1", "p1"), ("assignee_located_in", "loc1", "as1"), ("attorney_of", "at1", "p1"), ("becomes", "15/1", "p1"),
+        ("interested_in", "7", "p1"), ("inventor_located_in", "loc1", "in1")]
