@@ -1,6 +1,6 @@
 """Stupid-backoff language-model scores from tables of n-gram counts.
 
-The corpus is its own model. An n-gram that occurs often enough predicts its last word
+The corpus is its own model. An n-gram that was counted predicts its last word
 with count(n-gram) / count(words before it); any other backs off to the n-gram without
 its first word, at a fixed discount. The logarithm of a document's score is then a sum
 over its n-grams: one-word grams bring their own value, and each longer gram either what
@@ -37,7 +37,7 @@ def _grams(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     return starts, window_hashes(words, size)[starts]
 
 
-def count_grams(documents: DataFrame, order: int = 2, least: int = 2) -> DataFrame:
+def count_grams(documents: DataFrame, order: int = 2, least: int = 1) -> DataFrame:
     """(size, gram, context, suffix, n): how often each n-gram of up to ``order`` words
     occurs, with the hashes of the n-gram without its last and without its first word.
 
@@ -81,7 +81,7 @@ def gain_table(counts: DataFrame, order: int) -> tuple[DataFrame, int]:
     return reliable_checkpoint(gains), words
 
 
-def score_documents(documents: DataFrame, order: int = 2, least: int = 2) -> DataFrame:
+def score_documents(documents: DataFrame, order: int = 2, least: int = 1) -> DataFrame:
     """(doc_id, n_words, log_score, log_score_per_word), one row per doc_id.
 
     Scores are natural logarithms; higher means more like the rest of the corpus. Case

@@ -90,7 +90,7 @@ def alignment(item: list[str], text: list[str]) -> float:
 
 
 def backoff_scores(rows: dict[int, str | None]) -> dict[int, float]:
-    """Two-word stupid backoff in which a pair counts once it occurs twice."""
+    """Two-word stupid backoff; the corpus has seen all its pairs, so none backs off."""
     from math import log
 
     split = {k: words(t, fold=True) for k, t in rows.items()}
@@ -99,6 +99,6 @@ def backoff_scores(rows: dict[int, str | None]) -> dict[int, float]:
     total, out = sum(one.values()), {}
     for k, ws in split.items():
         single = lambda w: log(one[w] / total)
-        pair = lambda p: log(two[p] / one[p[0]]) if two[p] > 1 else log(0.4) + single(p[1])
+        pair = lambda p: log(two[p] / one[p[0]])
         out[k] = (single(ws[0]) if ws else 0.0) + sum(pair(p) for p in zip(ws, ws[1:]))
     return out
