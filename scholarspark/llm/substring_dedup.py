@@ -116,12 +116,13 @@ def _stretches(rows: DataFrame, *keys: str) -> DataFrame:
 
 
 def _inside(bounds: pa.ListArray, first: np.ndarray, n: int, reach: int = 0) -> np.ndarray:
-    """Marks the words of each text that lie in its stretches, ``reach`` words beyond."""
+    """Marks the words of each text that lie in its stretches, ``reach`` words beyond.
+    Stretches of a longer text with the same doc_id may lie past the end."""
     steps = np.zeros(n + 1, np.int64)
     for k in range(len(bounds)):
         if bounds[k].is_valid:
             pairs = np.asarray(bounds[k].values, np.int64).reshape(-1, 2) + first[k]
-            np.add.at(steps, pairs[:, 0], 1)
+            np.add.at(steps, np.minimum(pairs[:, 0], first[k + 1]), 1)
             np.add.at(steps, np.minimum(pairs[:, 1] + 1 + reach, first[k + 1]), -1)
     return np.cumsum(steps[:-1]) > 0
 

@@ -51,6 +51,15 @@ def test_repeated_passages(docs, rows):
     assert got == corpora.without_repeats(rows)
 
 
+def test_repeated_passages_of_texts_that_share_a_doc_id(spark):
+    """Made-up rows: the long text's repeat lies past the end of the short ones."""
+    passage, long = " ".join(f"p{k}" for k in range(20)), " ".join(f"w{k}" for k in range(300))
+    made = [(1, passage), (2, f"{long} {passage}"), (2, "a short text"), (3, f"three {passage}"), (None, f"{long} none"), (None, "brief"), (None, f"last {passage}")]
+    docs = spark.createDataFrame(made, "doc_id long, text string").coalesce(1)
+    got = substring_dedup.drop_repeated_passages(docs).collect()
+    assert sorted(r.kept_text for r in got) == sorted([passage, long, "a short text", "three", "none", "brief", "last"])
+
+
 def test_language_model_scores(docs, rows):
     got = {r.doc_id: r.log_score for r in lm_scores.score_documents(docs).collect()}
     assert got == pytest.approx(corpora.backoff_scores(rows), rel=1e-9)
