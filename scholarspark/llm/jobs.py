@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from scholarspark.llm import (
     decontamination,
+    exact_dedup,
     fingerprints,
     line_dedup,
     lm_scores,
@@ -96,3 +97,8 @@ def drop_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document by how well the whole corpus predicts its words."""
     return lm_scores.score_documents(read_table(spark, data_dir, "documents"))
+
+
+def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: the copy of its text that stays, white space aside."""
+    return exact_dedup.exact_duplicates(read_table(spark, data_dir, "documents"))
