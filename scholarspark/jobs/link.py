@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from scholarspark.jobs.openalex import works
 from scholarspark.jobs.wos import records
-from scholarspark.plans import link
+from scholarspark.plans import link, publications
 from scholarspark.session import read_table
 
 
@@ -32,3 +32,15 @@ def openalex_mag_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def openalex_wos_dois(spark: SparkSession, data_dir: str) -> DataFrame:
     return link.openalex_wos_dois(works(spark, data_dir), records(spark, data_dir))
+
+
+def publication_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One publication id across the three paper corpora, from shared identifiers."""
+    identifiers = publications.record_identifiers(read_table(spark, data_dir, "mag_papers"), records(spark, data_dir), works(spark, data_dir))
+    return publications.publication_clusters(identifiers)
+
+
+def unified_citations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One citation graph of all publications, and which corpora know each citation."""
+    clusters = publication_clusters(spark, data_dir)
+    return publications.unified_citations(clusters, read_table(spark, data_dir, "mag_references"), records(spark, data_dir), works(spark, data_dir))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from scholarspark.functions import trim_unicode
 from scholarspark.operators import graph
 from scholarspark.operators import graph_mapping as graph_mapping_ops
-from scholarspark.plans import mag
+from scholarspark.plans import impact, mag
 from scholarspark.session import new_output_dir, read_table, reliable_checkpoint
 from scholarspark.sources import graph_import, readers, writers
 from scholarspark.sources.schemas import MAG_PAPERS_2021
@@ -303,3 +303,23 @@ def citation_year_lags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def author_productivity(spark: SparkSession, data_dir: str) -> DataFrame:
     return mag.author_productivity(_t(spark, data_dir, "mag_paper_authors"), _t(spark, data_dir, "mag_papers"))
+
+
+def paper_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Papers ranked by the rank of the papers citing them; the ranks add up to 1."""
+    return impact.paper_pagerank(_t(spark, data_dir, "mag_papers"), _t(spark, data_dir, "mag_references"))
+
+
+def journal_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Two-year impact factor of every journal for every year."""
+    return impact.journal_impact(_t(spark, data_dir, "mag_papers"), _t(spark, data_dir, "mag_references"))
+
+
+def affiliation_collaboration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many papers each two affiliations share."""
+    return impact.affiliation_collaboration(_t(spark, data_dir, "mag_paper_authors"))
+
+
+def affiliation_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Citations of each affiliation's papers, relative to papers of the same field and year."""
+    return impact.affiliation_impact(*[_t(spark, data_dir, t) for t in ("mag_papers", "mag_references", "mag_paper_fields", "mag_paper_authors")])

@@ -300,46 +300,39 @@ def hot_keys(df: DataFrame, key: str, rows: int) -> DataFrame:
     return heaviest.select(key, F.ceil(F.col("__n") / F.lit(rows)).cast("int").alias("__k"))
 
 
-def cooccurrence_edges(
-    df: DataFrame,
-    group: str,
-    member: str,
-    out: Sequence[str] = ("a", "b"),
-    hot_group_rows: int = 10_000,
-) -> DataFrame:
-    """Distinct ordered pairs of different members sharing a group, both directions.
+def member_pairs(df: DataFrame, group: str, member: str, hot_group_rows: int = 10_000) -> DataFrame:
+    """(group, a, b) with a < b: each pair of different members of each group, once a group.
 
     Members are deduplicated per group before the self-join, so repeated rows do not
-    multiply the pairs. A group of n members has n*(n-1) pairs by definition; the join
-    is an equi-join on the group with a ``!=`` residual, never a cartesian product.
+    multiply the pairs. A group of n members has n * (n - 1) / 2 pairs by definition; the
+    join is an equi-join on the group with a ``<`` residual, never a cartesian product.
 
-    Hot groups (more than ``hot_group_rows`` members) are split: each member on the left
-    side goes to one of k sub-groups by a hash of the member, and the right side of that
-    group is copied to all k sub-groups, so the group's pairs are produced by k tasks
-    instead of one; k follows the group's size. Other groups keep k = 1 and are not copied.
+    Groups of more than ``hot_group_rows`` rows are split: each member on the left side
+    goes to one of k sub-groups by a hash of the member, and the right side of that group is
+    copied to all k sub-groups, so the group's pairs are produced by k tasks instead of one;
+    k follows the group's size. Other groups keep k = 1 and are not copied.
     """
-    a_name, b_name = out
-    members = df.select(group, member).where(F.col(member).isNotNull()).distinct()
-    hot = hot_keys(members, group, hot_group_rows)
-    sized = members.join(F.broadcast(hot), on=group, how="left").withColumn(
-        "__k", F.coalesce(F.col("__k"), F.lit(1))
-    )
-    left = sized.select(
-        F.col(group),
-        F.pmod(F.xxhash64(F.col(member)), F.col("__k")).cast("int").alias("__s"),
-        F.col(member).alias(a_name),
-    )
-    right = sized.select(
-        F.col(group),
-        F.explode(F.sequence(F.lit(0), F.col("__k") - 1)).alias("__s"),
-        F.col(member).alias(b_name),
-    )
-    return (
-        left.join(right, on=[group, "__s"], how="inner")
-        .where(F.col(a_name) != F.col(b_name))
-        .select(a_name, b_name)
-        .distinct()
-    )
+    rows = df.select(F.col(group).alias("group"), F.col(member).alias("member")).dropna()
+    hot = F.broadcast(hot_keys(rows, "group", hot_group_rows))
+    sized = rows.distinct().join(hot, "group", "left").withColumn("__k", F.coalesce(F.col("__k"), F.lit(1)))
+    part = F.pmod(F.xxhash64("member"), F.col("__k")).cast("int")
+    left = sized.select("group", part.alias("__s"), F.col("member").alias("a"))
+    right = sized.select("group", F.explode(F.sequence(F.lit(0), F.col("__k") - 1)).alias("__s"), F.col("member").alias("b"))
+    return left.join(right, ["group", "__s"]).filter("a < b").select("group", "a", "b")
+
+
+def cooccurrence_counts(df: DataFrame, group: str, member: str, hot_group_rows: int = 10_000) -> DataFrame:
+    """(a, b, groups) with a < b: in how many groups each two members occur together."""
+    return member_pairs(df, group, member, hot_group_rows).groupBy("a", "b").agg(F.count(F.lit(1)).alias("groups"))
+
+
+def cooccurrence_edges(
+    df: DataFrame, group: str, member: str, out: Sequence[str] = ("a", "b"), hot_group_rows: int = 10_000
+) -> DataFrame:
+    """Distinct ordered pairs of different members sharing a group, both directions."""
+    pairs = member_pairs(df, group, member, hot_group_rows).select("a", "b").distinct()
+    both = F.array(F.struct(F.col("a").alias(out[0]), F.col("b").alias(out[1])), F.struct(F.col("b").alias(out[0]), F.col("a").alias(out[1])))
+    return pairs.select(F.inline(both))
 
 
 def skew_safe_join(

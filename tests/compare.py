@@ -11,7 +11,8 @@ import duckdb
 
 TABLES = (
     "wos_records mag_papers mag_paper_authors mag_references mag_paper_fields mag_fields "
-    "mag_field_children openalex_works patents patent_inventors patent_citations patent_cpc"
+    "mag_field_children openalex_works openalex_authors patents patent_inventors patent_citations patent_cpc "
+    "patent_records patent_locations"
 ).split()
 
 
