@@ -8,6 +8,7 @@ does the library pick one, under the session's warehouse folder.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -95,6 +96,12 @@ def new_output_dir(spark: SparkSession, job: str) -> str:
     return f"{work_dir(spark)}/outputs/{job}-{uuid.uuid4().hex[:12]}"
 
 
+def job_output_dir(spark: SparkSession, job: str, data_dir: str) -> str:
+    """The output folder of a job over one data folder. It is the same in every run, so a
+    rerun overwrites the output of the run before."""
+    return f"{work_dir(spark)}/outputs/{job}-{hashlib.sha256(data_dir.rstrip('/').encode()).hexdigest()[:12]}"
+
+
 def reliable_checkpoint(df: DataFrame) -> DataFrame:
     """Materialize ``df`` to the shared checkpoint folder and cut its lineage.
 
