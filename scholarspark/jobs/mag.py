@@ -14,7 +14,7 @@ from scholarspark.functions import trim_unicode
 from scholarspark.operators import graph
 from scholarspark.operators import graph_mapping as graph_mapping_ops
 from scholarspark.plans import impact, mag
-from scholarspark.session import new_output_dir, read_table, reliable_checkpoint
+from scholarspark.session import job_output_dir, read_table, reliable_checkpoint
 from scholarspark.sources import graph_import, readers, writers
 from scholarspark.sources.schemas import MAG_PAPERS_2021
 
@@ -167,7 +167,7 @@ def subset_corpus(
     spark: SparkSession, data_dir: str, name: str = DEFAULT_SUBSET_FIELD, out: str | None = None
 ) -> DataFrame:
     """Cut the sub-corpus, write each reduced table as Parquet, return the id manifest."""
-    out = out or new_output_dir(spark, "mag_subset")
+    out = out or job_output_dir(spark, "mag_subset", data_dir)
     parts = mag.subset_corpus(tables(spark, data_dir), name)
     for part, df in parts.items():
         writers.write_parquet(df, f"{out}/{part}")
@@ -196,7 +196,7 @@ def subset_bfs_levels(
 
 def paper_table(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Typed paper vertices, also written as a headed tab-separated table."""
-    out = out or new_output_dir(spark, "mag_papers")
+    out = out or job_output_dir(spark, "mag_papers", data_dir)
     table = mag.paper_table(_t(spark, data_dir, "mag_papers"), MAG_PAPERS_2021)
     writers.write_delimited(table, out, dialect="quote_as_needed", sep="\t")
     return table
@@ -208,7 +208,7 @@ def field_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def edge_tables(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Edge tables written one headed table per label, read back as one labelled table."""
-    out = out or new_output_dir(spark, "mag_edges")
+    out = out or job_output_dir(spark, "mag_edges", data_dir)
     per_label = mag.edge_tables(tables(spark, data_dir))
     for label, df in per_label.items():
         writers.write_delimited(df, f"{out}/{label}", dialect="quote_as_needed", sep="\t")
@@ -266,16 +266,15 @@ def year_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def graph_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed vertex and edge tables built from the declarative mapping, summarized as
-    (kind, label, rows, columns)."""
-    vertices, edges = mag.mapped_graph(tables(spark, data_dir))
-    return graph_mapping_ops.graph_summary(vertices, edges)
+    """The typed vertices and edges of the declarative mapping, as one table (kind, label,
+    id, target, properties)."""
+    return graph_mapping_ops.graph_rows(*mag.mapped_graph(tables(spark, data_dir)))
 
 
 def graph_import_files(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """The mapped graph written in bulk-import layout; the manifest is read back from
     the files (kind, label, header, rows)."""
-    out = out or new_output_dir(spark, "mag_import")
+    out = out or job_output_dir(spark, "mag_import", data_dir)
     vertices, edges = mag.mapped_graph(tables(spark, data_dir))
     ends = {e.label: (e.src_label, e.dst_label) for e in mag.MAG_EDGE_SPECS}
     paths = graph_import.write_graph_import(
@@ -285,16 +284,16 @@ def graph_import_files(spark: SparkSession, data_dir: str, out: str | None = Non
 
 
 def extended_graph(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Older-layout export with prefixed ids, written as Parquet per table and
-    summarized as (kind, label, rows, columns)."""
-    out = out or new_output_dir(spark, "mag_extended")
+    """Older-layout export with prefixed ids, written as Parquet per table and read back as
+    one table (kind, label, id, target, properties)."""
+    out = out or job_output_dir(spark, "mag_extended", data_dir)
     vertices, edges = mag.extended_graph(tables(spark, data_dir))
     for kind, group in (("vertices", vertices), ("edges", edges)):
         for label, df in group.items():
             writers.write_parquet(df, f"{out}/{kind}/{label}")
     back_v = {label: spark.read.parquet(f"{out}/vertices/{label}") for label in vertices}
     back_e = {label: spark.read.parquet(f"{out}/edges/{label}") for label in edges}
-    return graph_mapping_ops.graph_summary(back_v, back_e)
+    return graph_mapping_ops.graph_rows(back_v, back_e)
 
 
 def citation_year_lags(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from scholarspark.operators.graph_mapping import graph_rows
 from scholarspark.plans import openalex
-from scholarspark.session import new_output_dir, table_path
+from scholarspark.session import job_output_dir, read_table, table_path
 from scholarspark.sources import writers
 from scholarspark.sources.schemas import OPENALEX_WORK_DDL
 
@@ -17,7 +19,7 @@ def works(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def work_vertices(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Work vertices, also written as headed, unquoted tab-separated text."""
-    out = out or new_output_dir(spark, "openalex_works")
+    out = out or job_output_dir(spark, "openalex_works", data_dir)
     table = openalex.work_vertices(works(spark, data_dir))
     writers.write_delimited(table, out, dialect="never_quote", sep="\t")
     return table
@@ -51,9 +53,36 @@ def latest_works(spark: SparkSession, data_dir: str) -> DataFrame:
     return openalex.latest_works(works(spark, data_dir))
 
 
+def author_vertices(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Author vertices of the author dump, also written as headed tab-separated text, with
+    the edges from authors to their concepts beside them."""
+    out = out or job_output_dir(spark, "openalex_authors", data_dir)
+    dump = read_table(spark, data_dir, "openalex_authors")
+    vertices = openalex.entity_vertices(dump, "author")
+    writers.write_delimited(vertices, f"{out}/authors", dialect="never_quote", sep="\t")
+    edges = openalex.entity_edges(dump, "x_concepts").toDF("openalex_author_id", "openalex_concept_id")
+    writers.write_delimited(edges, f"{out}/author_concepts", dialect="never_quote", sep="\t")
+    return vertices
+
+
 def entity_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Author, concept, institution and venue vertices referenced by works."""
-    return openalex.entity_ids(works(spark, data_dir))
+    """Author, concept, institution and venue vertices and their edges as one table.
+
+    Authors come with all columns of their dump. The other entities are those that works
+    refer to, with the number of such works.
+    """
+    dump, all_works = read_table(spark, data_dir, "openalex_authors"), works(spark, data_dir)
+    referenced = openalex.referenced_entities(all_works)
+    vertices = {"author": openalex.entity_vertices(dump, "author").distinct()}
+    vertices |= {label: referenced.filter(F.col("label") == label).select("entity_id", "works") for label in ("concept", "institution", "venue")}
+    edges = {
+        "author_concept": openalex.entity_edges(dump, "x_concepts"),
+        "work_author": openalex.author_edges(all_works),
+        "work_concept": openalex.concept_edges(all_works),
+        "work_institution": openalex.institution_edges(all_works),
+        "work_venue": openalex.venue_edges(all_works),
+    }
+    return graph_rows(vertices, {label: df.dropna(subset=df.columns[:2]).distinct() for label, df in edges.items()})
 
 
 def reference_edges(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scholarspark.operators.graph_mapping import graph_rows
 from scholarspark.plans import patent_records, patents
 from scholarspark.session import job_output_dir, read_table
 from scholarspark.sources import writers
@@ -115,4 +116,4 @@ def release_with_counts(spark: SparkSession, data_dir: str, out: str | None = No
     for kind, tables in (("nodes", vertices), ("edges", edges)):
         for label, df in tables.items():
             writers.write_delimited(df, f"{out}/{kind}/{label}", dialect="crlf_null", sep="\t")
-    return patent_records.graph_rows(vertices, edges)
+    return graph_rows(vertices, edges)

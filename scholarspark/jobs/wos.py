@@ -11,7 +11,7 @@ from scholarspark.functions import first_by_tag
 from scholarspark.operators import relational as rel
 from scholarspark.operators import search
 from scholarspark.plans import wos
-from scholarspark.session import new_output_dir, table_path
+from scholarspark.session import job_output_dir, table_path
 from scholarspark.sources import readers, writers
 from scholarspark.sources.schemas import WOS_RECORD_DDL
 
@@ -35,7 +35,7 @@ def citation_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def citation_edge_table(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Resolved citation edges, written as a headed tab-separated table and read back."""
-    out = out or new_output_dir(spark, "wos_citation_edges")
+    out = out or job_output_dir(spark, "wos_citation_edges", data_dir)
     writers.write_delimited(wos.citation_edges(records(spark, data_dir)), out, dialect="quote_as_needed")
     return readers.read_delimited(spark, out, "citing string, cited string", header=True, quote='"', multi_line=True)
 
@@ -49,7 +49,7 @@ def sorted_citation_export(spark: SparkSession, data_dir: str, out: str | None =
     """Resolved citation edges written as headed tab-separated text in global
     (cited, citing) order: a range-partitioned sort, so part ``i`` holds keys below part
     ``i + 1`` and each part is sorted. Returned read back, in that order."""
-    out = out or new_output_dir(spark, "wos_sorted_citations")
+    out = out or job_output_dir(spark, "wos_sorted_citations", data_dir)
     edges = rel.sort_edges(wos.citation_edges(records(spark, data_dir)), ["cited", "citing"])
     writers.write_delimited(edges, out, dialect="quote_as_needed")
     back = readers.read_delimited(spark, out, "citing string, cited string", header=True, quote='"', multi_line=True)
@@ -65,7 +65,7 @@ def delimited_export(
     spark: SparkSession, data_dir: str, out: str | None = None, dialect: str = "quote_as_needed"
 ) -> DataFrame:
     """The paper table written as delimited text in a dialect, parsed back."""
-    out = out or new_output_dir(spark, "wos_paper_table")
+    out = out or job_output_dir(spark, "wos_paper_table", data_dir)
     table = wos.papers(records(spark, data_dir))
     writers.write_delimited(table, out, dialect=dialect, sep="\t")
     schema = ", ".join(f"`{f.name}` string" for f in table.schema.fields)
@@ -75,7 +75,7 @@ def delimited_export(
 
 def compact_records(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Useful subtrees lifted to top-level columns, written as JSON lines and read back."""
-    out = out or new_output_dir(spark, "wos_compact")
+    out = out or job_output_dir(spark, "wos_compact", data_dir)
     compacted = wos.compact(records(spark, data_dir))
     writers.write_json(compacted, out)
     return spark.read.schema(compacted.schema).json(out)
@@ -95,7 +95,7 @@ def institution_report(
 
 def yearly_tables(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Author-detail table written as one tab-separated folder per year, read back."""
-    out = out or new_output_dir(spark, "wos_yearly")
+    out = out or job_output_dir(spark, "wos_yearly", data_dir)
     table = wos.yearly_table(records(spark, data_dir))
     writers.write_partitioned(
         table.withColumn("pub_year", F.col("year")), out, by="pub_year", fmt="parquet"
@@ -160,7 +160,7 @@ def categories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_by_year(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Record summaries written as one folder per year in one pass, read back."""
-    out = out or new_output_dir(spark, "wos_by_year")
+    out = out or job_output_dir(spark, "wos_by_year", data_dir)
     summaries = wos.record_summaries(records(spark, data_dir))
     writers.write_partitioned(summaries, out, by="year")
     return spark.read.parquet(out).select("UID", F.col("year").cast("bigint"), "title")
@@ -204,7 +204,7 @@ def identifier_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def long_abstracts(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Abstracts too long for an index term, set aside; kept and excluded are written."""
-    out = out or new_output_dir(spark, "wos_abstract_split")
+    out = out or job_output_dir(spark, "wos_abstract_split", data_dir)
     kept, excluded = wos.split_long_abstracts(records(spark, data_dir))
     writers.write_parquet(kept, f"{out}/kept")
     writers.write_parquet(excluded, f"{out}/excluded")

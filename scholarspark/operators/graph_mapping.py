@@ -14,6 +14,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from scholarspark.operators.relational import union_tables
+
 
 @dataclass(frozen=True)
 class VertexSpec:
@@ -41,10 +43,12 @@ def _typed(props: Mapping[str, tuple[str, str]]) -> list:
 
 
 def build_vertices(tables: Mapping[str, DataFrame], spec: VertexSpec) -> DataFrame:
-    """``(id, properties...)`` for one vertex label; null ids dropped, one row per id."""
-    df = tables[spec.table]
-    out = df.select(F.col(spec.id_col).alias("id"), *_typed(spec.properties)).where(F.col("id").isNotNull())
-    return out.dropDuplicates(["id"])
+    """``(id, properties...)`` for one vertex label; null ids dropped. Of rows that
+    share an id, the one with the smallest values is kept, compared in column order."""
+    df = tables[spec.table].select(F.col(spec.id_col).alias("id"), *_typed(spec.properties)).where(F.col("id").isNotNull())
+    if not spec.properties:
+        return df.distinct()
+    return df.groupBy("id").agg(F.min(F.struct(*spec.properties)).alias("kept")).select("id", "kept.*")
 
 
 def build_edges(tables: Mapping[str, DataFrame], spec: EdgeSpec) -> DataFrame:
@@ -84,18 +88,20 @@ def check_multiplicity(edge_tables: Mapping[str, DataFrame], edges: Sequence[Edg
     return out
 
 
-def graph_summary(vertex_tables: Mapping[str, DataFrame], edge_tables: Mapping[str, DataFrame]) -> DataFrame:
-    """``(kind, label, rows, columns)`` for every built table."""
-    parts = []
-    for kind, group in (("vertex", vertex_tables), ("edge", edge_tables)):
-        for label, df in group.items():
-            parts.append(
-                df.agg(F.count(F.lit(1)).alias("rows")).select(
-                    F.lit(kind).alias("kind"), F.lit(label).alias("label"), "rows",
-                    F.lit(",".join(f"{n}:{t}" for n, t in df.dtypes)).alias("columns"),
-                )
-            )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+def graph_rows(vertices: Mapping[str, DataFrame], edges: Mapping[str, DataFrame]) -> DataFrame:
+    """(kind, label, id, target, properties): all vertices and edges in one table.
+
+    A vertex has its further columns as a JSON object in ``properties``, and an edge the
+    vertex that it leads to in ``target``.
+    """
+    text = lambda column: F.col(column).cast("string")
+    none = F.lit(None).cast("string")
+    properties = lambda columns: F.to_json(F.struct(*columns)) if columns else none
+    rows = [
+        df.select(F.lit("vertex").alias("kind"), F.lit(label).alias("label"), text(df.columns[0]).alias("id"), none.alias("target"), properties(df.columns[1:]).alias("properties"))
+        for label, df in vertices.items()
+    ] + [
+        df.select(F.lit("edge").alias("kind"), F.lit(label).alias("label"), text(df.columns[0]).alias("id"), text(df.columns[1]).alias("target"), properties(df.columns[2:]).alias("properties"))
+        for label, df in edges.items()
+    ]
+    return union_tables(rows)

@@ -415,10 +415,9 @@ def restrict_edges(
 def join_on_derived_key(
     df: DataFrame, other: DataFrame, expr: Column, key: str, how: str = "inner"
 ) -> DataFrame:
-    """Join on a rewritten id: ``expr`` over ``df`` must equal ``other[key]``."""
-    return df.withColumn("__derived", expr).join(
-        other, F.col("__derived") == other[key], how
-    ).drop("__derived")
+    """Join on a rewritten id: ``expr`` over ``df`` must equal ``other[key]``. An id that
+    very many rows share is spread over several tasks."""
+    return skew_safe_join(df.withColumn(key, expr), other, key, how)
 
 
 # ---------------------------------------------------------------------------------

@@ -135,7 +135,7 @@ def latest_works(works: DataFrame) -> DataFrame:
     )
 
 
-def entity_ids(works: DataFrame) -> DataFrame:
+def referenced_entities(works: DataFrame) -> DataFrame:
     """Author, concept, institution and venue ids referenced by works, with work counts.
 
     One row per (label, bare id); ``works`` counts distinct work ids referencing it.
@@ -154,7 +154,7 @@ def entity_ids(works: DataFrame) -> DataFrame:
 
 AUTHOR_DDL = (
     "id string, display_name string, works_count bigint, cited_by_count bigint, created_date string, "
-    "updated_date string, ids struct<mag: bigint, orcid: string, scopus: string, twitter: string>, "
+    "updated_date string, ids struct<mag: bigint, orcid: string, scopus: string, twitter: string, wikipedia: string>, "
     "display_name_alternatives array<string>, works_api_url string, x_concepts array<struct<id: string>>"
 )
 CONCEPT_DDL = (
@@ -180,83 +180,77 @@ VENUE_DDL = (
 )
 
 
-def _common(df: DataFrame) -> list[Column]:
-    return [
-        bare_id("id").alias("openalex_id"),
-        clean_text("display_name", "openalex").alias("display_name"),
-        F.lower(clean_text("display_name", "openalex")).alias("name_lower"),
-        "works_count",
-        "cited_by_count",
-        "created_date",
-        "updated_date",
-    ]
-
-
-def authors(df: DataFrame) -> DataFrame:
-    """Author vertices: bare ORCID, Scopus (text), Twitter handle and pipe-wrapped
-    alternative names."""
-    return df.select(
-        *_common(df),
-        F.col("ids.mag").alias("mag_id"),
-        id_from_url("ids.orcid", "org").alias("orcid"),
-        id_from_url("ids.scopus", "scopus").alias("scopus_id"),
-        id_from_url("ids.twitter", "twitter").alias("twitter"),
-        pipe_wrap("display_name_alternatives").alias("display_name_alternatives"),
-        "works_api_url",
-    )
-
-
-def concepts(df: DataFrame) -> DataFrame:
-    """Concept vertices with bare wikidata and wikipedia ids and pipe-wrapped UMLS lists."""
-    return df.select(
-        *_common(df),
-        id_from_url("wikidata", "wiki").alias("wikidata"),
-        "level",
-        clean_text("description", "openalex").alias("description"),
-        F.col("ids.mag").alias("mag_id"),
-        id_from_url("ids.wikipedia", "wiki").alias("wikipedia"),
-        pipe_wrap("ids.umls_aui").alias("umls_aui"),
-        pipe_wrap("ids.umls_cui").alias("umls_cui"),
-    )
-
-
-def institutions(df: DataFrame) -> DataFrame:
-    """Institution vertices with geography, bare ROR and pipe-wrapped name lists."""
-    return df.select(
-        *_common(df),
-        id_from_url("ror", "ror").alias("ror"),
-        "country_code",
-        "type",
-        "homepage_url",
-        F.col("geo.city").alias("city"),
-        F.col("geo.region").alias("region"),
-        F.col("geo.country").alias("country"),
-        F.col("geo.latitude").alias("latitude"),
-        F.col("geo.longitude").alias("longitude"),
-        F.col("ids.grid").alias("grid"),
-        F.col("ids.mag").alias("mag_id"),
-        id_from_url("ids.wikidata", "wiki").alias("wikidata"),
-        pipe_wrap("display_name_alternatives").alias("display_name_alternatives"),
-        pipe_wrap("display_name_acronyms").alias("display_name_acronyms"),
-    )
-
-
-def venues(df: DataFrame) -> DataFrame:
-    """Venue vertices with their real title, ISSN list and flags."""
-    return df.select(
-        *_common(df),
-        "issn_l",
-        pipe_wrap("ids.issn").alias("issn"),
-        clean_text("abbreviated_title", "openalex").alias("abbreviated_title"),
-        clean_text("publisher", "openalex").alias("publisher"),
-        "homepage_url",
-        "apc_usd",
-        "is_oa",
-        "is_in_doaj",
-        F.col("ids.mag").alias("mag_id"),
-        F.col("ids.fatcat").alias("fatcat"),
-        id_from_url("ids.wikidata", "wiki").alias("wikidata"),
-    )
+def _piped(column: str) -> Column:
+    """A list as ``|a|b|``; null if nothing is left to join."""
+    joined = F.array_join(column, "|")
+    return F.when(joined != "", F.concat(F.lit("|"), joined, F.lit("|")))
+
+
+#: Vertex columns of each entity dump, as graph loaders name them: a column or path that is
+#: copied, or an expression.
+ENTITY_COLUMNS = {
+    "author": lambda: {
+        "openalex_author_id": bare_id("id"),
+        "mag_id": "ids.mag",
+        "orc_id": bare_id("ids.orcid"),
+        "scopus_id": id_from_url("ids.scopus", "scopus"),
+        "twitter_id": id_from_url("ids.twitter", "twitter"),
+        "wiki_id": id_from_url("ids.wikipedia", "wiki"),
+        **_copied("works_count", "cited_by_count", "created_date", "updated_date"),
+        "author_name": F.lower("display_name"),
+        "display_name": "display_name",
+        "alternative_names": _piped("display_name_alternatives"),
+        "works_api_url": "works_api_url",
+    },
+    "concept": lambda: {
+        "openalex_concept_id": bare_id("id"),
+        "wikidata_id": id_from_url("wikidata", "wiki"),
+        "mag_id": "ids.mag",
+        "wikipedia_id": id_from_url("ids.wikipedia", "wiki"),
+        "umls_aui_id": _piped("ids.umls_aui"),
+        "umls_cui_id": _piped("ids.umls_cui"),
+        **_copied("works_count", "cited_by_count", "created_date", "updated_date"),
+        "name": F.lower("display_name"),
+        **_copied("level", "description"),
+    },
+    "institution": lambda: {
+        "openalex_institution_id": bare_id("id"),
+        "ror": id_from_url("ror", "ror"),
+        "wikidata_id": id_from_url("ids.wikidata", "wiki"),
+        "grid_id": "ids.grid",
+        "mag_id": "ids.mag",
+        "wikipedia_id": id_from_url("ids.wikipedia", "wiki"),
+        **_copied("works_count", "cited_by_count", "created_date", "updated_date"),
+        "name": F.lower("display_name"),
+        "alternative_names": _piped("display_name_alternatives"),
+        **{name: f"geo.{name}" for name in ("city", "country", "geonames_city_id", "latitude", "longitude", "region")},
+        **_copied("country_code", "homepage_url", "type"),
+        "display_name_acronyms": _piped("display_name_acronyms"),
+    },
+    "venue": lambda: {
+        "openalex_venues_id": bare_id("id"),
+        "issn_l": "issn_l",
+        "mag_id": "ids.mag",
+        "issns": _piped("ids.issn"),
+        "fatcat_id": "ids.fatcat",
+        "wikidata_id": id_from_url("ids.wikidata", "wiki"),
+        **_copied("works_count", "cited_by_count", "created_date", "updated_date"),
+        "venue_name": F.lower("display_name"),
+        "display_name": "display_name",
+        "alternative_titles": _piped("alternate_titles"),
+        **_copied("abbreviated_title", "publisher", "homepage_url", "apc_usd", "is_oa", "is_in_doaj"),
+    },
+}
+
+
+def _copied(*names: str) -> dict[str, str]:
+    return dict(zip(names, names))
+
+
+def entity_vertices(dump: DataFrame, label: str) -> DataFrame:
+    """Vertices of an entity dump, one per row: bare external ids, a lower-case name and
+    pipe-wrapped lists. ``label`` is author, concept, institution or venue."""
+    return rel.select_paths(dump, ENTITY_COLUMNS[label]())
 
 
 def societies(venue_df: DataFrame) -> DataFrame:

@@ -13,8 +13,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scholarspark.functions import parse_date
-from scholarspark.operators.relational import filter_by_keys, skew_safe_join
+from scholarspark.functions import derived_document_key, parse_date
+from scholarspark.operators.relational import filter_by_keys, join_on_derived_key, skew_safe_join
 
 IPC_LEVELS = (
     "section", "ipc_class", "subclass", "main_group", "subgroup", "symbol_position", "classification_value", "classification_data_source",
@@ -103,11 +103,10 @@ def application_citations(records: DataFrame) -> DataFrame:
     The document number ``YYYY/YYYY0NNNNNN`` names the application ``YY/NNNNNN``. Numbers of
     another form match nothing. Each citation counts once.
     """
-    number = F.col("citation_document_number")
-    key = F.when(number.rlike(r"^\d{4}/\d{11}$"), F.concat(F.substring(number, 3, 2), F.lit("/"), F.substring(number, 11, 6)))
-    cited = entries(records, "application_citations").select("patent_id", "citation_document_number", key.alias("application_id")).dropna().distinct()
+    cited = entries(records, "application_citations").select("patent_id", "citation_document_number").dropna().distinct()
     granted = entries(records, "applications").select("application_id", F.col("patent_id").alias("cited_patent_id")).dropna().distinct()
-    return skew_safe_join(cited, granted, "application_id").select("patent_id", "citation_document_number", "application_id", "cited_patent_id")
+    key = F.when(F.col("citation_document_number").rlike(r"^\d{4}/\d{11}$"), derived_document_key("citation_document_number"))
+    return join_on_derived_key(cited, granted, key, "application_id").select("patent_id", "citation_document_number", "application_id", "cited_patent_id")
 
 
 def processing_days(patents: DataFrame, records: DataFrame) -> DataFrame:
@@ -219,22 +218,3 @@ def release_with_counts(
         "nber_category_of": class_edges(records, "nber"),
     }
     return vertices, edges
-
-
-def graph_rows(vertices: Mapping[str, DataFrame], edges: Mapping[str, DataFrame]) -> DataFrame:
-    """(kind, label, id, target, properties): all vertices and edges in one table.
-
-    A vertex has its further columns as a JSON object in ``properties``, and an edge the
-    vertex that it leads to in ``target``.
-    """
-    text = lambda column: F.col(column).cast("string")
-    none = F.lit(None).cast("string")
-    properties = lambda columns: F.to_json(F.struct(*columns)) if columns else none
-    rows = [
-        df.select(F.lit("vertex").alias("kind"), F.lit(label).alias("label"), text(df.columns[0]).alias("id"), none.alias("target"), properties(df.columns[1:]).alias("properties"))
-        for label, df in vertices.items()
-    ] + [
-        df.select(F.lit("edge"), F.lit(label), text(df.columns[0]), text(df.columns[1]), properties(df.columns[2:]))
-        for label, df in edges.items()
-    ]
-    return stacked(rows)

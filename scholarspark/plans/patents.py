@@ -6,13 +6,13 @@ with disambiguated names and locations), ``patent_citations`` and ``patent_cpc``
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scholarspark.functions import clean_text, derived_document_key, year_of
+from scholarspark.functions import clean_text, year_of
 from scholarspark.operators import relational as rel
+from scholarspark.operators.graph_mapping import graph_rows
+from scholarspark.plans.patent_records import entries, party_edges
 
 # Cooperative classification levels, coarse to fine, and the column holding each.
 CPC_LEVELS = {
@@ -92,50 +92,6 @@ def citation_edges(patents: DataFrame, citations: DataFrame) -> DataFrame:
     return kept.select(F.col("src").alias("patent_id"), F.col("dst").alias("citation_patent_id"))
 
 
-# Level columns (coarse to fine) of each classification scheme of the release.
-CLASS_SCHEMES = {
-    "cpc": CPC_LEVELS,
-    "uspc": {"mainclass": "uspc_mainclass_id", "subclass": "uspc_subclass_id"},
-    "wipo": {"sector": "wipo_sector_title", "field": "wipo_field_id"},
-    "ipc": {
-        "section": "section",
-        "class": "ipc_class",
-        "subclass": "subclass",
-        "main_group": "main_group",
-        "subgroup": "subgroup",
-    },
-}
-
-# Title column per level, where the scheme's table carries one.
-CLASS_TITLES = {
-    "uspc": {"mainclass": "uspc_mainclass_title", "subclass": "uspc_subclass_title"},
-    "wipo": {"field": "wipo_field_title"},
-}
-
-
-def class_vertices(df: DataFrame, scheme: str) -> DataFrame:
-    """Vertices of a classification scheme: distinct (class_id, level, label) over all
-    levels in one scan; the label is the level's title where the table has one."""
-    levels = CLASS_SCHEMES[scheme]
-    titles = {lv: c for lv, c in CLASS_TITLES.get(scheme, {}).items() if c in df.columns}
-    nodes = rel.taxonomy_nodes(
-        df.select(*{c for c in list(levels.values()) + list(titles.values())}).withColumns(
-            {c: F.col(c).cast("string") for c in levels.values()}
-        ),
-        levels,
-        titles,
-        id_name="class_id",
-    )
-    return nodes.select("class_id", "level", F.col("label").cast("string"))
-
-
-def class_edges(patents: DataFrame, df: DataFrame, scheme: str) -> DataFrame:
-    """Distinct (patent, class) links at every level of a scheme, for known patents."""
-    known = rel.filter_by_keys(df, ["patent_id"], patents, "patent_id")
-    cols = [F.col(c).cast("string").alias(c) for c in CLASS_SCHEMES[scheme].values()]
-    return rel.taxonomy_edges(known.select("patent_id", *cols), "patent_id", list(CLASS_SCHEMES[scheme].values()), class_name="class_id")
-
-
 def cpc_classes(cpc: DataFrame) -> DataFrame:
     """Classification vertices at four levels, one per distinct (id, level)."""
     return rel.taxonomy_nodes(cpc, CPC_LEVELS, id_name="cpc_id").select("cpc_id", "level", "label")
@@ -167,20 +123,6 @@ def patents_by_location(inventors: DataFrame, locations: DataFrame) -> DataFrame
     )
 
 
-def application_citations(
-    citations: DataFrame, applications: DataFrame, number_col: str = "citation_document_number"
-) -> DataFrame:
-    """Link patents to cited applications through the rewritten document number.
-
-    The cited document number is rewritten to the application-id form (characters 3-4,
-    ``/``, then character 11 onward) and joined to ``applications.application_id``.
-    """
-    return rel.join_on_derived_key(
-        citations, applications.select("application_id", F.col("patent_id").alias("cited_patent_id")),
-        derived_document_key(number_col), "application_id",
-    )
-
-
 # ---------------------------------------------------------------------------------
 # Party tables of the release (applications, assignees, attorneys, locations,
 # government-interest organizations)
@@ -201,23 +143,6 @@ PARTY_DDL = {
 }
 
 
-# List column of ``patent_records`` that holds each party table's rows.
-PARTY_LISTS = {
-    "g_application": "applications",
-    "g_assignee_disambiguated": "assignees",
-    "g_attorney_disambiguated": "attorneys",
-    "g_gov_interest_org": "gov_orgs",
-}
-
-
-def party_tables(records: DataFrame) -> dict[str, DataFrame]:
-    """The party tables, one row per list entry of the nested patent records."""
-    return {
-        table: records.select("patent_id", F.explode(entries).alias("entry")).select("patent_id", "entry.*")
-        for table, entries in PARTY_LISTS.items()
-    }
-
-
 def _of_lowest_patent(df: DataFrame, keys: list[str], columns: list[str]) -> DataFrame:
     """One row per ``keys`` with ``columns`` as the lowest patent id has them, then the
     lowest values. An aggregate, so a party of very many patents is no hot window."""
@@ -240,16 +165,13 @@ def application_vertices(applications: DataFrame) -> DataFrame:
 
 
 def assignee_vertices(assignees: DataFrame) -> DataFrame:
-    """One vertex per assignee id and spelling, typed as its lowest patent id has it. The
-    name is the organization's, or else the person's; ``individual_name`` keeps the person."""
-    keys = ["assignee_id", "disambig_assignee_individual_name_first", "disambig_assignee_individual_name_last",
-            "disambig_assignee_organization"]
-    first = _of_lowest_patent(assignees, keys, ["assignee_type"])
-    person = clean_text(F.concat_ws(" ", keys[1], keys[2]), "patent_name")
-    return first.select(
+    """One vertex per assignee id, type and spelling. The name is the organization's, or else
+    the person's; ``individual_name`` keeps the person."""
+    first, last, organization = ("disambig_assignee_individual_name_first", "disambig_assignee_individual_name_last", "disambig_assignee_organization")
+    person = clean_text(F.concat_ws(" ", first, last), "patent_name")
+    return assignees.select("assignee_id", "assignee_type", first, last, organization).distinct().select(
         "assignee_id",
-        _person_or_org("disambig_assignee_individual_name_first", "disambig_assignee_individual_name_last",
-                       "disambig_assignee_organization").alias("assignee_name"),
+        _person_or_org(first, last, organization).alias("assignee_name"),
         F.when(person != "", person).alias("individual_name"),
         "assignee_type",
     )
@@ -279,52 +201,18 @@ def government_vertices(gov: DataFrame) -> DataFrame:
     ).distinct()
 
 
-def party_edges(tables: dict[str, DataFrame], assigned_to: str = "assignee_to_patent") -> dict[str, DataFrame]:
-    """Edges of the party tables. ``assigned_to`` picks the assignment direction, which
-    differs between releases (``assignee_to_patent`` or ``patent_to_assignee``)."""
-    assignees = tables["g_assignee_disambiguated"]
-    assign = (
-        assignees.select(F.col("assignee_id").alias("src"), F.col("patent_id").alias("dst"))
-        if assigned_to == "assignee_to_patent"
-        else assignees.select(F.col("patent_id").alias("src"), F.col("assignee_id").alias("dst"))
-    )
-    return {
-        "becomes": rel.edges_from_columns(tables["g_application"], "application_id", "patent_id").distinct(),
-        "assigned_to": assign.where(F.col("src").isNotNull() & F.col("dst").isNotNull()).distinct(),
-        "attorney_of": rel.edges_from_columns(tables["g_attorney_disambiguated"], "attorney_id", "patent_id").distinct(),
-        "assignee_located_in": rel.edges_from_columns(assignees, "location_id", "assignee_id").distinct(),
-        "interested_in": rel.edges_from_columns(tables["g_gov_interest_org"], "gi_organization_id", "patent_id").distinct(),
-    }
-
-
 def party_graph(records: DataFrame, locations: DataFrame, inventors: DataFrame, patents: DataFrame) -> DataFrame:
-    """(kind, label, id, target, properties): all party vertices and their edges.
-
-    A vertex has its further columns as a JSON object in ``properties``, an edge has the
-    vertex it leads to in ``target``. Government interest counts for known patents only.
-    """
-    tables = party_tables(records)
+    """(kind, label, id, target, properties): all party vertices and their distinct edges.
+    Government interest counts for known patents only."""
     vertices = {
-        "application": application_vertices(tables["g_application"]),
+        "application": application_vertices(entries(records, "applications")),
         "location": location_vertices(locations),
-        "assignee": assignee_vertices(tables["g_assignee_disambiguated"]),
-        "attorney": attorney_vertices(tables["g_attorney_disambiguated"]),
-        "government_organization": government_vertices(tables["g_gov_interest_org"]),
+        "assignee": assignee_vertices(entries(records, "assignees")),
+        "attorney": attorney_vertices(entries(records, "attorneys")),
+        "government_organization": government_vertices(entries(records, "gov_orgs")),
     }
-    known = rel.filter_by_keys(tables["g_gov_interest_org"], ["patent_id"], patents, "patent_id")
-    edges = party_edges(tables | {"g_gov_interest_org": known})
-    edges["inventor_located_in"] = rel.edges_from_columns(inventors, "location_id", "inventor_id").distinct()
-    none = F.lit(None).cast("string")
-    parts = [
-        df.select(F.lit("vertex").alias("kind"), F.lit(label).alias("label"), F.col(df.columns[0]).cast("string").alias("id"),
-                  none.alias("target"), F.to_json(F.struct(*df.columns[1:])).alias("properties"))
-        for label, df in vertices.items()
-    ] + [
-        df.select(F.lit("edge").alias("kind"), F.lit(label).alias("label"), F.col("src").cast("string").alias("id"),
-                  F.col("dst").cast("string").alias("target"), none.alias("properties"))
-        for label, df in edges.items()
-    ]
-    return reduce(DataFrame.unionByName, parts)
+    edges = party_edges(records, patents) | {"inventor_located_in": inventors.select("location_id", "inventor_id").dropna()}
+    return graph_rows(vertices, {label: df.distinct() for label, df in edges.items()})
 
 
 def forward_citations(patents: DataFrame, citations: DataFrame) -> DataFrame:

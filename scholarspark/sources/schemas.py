@@ -169,54 +169,97 @@ MAG_FIELDS_2021 = Layout(
     ),
 )
 
-def _layout(label: str, spec: str) -> Layout:
-    """Build a layout from ``name:type[:clean|date|skip]`` items separated by spaces."""
-    cols = []
-    for item in spec.split():
-        parts = item.split(":")
-        name, dtype, extra = parts[0], parts[1], parts[2] if len(parts) > 2 else None
-        cols.append(
-            Column(
-                name,
-                dtype,
-                clean="basic" if extra == "clean" else None,
-                parse="date" if extra == "date" else None,
-                skip=extra == "skip",
-            )
-        )
-    return Layout(label, "2021", tuple(cols))
-
-
 # The other 2021 entity files; ``skip`` marks columns the vertex tables leave out.
-MAG_AUTHORS_2021 = _layout(
+MAG_AUTHORS_2021 = Layout(
     "Authors",
-    "authorId:bigint rank:int normalizedName:string displayName:string:clean lastKnownAffiliationId:bigint "
-    "paperCount:bigint paperFamilyCount:bigint:skip citationCount:bigint createdDate:date:date",
+    "2021",
+    (
+        Column("authorId", "bigint"),
+        Column("rank", "int"),
+        Column("normalizedName", "string"),
+        Column("displayName", "string", clean="basic"),
+        Column("lastKnownAffiliationId", "bigint"),
+        Column("paperCount", "bigint"),
+        Column("paperFamilyCount", "bigint", skip=True),
+        Column("citationCount", "bigint"),
+        Column("createdDate", "date", parse="date"),
+    ),
 )
-MAG_AFFILIATIONS_2021 = _layout(
+MAG_AFFILIATIONS_2021 = Layout(
     "Affiliations",
-    "affiliationId:bigint rank:int normalizedName:string displayName:string:clean gridId:string "
-    "officialPage:string wikiPage:string paperCount:bigint paperFamilyCount:bigint citationCount:bigint "
-    "iso3166Code:string latitude:float longitude:float createdDate:date:date",
+    "2021",
+    (
+        Column("affiliationId", "bigint"),
+        Column("rank", "int"),
+        Column("normalizedName", "string"),
+        Column("displayName", "string", clean="basic"),
+        Column("gridId", "string"),
+        Column("officialPage", "string"),
+        Column("wikiPage", "string"),
+        Column("paperCount", "bigint"),
+        Column("paperFamilyCount", "bigint"),
+        Column("citationCount", "bigint"),
+        Column("iso3166Code", "string"),
+        Column("latitude", "float"),
+        Column("longitude", "float"),
+        Column("createdDate", "date", parse="date"),
+    ),
 )
-MAG_JOURNALS_2021 = _layout(
+MAG_JOURNALS_2021 = Layout(
     "Journals",
-    "journalId:bigint rank:int normalizedName:string displayName:string:clean issn:string publisher:string:clean "
-    "webpage:string paperCount:bigint paperFamilyCount:bigint citationCount:bigint createdDate:date:date",
+    "2021",
+    (
+        Column("journalId", "bigint"),
+        Column("rank", "int"),
+        Column("normalizedName", "string"),
+        Column("displayName", "string", clean="basic"),
+        Column("issn", "string"),
+        Column("publisher", "string", clean="basic"),
+        Column("webpage", "string"),
+        Column("paperCount", "bigint"),
+        Column("paperFamilyCount", "bigint"),
+        Column("citationCount", "bigint"),
+        Column("createdDate", "date", parse="date"),
+    ),
 )
-MAG_CONFERENCE_SERIES_2021 = _layout(
+MAG_CONFERENCE_SERIES_2021 = Layout(
     "ConferenceSeries",
-    "conferenceSeriesId:bigint rank:int normalizedName:string displayName:string:clean paperCount:bigint "
-    "paperFamilyCount:bigint citationCount:bigint createdDate:date:date",
+    "2021",
+    (
+        Column("conferenceSeriesId", "bigint"),
+        Column("rank", "int"),
+        Column("normalizedName", "string"),
+        Column("displayName", "string", clean="basic"),
+        Column("paperCount", "bigint"),
+        Column("paperFamilyCount", "bigint"),
+        Column("citationCount", "bigint"),
+        Column("createdDate", "date", parse="date"),
+    ),
 )
 # The instance file's count column holds paper counts, so it is named paperCount.
-MAG_CONFERENCE_INSTANCES_2021 = _layout(
+MAG_CONFERENCE_INSTANCES_2021 = Layout(
     "ConferenceInstances",
-    "conferenceInstanceId:bigint normalizedName:string displayName:string:clean conferenceSeriesId:bigint "
-    "location:string:clean officialUrl:string startDate:date:date endDate:date:date "
-    "abstractRegistrationDate:date:date submissionDeadlineDate:date:date notificationDueDate:date:date "
-    "finalVersionDueDate:date:date paperCount:bigint paperFamilyCount:bigint citationCount:bigint "
-    "latitude:float longitude:float createdDate:date:date",
+    "2021",
+    (
+        Column("conferenceInstanceId", "bigint"),
+        Column("normalizedName", "string"),
+        Column("displayName", "string", clean="basic"),
+        Column("conferenceSeriesId", "bigint"),
+        Column("location", "string", clean="basic"),
+        Column("officialUrl", "string"),
+        Column("startDate", "date", parse="date"),
+        Column("endDate", "date", parse="date"),
+        Column("abstractRegistrationDate", "date", parse="date"),
+        Column("submissionDeadlineDate", "date", parse="date"),
+        Column("notificationDueDate", "date", parse="date"),
+        Column("finalVersionDueDate", "date", parse="date"),
+        Column("paperCount", "bigint"),
+        Column("paperFamilyCount", "bigint"),
+        Column("citationCount", "bigint"),
+        Column("latitude", "float"),
+        Column("longitude", "float"),
+        Column("createdDate", "date", parse="date"),
+    ),
 )
 
 LAYOUTS = {

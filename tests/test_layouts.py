@@ -25,18 +25,6 @@ def test_conference_instance_dates(spark):
     assert r.startDate == datetime.date(2019, 5, 1) and r.paperCount == 5 and r.createdDate == datetime.date(2020, 1, 1)
 
 
-def test_class_schemes(spark):
-    known = spark.createDataFrame([("p1",), ("p2",)], "patent_id string")
-    uspc = spark.createDataFrame(
-        [("p1", "100", "Main A", "100/1", "Sub A1"), ("p1", "100", "Main A", "100/2", "Sub A2"), ("p9", "200", "B", "200/1", "B1")],
-        "patent_id string, uspc_mainclass_id string, uspc_mainclass_title string, uspc_subclass_id string, uspc_subclass_title string",
-    )
-    nodes = sorted(tuple(r) for r in patents.class_vertices(uspc, "uspc").collect())
-    assert ("100", "mainclass", "Main A") in nodes and ("100/2", "subclass", "Sub A2") in nodes and len(nodes) == 5
-    edges = sorted(tuple(r) for r in patents.class_edges(known, uspc, "uspc").collect())
-    assert edges == [("p1", "100"), ("p1", "100/1"), ("p1", "100/2")]
-
-
 def test_read_entity_file_from_headerless_tsv(spark, tmp_path):
     # Made-up author rows: one clean, one with a quote in the name and a bad date.
     (tmp_path / "Authors.txt").write_text(

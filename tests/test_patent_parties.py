@@ -28,16 +28,14 @@ def test_party_tables(spark):
     names = sorted((r.assignee_id, r.assignee_name) for r in patents.assignee_vertices(t["g_assignee_disambiguated"]).collect())
     assert names == [("as1", "Acme ,Labs,"), ("as2", "Ann Lee")]
     assert patents.attorney_vertices(t["g_attorney_disambiguated"]).first().attorney_name == "LawFirm"
-    edges = patents.party_edges(t)
-    assert sorted(tuple(r) for r in edges["assigned_to"].collect()) == [("as1", "p1"), ("as1", "p2"), ("as2", "p3")]
-    flipped = patents.party_edges(t, "patent_to_assignee")["assigned_to"]
-    assert ("p3", "as2") in [tuple(r) for r in flipped.collect()]
-    assert edges["interested_in"].count() == 2 and edges["assignee_located_in"].count() == 1
+    two_types = t["g_assignee_disambiguated"].filter("assignee_id = 'as2'").selectExpr("*", "explode(array(4, 5)) AS kind").drop("assignee_type").withColumnRenamed("kind", "assignee_type")
+    assert sorted(r.assignee_type for r in patents.assignee_vertices(two_types).collect()) == [4, 5]
 
 
 def test_party_graph_from_nested_records(spark):
-    entries = {table: patents.PARTY_DDL[table].removeprefix("patent_id string, ").replace("patent_id string, ", "") for table in patents.PARTY_LISTS}
-    shape = ", ".join(f"{column} array<struct<{entries[table].replace(' ', ':').replace(',:', ',')}>>" for table, column in patents.PARTY_LISTS.items())
+    lists = {"g_application": "applications", "g_assignee_disambiguated": "assignees", "g_attorney_disambiguated": "attorneys", "g_gov_interest_org": "gov_orgs"}
+    entries = {table: patents.PARTY_DDL[table].removeprefix("patent_id string, ").replace("patent_id string, ", "") for table in lists}
+    shape = ", ".join(f"{column} array<struct<{entries[table].replace(' ', ':').replace(',:', ',')}>>" for table, column in lists.items())
     gov = (7, "Agency", "a", "b", None)
     record = ("p1", [("15/1", "utility", "2015-03-01", None)], [("as1", "Ann", "Lee", "Acme", 2, "loc1")], [("at1", "Bo", "Li", None)], [gov])
     records = spark.createDataFrame([record, record, ("p2", [], [], [], [gov])], f"patent_id string, {shape}")
@@ -48,5 +46,5 @@ def test_party_graph_from_nested_records(spark):
     assert sorted((r.label, r.id) for r in graph if r.kind == "vertex") == [
         ("application", "15/1"), ("assignee", "as1"), ("attorney", "at1"), ("government_organization", "7"), ("location", "loc1"), ("location", "loc1")]
     assert sorted((r.label, r.id, r.target) for r in graph if r.kind == "edge") == [
-        ("assigned_to", "as1", "p1"), ("assignee_located_in", "loc1", "as1"), ("attorney_of", "at1", "p1"), ("becomes", "15/1", "p1"),
-        ("interested_in", "7", "p1"), ("inventor_located_in", "loc1", "in1")]
+        ("assigned_to", "p1", "as1"), ("assignee_located_in", "loc1", "as1"), ("attorney_of", "p1", "at1"), ("becomes", "15/1", "p1"),
+        ("interested_in", "p1", "7"), ("inventor_located_in", "loc1", "in1")]
