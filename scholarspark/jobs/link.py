@@ -44,3 +44,8 @@ def unified_citations(spark: SparkSession, data_dir: str) -> DataFrame:
     """One citation graph of all publications, and which corpora know each citation."""
     clusters = publication_clusters(spark, data_dir)
     return publications.unified_citations(clusters, read_table(spark, data_dir, "mag_references"), records(spark, data_dir), works(spark, data_dir))
+
+
+def matched_references(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ids and years of the works that records with a PubMed id cite."""
+    return link.matched_references(records(spark, data_dir))

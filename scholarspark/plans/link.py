@@ -124,6 +124,14 @@ def cited_years(records: DataFrame) -> DataFrame:
     return history.select(slice_id("pmid").alias("PID"), "UID", F.col("cited_years").alias("citedYears"))
 
 
+def matched_references(records: DataFrame) -> DataFrame:
+    """For records with a PubMed id: the bare id, the UID, and the ids and years of the works
+    they cite, as stored. Entry n of both lists is the same work."""
+    cited = {"pmid": first_by_tag(wos.IDENTIFIERS, "pmid"), "ids": f"{wos.REFERENCES}.uid", "years": f"{wos.REFERENCES}.year"}
+    matched = wos.unique_records(records, cited).filter("pmid is not null")
+    return matched.select(slice_id("pmid").alias("PID"), "UID", F.col("ids").alias("referenceID"), F.col("years").alias("referenceYear"))
+
+
 def openalex_mag_enrich(works: DataFrame, papers: DataFrame) -> DataFrame:
     """Academic-graph year, journal and citation count on each work row (left join)."""
     w = works.select(id_from_url("id", "org").alias("openalex_work_id"), F.col("ids.mag").alias("mag_id"))
