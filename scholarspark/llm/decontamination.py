@@ -174,9 +174,14 @@ def _aligned(doc_ids: list, words: Words, seeds: Seeds, threshold: float) -> lis
         some = slice(k, k + 256)
         scores, ends = align([seeds.items[i] for i in item[some]], [words.hashes[a:b] for a, b in zip(lows[some], highs[some])])
         shares = scores / (MATCH * size[some])
-        for n in np.flatnonzero(scores >= threshold * MATCH * size[some]):
+        good = np.flatnonzero(scores >= threshold * MATCH * size[some])
+        if not len(good):
+            continue
+        # Read backwards from its end, the same alignment ends where the passage begins.
+        lengths = align([seeds.items[i][::-1] for i in item[k + good]], [words.hashes[a : a + b][::-1] for a, b in zip(lows[k + good], ends[good])])[1]
+        for n, length in zip(good, lengths):
             last = int(lows[k + n] + ends[n] - 1 - first[k + n])
-            found.append({"doc_id": doc_ids[doc[k + n]], "item_id": seeds.item_ids[item[k + n]], "score": float(shares[n]), "first_word": max(last - int(size[k + n]) + 1, 0), "last_word": last})
+            found.append({"doc_id": doc_ids[doc[k + n]], "item_id": seeds.item_ids[item[k + n]], "score": float(shares[n]), "first_word": last - int(length) + 1, "last_word": last})
     return found
 
 
@@ -184,4 +189,5 @@ def drop_leaks(documents: DataFrame, benchmark: DataFrame, **parameters) -> Data
     """``documents`` without those that hold a benchmark item. Rows without a doc_id stay
     unless another such row holds one."""
     leaks = find_leaks(documents, benchmark, **parameters).select(F.col("doc_id").alias("leaking_id")).distinct()
-    return documents.join(sized(leaks, 16), F.col("doc_id").eqNullSafe(F.col("leaking_id")), "left_anti")
+    rows = documents.select(F.struct("*").alias("document"))
+    return rows.join(sized(leaks, 16), F.col("document.doc_id").eqNullSafe(F.col("leaking_id")), "left_anti").select("document.*")

@@ -20,8 +20,9 @@ from scholarspark.llm.tables import document_columns, text_or_empty
 from scholarspark.operators.relational import skew_safe_join
 from scholarspark.session import new_output_dir
 
-#: A block holds up to two to this power documents, and an owner about as many fingerprints.
+#: A block holds up to two to this power documents, and an owner about so many fingerprints.
 BLOCK_BITS = 18
+OWNER_BITS = 23
 FINGERPRINT_BITS = 48
 
 LETTER = "owner int, block long, count int, bits int, quotients binary, remainders binary, repeated binary"
@@ -41,7 +42,7 @@ def exact_duplicates(documents: DataFrame) -> DataFrame:
     table = f"digests_{uuid.uuid4().hex}"
     blocks = stored_digests(documents, f"{folder}/digests", table)
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    owners = max(blocks.count() >> BLOCK_BITS, partitions)
+    owners = max(blocks.count() >> OWNER_BITS, partitions)
     letters = blocks.groupBy("block").applyInArrow(lambda block: write_letters(block, owners), LETTER)
     answers = letters.groupBy("owner").applyInArrow(lambda mail: answer_letters(mail, owners), "owner int, block long, shared binary")
     marked = blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(

@@ -19,12 +19,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scholarspark.llm.cuckoo import CuckooFilter
-from scholarspark.llm.tables import BROADCAST_BYTES, document_columns, sized, text_or_empty
+from scholarspark.llm.tables import BROADCAST_BYTES, document_columns
 from scholarspark.session import reliable_checkpoint
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _SHARD_KEYS = 1_000_000
 KEY = ["key", "check"]
+#: Lines held by the most documents, looked up without a shuffle.
+COMMON_LINES = 10_000
 
 
 class LineIndex(NamedTuple):
@@ -93,7 +95,15 @@ def _changed(index: LineIndex, references: DataFrame, change: DataFrame) -> Line
         .select(*KEY, F.coalesce("was", F.lit(False)).alias("was"), F.coalesce("enters", F.lit(False)).alias("enters"))
         .filter("was <> enters")
     )
-    return index._replace(references=references, counts=counts, filters=_update_filters(index.filters, crossing, index.shards))
+    # In a shard of several segments, a leaving key could take the mark of another one with
+    # it. Such a shard gets a new filter, from all keys that the exact counts have for it.
+    shard = F.pmod("check", F.lit(index.shards)).alias("shard")
+    anew = crossing.filter("was").select(shard).distinct().join(index.filters.filter(F.size("segments") > 1), "shard").select("shard")
+    listed = counts.filter(F.col("n_docs") >= index.min_docs).withColumn("shard", shard).join(anew, "shard")
+    others = crossing.withColumn("shard", shard).join(anew, "shard", "left_anti")
+    changes = others.select(*KEY, "enters").union(listed.select(*KEY, F.lit(True)))
+    filters = _update_filters(index.filters.join(anew, "shard", "left_anti"), changes, index.shards)
+    return index._replace(references=references, counts=counts, filters=filters)
 
 
 def _update_filters(filters: DataFrame, keys: DataFrame, shards: int) -> DataFrame:
@@ -152,8 +162,15 @@ def repeated_lines(index: LineIndex, documents: DataFrame) -> DataFrame:
 
     lines = _lines(documents, index.min_chars)
     candidates = lines.mapInArrow(probe, lines.schema)
-    repeated = sized(index.counts.filter(F.col("n_docs") >= index.min_docs).select(*KEY, "last_doc"), 48)
-    return candidates.join(repeated, KEY).filter(~F.col("doc_id").eqNullSafe(F.col("last_doc"))).select("doc_id", "text_id", "line")
+    # The lines that most documents hold are looked up in each task. All others are shuffled
+    # by their key, of which none is hot then; lines already found get a key of their own.
+    repeated = index.counts.filter(F.col("n_docs") >= index.min_docs)
+    common = repeated.orderBy(F.desc("n_docs"), *KEY).limit(COMMON_LINES).select(*KEY, F.col("last_doc").alias("common_last"), F.lit(True).alias("is_common"))
+    looked_up = candidates.join(F.broadcast(common), KEY, "left")
+    others = looked_up.withColumn("key", F.when(F.col("is_common"), F.xxhash64("doc_id", "text_id", "line")).otherwise(F.col("key")))
+    found = others.join(repeated.select(*KEY, "last_doc", F.lit(True).alias("is_repeated")).hint("merge"), KEY, "left").filter("is_common or is_repeated")
+    last = F.when(F.col("is_common"), F.col("common_last")).otherwise(F.col("last_doc"))
+    return found.filter(~F.col("doc_id").eqNullSafe(last)).select("doc_id", "text_id", "line")
 
 
 def dedup_lines(documents: DataFrame, index: LineIndex | None = None) -> DataFrame:
@@ -164,7 +181,7 @@ def dedup_lines(documents: DataFrame, index: LineIndex | None = None) -> DataFra
     """
     index = index or build_index(documents)
     dropped = repeated_lines(index, documents).groupBy("doc_id", "text_id").agg(F.collect_list("line").alias("dropped"))
-    dropped = sized(dropped.withColumnsRenamed({"doc_id": "id", "text_id": "of_text"}), 512)
+    dropped = dropped.withColumnsRenamed({"doc_id": "id", "text_id": "of_text"}).hint("merge")  # one plan at every size
     rows = document_columns(documents, "doc_id", "text").join(
         dropped, F.col("doc_id").eqNullSafe(F.col("id")) & (F.xxhash64("text") == F.col("of_text")), "left"
     )

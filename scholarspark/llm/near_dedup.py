@@ -189,4 +189,5 @@ def drop_near_duplicates(documents: DataFrame, threshold: float = 0.75) -> DataF
     """``documents`` with one row of each near-duplicate group: that with the smallest
     doc_id. Rows that repeat it word for word go as well."""
     kept = near_duplicates(documents, threshold).filter("kept").select(F.col("doc_id").alias("kept_id")).distinct()
-    return documents.join(sized(kept, 16), F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi")
+    rows = documents.select(F.struct("*").alias("document"))
+    return rows.join(sized(kept, 16), F.col("document.doc_id").eqNullSafe(F.col("kept_id")), "left_semi").select("document.*")

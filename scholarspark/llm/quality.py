@@ -124,12 +124,13 @@ def train(documents: DataFrame, labels: DataFrame, max_labelled: int = 3000, max
     sample = sized(chosen.union(others.dropna().withColumn("quality", F.lit(-1))), 16)
     rows = document_columns(documents, "doc_id", "text", "lang", "source").join(sample, "doc_id").dropDuplicates(["doc_id"]).drop("doc_id")
     found = rows.mapInArrow(_features, "quality int, text_view binary, page_view binary").collect()
-    y = np.array([r["quality"] for r in found])
+    # Sorted, so that a rerun sets aside the same rows.
+    order = sorted(range(len(found)), key=lambda k: (bytes(found[k]["text_view"]), bytes(found[k]["page_view"]), found[k]["quality"]))
+    y = np.array([found[k]["quality"] for k in order])
     if len(set(y[y >= 0][::4])) < 2 or len(set(np.delete(y[y >= 0], np.s_[::4]))) < 2:
         return None
-    order = sorted(range(len(found)), key=lambda k: (bytes(found[k]["text_view"]), bytes(found[k]["page_view"])))
     views = [np.stack([np.frombuffer(found[k][name], np.float32) for k in order]) for name in ("text_view", "page_view")]
-    return co_train(views, y[order])
+    return co_train(views, y)
 
 
 def score_quality(documents: DataFrame, labels: DataFrame, **sample) -> DataFrame:
@@ -145,11 +146,11 @@ def score_quality(documents: DataFrame, labels: DataFrame, **sample) -> DataFram
         return rows.withColumn("quality_score", F.lit(1.0))
     sent = documents.sparkSession.sparkContext.broadcast(weights)
 
-    @F.pandas_udf("double")
-    def score(text, lang, source):
-        batch = pa.RecordBatch.from_arrays([pa.array(c, pa.string(), from_pandas=True) for c in (text, lang, source)], ["text", "lang", "source"])
+    @F.arrow_udf("double")
+    def score(text: pa.Array, lang: pa.Array, source: pa.Array) -> pa.Array:
+        batch = pa.RecordBatch.from_arrays([text, lang, source], ["text", "lang", "source"])
         odds = [text_view(part.column("text")) @ sent.value[0] + page_view(part) @ sent.value[1] for part in slices(batch)]
-        return text.__class__(1 / (1 + np.exp(-np.clip(np.concatenate(odds) / 2, -30, 30))) if odds else np.zeros(0))
+        return pa.array(1 / (1 + np.exp(-np.clip(np.concatenate(odds or [np.zeros(0)]) / 2, -30, 30))))
 
     return rows.withColumn("quality_score", score("document.text", "document.lang", "document.source"))
 

@@ -14,7 +14,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 256 << 10
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[0x09, 0x0A, 0x0B, 0x0C, 0x0D, 0x20]] = True
 
@@ -80,7 +80,7 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def _power_table(base: int, size: int) -> np.ndarray:
     table = _powers.get(base)
     if table is None or len(table) < size:
-        table = np.full(max(size, SLICE_BYTES * 2), base, dtype=np.uint64)
+        table = np.full(max(size, SLICE_BYTES + 2), base, dtype=np.uint64)
         table[0] = 1
         table = np.multiply.accumulate(table)
         _powers[base] = table

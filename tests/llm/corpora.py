@@ -89,16 +89,23 @@ def alignment(item: list[str], text: list[str]) -> float:
     return best / (2 * len(item))
 
 
-def backoff_scores(rows: dict[int, str | None]) -> dict[int, float]:
-    """Two-word stupid backoff; the corpus has seen all its pairs, so none backs off."""
+def backoff_scores(rows: list[str | None], order: int = 2) -> list[float]:
+    """Stupid backoff of each text under the counts of all others."""
     from math import log
 
-    split = {k: words(t, fold=True) for k, t in rows.items()}
-    one = Counter(w for ws in split.values() for w in ws)
-    two = Counter(p for ws in split.values() for p in zip(ws, ws[1:]))
-    total, out = sum(one.values()), {}
-    for k, ws in split.items():
-        single = lambda w: log(one[w] / total)
-        pair = lambda p: log(two[p] / one[p[0]])
-        out[k] = (single(ws[0]) if ws else 0.0) + sum(pair(p) for p in zip(ws, ws[1:]))
+    split = [words(t, fold=True) for t in rows]
+    grams = lambda ws, n: [tuple(ws[i : i + n]) for i in range(len(ws) - n + 1)]
+    count = [Counter(g for n in range(1, order + 1) for g in grams(ws, n)) for ws in split]
+    everything, total, out = Counter(), sum(map(len, split)), []
+    for own in count:
+        everything.update(own)
+    for ws, own in zip(split, count):
+        rest = lambda g: everything[g] - own[g]
+
+        def value(g):
+            if len(g) == 1:
+                return log(max(rest(g), 0.5) / max(total - len(ws), 1))
+            return log(rest(g) / rest(g[:-1])) if rest(g) else log(0.4) + value(g[1:])
+
+        out.append(sum(value(tuple(ws[max(i - order + 1, 0) : i + 1])) for i in range(len(ws))))
     return out

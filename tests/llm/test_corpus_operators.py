@@ -40,6 +40,26 @@ def test_line_index_takes_documents_back_out(docs, rows):
     assert left == {k: v[2] for k, v in corpora.deduped_lines({k: t for k, t in rows.items() if k % 3}).items()}
 
 
+def test_index_keeps_every_key_however_many_documents_leave(spark, monkeypatch):
+    """A shard that outgrew its first filter, with marks so many that keys share some."""
+    from scholarspark.llm import cuckoo
+
+    places = cuckoo.CuckooFilter._places
+
+    def few_marks(self, keys):
+        marks, first, _ = places(self, keys)
+        marks = marks % 3 + 1
+        return marks, first, self._other(first, marks)
+
+    monkeypatch.setattr(cuckoo.CuckooFilter, "_places", few_marks)
+    lines = spark.range(3000).selectExpr("id", "concat('a line that is long enough ', id) AS text")
+    docs = lambda ids: lines.filter(ids).crossJoin(spark.range(3).withColumnRenamed("id", "copy")).selectExpr("copy * 100000 + id AS doc_id", "text")
+    index = line_dedup.build_index(docs("id < 200"))
+    index = line_dedup.add_documents(index, docs("id >= 200"))
+    index = line_dedup.remove_documents(index, docs("id % 2 = 0"))
+    assert line_dedup.repeated_lines(index, docs("id % 2 = 1")).count() == 2 * 1500
+
+
 def test_near_duplicates(docs, rows):
     found = near_dedup.near_duplicates(docs).collect()
     assert {r.doc_id: r.component_id for r in found} == corpora.near_groups(rows)
@@ -60,9 +80,22 @@ def test_repeated_passages_of_texts_that_share_a_doc_id(spark):
     assert sorted(r.kept_text for r in got) == sorted([passage, long, "a short text", "three", "none", "brief", "last"])
 
 
-def test_language_model_scores(docs, rows):
-    got = {r.doc_id: r.log_score for r in lm_scores.score_documents(docs).collect()}
-    assert got == pytest.approx(corpora.backoff_scores(rows), rel=1e-9)
+@pytest.mark.parametrize("order, block_bytes", [(2, 4 << 20), (3, 2000)])
+def test_language_model_scores(docs, rows, monkeypatch, order, block_bytes):
+    monkeypatch.setattr(lm_scores, "BLOCK_BYTES", block_bytes)
+    got = {r.doc_id: r.log_score for r in lm_scores.score_documents(docs, order).collect()}
+    assert got == pytest.approx(dict(enumerate(corpora.backoff_scores(list(rows.values()), order))), rel=1e-9)
+
+
+def test_nonsense_scores_below_ordinary_texts(spark):
+    """Made-up prose of 300 words, and one text whose words are found nowhere else."""
+    import random
+
+    draw = random.Random(6)
+    texts = [" ".join(f"w{int(300 * draw.random() ** 2)}" for _ in range(100)) for _ in range(200)]
+    texts[40] = " ".join(f"nonsense{k}" for k in range(100))
+    scored = lm_scores.score_documents(corpora.documents(spark, texts)).collect()
+    assert min(scored, key=lambda r: r.log_score_per_word).doc_id == 40
 
 
 def test_fingerprints_agree_exactly_for_equal_texts(docs, rows):
@@ -111,6 +144,7 @@ def test_leaks_are_found_whole_and_edited(spark):
     assert {(r.doc_id, r.item_id) for r in found} == {(0, 9), (1, 9)}
     whole = next(r for r in found if r.doc_id == 0)
     assert (whole.score, whole.first_word, whole.last_word) == (1.0, 1, 30)
+    assert next(r for r in found if r.doc_id == 1).first_word == 2
     left = decontamination.drop_leaks(corpora.documents(spark, made), bench)
     assert {r.doc_id for r in left.collect()} == {2, 3, 4, 5} and left.columns == corpora.documents(spark, made).columns
 
