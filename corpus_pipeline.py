@@ -30,7 +30,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def assign_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    return sharding.shard_documents(docs).select("document.*", "shard")
+    """A column ``shard`` that the documents have already is replaced."""
+    kept = [f"document.`{name}`" for name in docs.columns if name != "shard"]
+    return sharding.shard_documents(docs).select(*kept, "shard")
 
 
 STAGES = [
