@@ -49,3 +49,8 @@ def unified_citations(spark: SparkSession, data_dir: str) -> DataFrame:
 def matched_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ids and years of the works that records with a PubMed id cite."""
     return link.matched_references(records(spark, data_dir))
+
+
+def author_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Authors of the author dump and index names with a similar spelling."""
+    return link.author_names(read_table(spark, data_dir, "openalex_authors"), records(spark, data_dir))

@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scholarspark.functions import year_of
+from scholarspark.operators import partitioned_store
 from scholarspark.operators.graph_mapping import graph_rows
+from scholarspark.operators.relational import first_per_group
 from scholarspark.plans import openalex
 from scholarspark.session import job_output_dir, read_table, table_path
 from scholarspark.sources import writers
@@ -97,3 +100,18 @@ def related_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     return openalex.reference_edges(works(spark, data_dir), "related_works").withColumnRenamed(
         "other_work_id", "related_work_id"
     )
+
+
+def yearly_update(spark: SparkSession, data_dir: str, since: str = "2022-12-25", out: str | None = None) -> DataFrame:
+    """Store the works updated before ``since`` in one folder per year, apply all later ones
+    as a new delivery, and tell which works lie in years that it rewrote."""
+    out = out or job_output_dir(spark, "openalex_by_year", data_dir)
+    dated = works(spark, data_dir).withColumn("year", year_of("publication_date").cast("int"))
+    newest = [F.desc_nulls_last("updated_date"), F.desc_nulls_last("cited_by_count"), F.asc_nulls_last("title")]
+    latest = lambda rows: first_per_group(rows, ["id"], newest)
+    is_new = F.coalesce(F.col("updated_date") >= since, F.lit(False))
+    partitioned_store.store(latest(dated.filter(~is_new)), out, "year")
+    touched = partitioned_store.apply_delivery(latest(dated.filter(is_new)), out, "id", "year", "updated_date")
+    touched = touched.select(F.col("year").alias("touched"), F.lit(True).alias("rewritten"))
+    stored = partitioned_store.read_store(spark, out, "id").select("id", "year", "updated_date", "cited_by_count")
+    return stored.join(touched, F.col("year").eqNullSafe(F.col("touched")), "left").drop("touched").fillna(False, "rewritten")

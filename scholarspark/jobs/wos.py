@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from scholarspark.functions import first_by_tag
 from scholarspark.operators import relational as rel
-from scholarspark.operators import search
+from scholarspark.operators import search, search_index
 from scholarspark.plans import wos
-from scholarspark.session import job_output_dir, table_path
+from scholarspark.session import job_output_dir, read_table, table_path
 from scholarspark.sources import readers, writers
 from scholarspark.sources.schemas import WOS_RECORD_DDL
 
@@ -228,3 +228,21 @@ def stage_unique_records(
 
 def times_cited(spark: SparkSession, data_dir: str) -> DataFrame:
     return wos.times_cited(records(spark, data_dir))
+
+
+def ranked_search(spark: SparkSession, data_dir: str, k: int = 20, out: str | None = None) -> DataFrame:
+    """The ``k`` best records for every field of study, from a stored text index. Records of
+    the latest year are added to the index as a delivery of their own."""
+    out = out or job_output_dir(spark, "wos_text_index", data_dir)
+    fields = _search_fields(spark, data_dir)
+    years = records(spark, data_dir).select("UID", f"{wos.PUB}._pubyear")
+    latest = years.agg(F.max("_pubyear").alias("latest"))
+    newest = years.join(F.broadcast(latest), F.col("_pubyear") == F.col("latest")).select("UID").distinct()
+    texts = fields.select(F.col("UID").alias("id"), F.concat_ws(" ", "title", "abstract", "journal").alias("text"))
+    earlier = texts.join(newest.withColumnRenamed("UID", "id"), "id", "left_anti")
+    search_index.add_delivery(earlier, out, "earlier")
+    search_index.add_delivery(texts, out, "latest")
+    queries = read_table(spark, data_dir, "mag_fields").select(F.col("field_of_study_id").alias("query_id"), F.col("normalized_name").alias("text"))
+    best = search_index.search_ranked(queries, out, k)
+    named = best.join(queries, "query_id")
+    return named.select(F.col("query_id").alias("field_of_study_id"), F.col("text").alias("query"), "rank", F.col("id").alias("UID"), "score")

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scholarspark.functions.text import squeeze_space
+from scholarspark.session import reliable_checkpoint
 
 TOKEN_PATTERN = r"[\p{L}\p{Nd}]+"
 
@@ -113,3 +114,26 @@ def search_similar(
     return shared.select("query", id_col, "name", score.cast("double").alias("score")).where(
         F.col("score") >= F.lit(threshold)
     )
+
+
+def match_similar(left: DataFrame, right: DataFrame, threshold: float) -> DataFrame:
+    """(left, right, score) of all pairs of names whose trigram similarity reaches
+    ``threshold``; both tables have one ``name`` column of normalized names.
+
+    Each name's trigrams are ordered from rare to common over both tables. Two names that
+    are similar enough share one of their first few, so only those are joined, and a
+    trigram that very many names hold brings hardly any pairs together. The sizes of the two
+    sets must allow the similarity too. Every pair left is compared in full.
+    """
+    rows = [df.select("name").distinct().select("name", F.lit(side).alias("side"), trigrams(F.col("name")).alias("grams")) for side, df in enumerate((left, right))]
+    grams = rows[0].union(rows[1]).select("side", "name", F.explode("grams").alias("gram"))
+    holders = grams.groupBy("gram").agg(F.count(F.lit(1)).alias("holders"))
+    ordered = grams.join(holders, "gram").groupBy("side", "name").agg(F.array_sort(F.collect_list(F.struct("holders", "gram"))).alias("grams"))
+    ordered = ordered.select("side", "name", F.col("grams.gram").alias("grams"), F.size("grams").alias("n"))
+    first = F.slice("grams", F.lit(1), F.col("n") - F.ceil(F.col("n") * F.lit(threshold) - 1e-9).cast("int") + 1)
+    looked_up = reliable_checkpoint(ordered.select("side", "name", "grams", "n", F.explode(first).alias("gram")))
+    sides = [looked_up.filter(F.col("side") == k).select("gram", *[F.col(c).alias(f"{c}_{k}") for c in ("name", "grams", "n")]) for k in (0, 1)]
+    sized = F.least("n_0", "n_1") >= F.greatest("n_0", "n_1") * F.lit(threshold) - 1e-9
+    shared = F.size(F.array_intersect("grams_0", "grams_1"))
+    pairs = sides[0].join(sides[1], "gram").filter(sized).select(F.col("name_0").alias("left"), F.col("name_1").alias("right"), (shared / (F.col("n_0") + F.col("n_1") - shared)).alias("score"))
+    return pairs.filter(F.col("score") >= F.lit(threshold)).distinct()

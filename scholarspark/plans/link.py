@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 from scholarspark.functions import first_by_tag, id_from_url, slice_id
 from scholarspark.operators import relational as rel
+from scholarspark.operators.search import match_similar, normalize_name
 from scholarspark.plans import wos
+from scholarspark.session import reliable_checkpoint
 
 
 def _record_links(records: DataFrame, with_refs: bool = False) -> DataFrame:
@@ -60,8 +62,9 @@ def _resolved_edges(recs: DataFrame) -> DataFrame:
 
 def mag_wos_citations(papers: DataFrame, records: DataFrame) -> DataFrame:
     """Index citations restated in academic-graph ids; both ends must be in the crosswalk."""
-    recs = _record_links(records, with_refs=True)
-    crosswalk = _mag_crosswalk(papers, recs).select(F.col("WoSID").alias("from_id"), F.col("MAGID").alias("to_id"))
+    # Both are read several times below, also to find ids that very many edges share.
+    recs = reliable_checkpoint(_record_links(records, with_refs=True))
+    crosswalk = reliable_checkpoint(_mag_crosswalk(papers, recs).select(F.col("WoSID").alias("from_id"), F.col("MAGID").alias("to_id")))
     moved = rel.translate_edges(_resolved_edges(recs), crosswalk, "both", src_out="citingMAG", dst_out="citedMAG")
     return moved.select(
         F.col("src").alias("citingWoS"), "citingMAG", F.col("dst").alias("citedWoS"), "citedMAG", "citingYear"
@@ -124,6 +127,22 @@ def cited_years(records: DataFrame) -> DataFrame:
     return history.select(slice_id("pmid").alias("PID"), "UID", F.col("cited_years").alias("citedYears"))
 
 
+def author_names(authors: DataFrame, records: DataFrame, threshold: float = 0.7) -> DataFrame:
+    """Authors of the open catalogue and index names spelled like one of theirs:
+    (openalex_author_id, full_name, score, records), the last counting the name's records."""
+    spelled = authors.select(
+        id_from_url("id", "org").alias("openalex_author_id"),
+        F.explode(F.concat(F.array("display_name"), F.coalesce("display_name_alternatives", F.array()))).alias("spelling"),
+    )
+    names = lambda df, column: df.withColumn("name", normalize_name(F.col(column))).filter("name <> ''")
+    known = reliable_checkpoint(names(spelled, "spelling").select("openalex_author_id", "name").distinct())
+    written = records.select("UID", F.explode(f"{wos.NAMES}.full_name").alias("full_name")).dropna().distinct()
+    counted = reliable_checkpoint(names(written.groupBy("full_name").agg(F.count(F.lit(1)).alias("records")), "full_name"))
+    pairs = match_similar(known, counted, threshold)
+    by_author = rel.skew_safe_join(known, pairs.withColumnRenamed("left", "name"), "name").groupBy("openalex_author_id", F.col("right").alias("name")).agg(F.max("score").alias("score"))
+    return rel.skew_safe_join(by_author, counted, "name").select("openalex_author_id", "full_name", "score", "records")
+
+
 def matched_references(records: DataFrame) -> DataFrame:
     """For records with a PubMed id: the bare id, the UID, and the ids and years of the works
     they cite, as stored. Entry n of both lists is the same work."""

@@ -130,3 +130,20 @@ def test_hot_group_is_split_without_changing_pairs(spark):
     plain = rel.cooccurrence_edges(df, "g", "m", hot_group_rows=10**9)
     assert split.count() == plain.count() == 60 * 59 + 2
     assert split.exceptAll(plain).count() == 0
+
+
+def test_similar_names_match_a_full_comparison(spark):
+    """Made-up names with many common trigrams, short ones, and exact copies."""
+    import random
+
+    from scholarspark.operators.search import match_similar
+
+    draw = random.Random(4)
+    names = ["".join(draw.choices(["an", "na", "li", "ber", "o", " "], k=draw.randint(1, 9))).strip() or "x" for _ in range(160)]
+    grams = lambda n: {n[i : i + 3] for i in range(max(len(n) - 2, 1))}
+    alike = lambda a, b: len(grams(a) & grams(b)) / len(grams(a) | grams(b))
+    left, right = names[:90], names[60:]
+    table = lambda rows: spark.createDataFrame([(n,) for n in rows], "name string")
+    for threshold in (0.4, 0.7, 1.0):
+        got = {(r.left, r.right): round(r.score, 9) for r in match_similar(table(left), table(right), threshold).collect()}
+        assert got == {(a, b): round(alike(a, b), 9) for a in left for b in right if alike(a, b) >= threshold}
