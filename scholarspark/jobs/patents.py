@@ -117,3 +117,8 @@ def release_with_counts(spark: SparkSession, data_dir: str, out: str | None = No
         for label, df in tables.items():
             writers.write_delimited(df, f"{out}/{kind}/{label}", dialect="crlf_null", sep="\t")
     return graph_rows(vertices, edges)
+
+
+def disruption_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell patents that replace earlier technology from those that build on it."""
+    return patents.disruption_index(_t(spark, data_dir, "patents"), _t(spark, data_dir, "patent_citations"))

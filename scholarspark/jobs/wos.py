@@ -246,3 +246,8 @@ def ranked_search(spark: SparkSession, data_dir: str, k: int = 20, out: str | No
     best = search_index.search_ranked(queries, out, k)
     named = best.join(queries, "query_id")
     return named.select(F.col("query_id").alias("field_of_study_id"), F.col("text").alias("query"), "rank", F.col("id").alias("UID"), "score")
+
+
+def related_papers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every cited paper, the ten that are most often cited together with it."""
+    return wos.related_papers(records(spark, data_dir))

@@ -54,18 +54,21 @@ def mag_wos_dois(papers: DataFrame, records: DataFrame) -> DataFrame:
     return _mag_crosswalk(papers, wos_dois(records))
 
 
-def _resolved_edges(recs: DataFrame) -> DataFrame:
+def _resolved_edges(recs: DataFrame, *further: str) -> DataFrame:
     return recs.select(
-        F.col("UID").alias("src"), F.col("year").alias("citingYear"), F.explode("cited").alias("dst")
+        F.col("UID").alias("src"), F.col("year").alias("citingYear"), *further, F.explode("cited").alias("dst")
     ).where(wos.is_resolved(F.col("dst")))
 
 
 def mag_wos_citations(papers: DataFrame, records: DataFrame) -> DataFrame:
     """Index citations restated in academic-graph ids; both ends must be in the crosswalk."""
-    # Both are read several times below, also to find ids that very many edges share.
-    recs = reliable_checkpoint(_record_links(records, with_refs=True))
-    crosswalk = reliable_checkpoint(_mag_crosswalk(papers, recs).select(F.col("WoSID").alias("from_id"), F.col("MAGID").alias("to_id")))
-    moved = rel.translate_edges(_resolved_edges(recs), crosswalk, "both", src_out="citingMAG", dst_out="citedMAG")
+    recs = reliable_checkpoint(_record_links(records, with_refs=True))  # read for both ends and the crosswalk
+    crosswalk = _mag_crosswalk(papers, recs).select(F.col("WoSID").alias("UID"), F.col("MAGID").alias("citingMAG"))
+    crosswalk = reliable_checkpoint(crosswalk)
+    # A record holds its references, so the citing end is translated once a record. Only a
+    # cited record can be on very many edges.
+    edges = _resolved_edges(recs.join(crosswalk, "UID"), "citingMAG")
+    moved = rel.translate_edges(edges, crosswalk.toDF("from_id", "to_id"), "dst", dst_out="citedMAG")
     return moved.select(
         F.col("src").alias("citingWoS"), "citingMAG", F.col("dst").alias("citedWoS"), "citedMAG", "citingYear"
     )

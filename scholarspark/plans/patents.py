@@ -9,10 +9,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scholarspark.functions import clean_text, year_of
+from scholarspark.functions import clean_text, parse_date, year_of
 from scholarspark.operators import relational as rel
 from scholarspark.operators.graph_mapping import graph_rows
 from scholarspark.plans.patent_records import entries, party_edges
+from scholarspark.session import reliable_checkpoint
 
 # Cooperative classification levels, coarse to fine, and the column holding each.
 CPC_LEVELS = {
@@ -240,3 +241,27 @@ def forward_citations(patents: DataFrame, citations: DataFrame) -> DataFrame:
         "first_citing_year",
         "last_citing_year",
     )
+
+
+def disruption_index(patents: DataFrame, citations: DataFrame) -> DataFrame:
+    """(patent_id, patent_only, with_sources, sources_only, disruption) per patent: do later
+    patents cite it alone, or together with the sources that it cites itself?
+
+    The index is 1 if all later citers leave its sources out, and -1 if all cite them too.
+    Patents without a valid date are neither before nor after others.
+    """
+    edges = citation_edges(patents, citations).filter("patent_id <> citation_patent_id")
+    dated = patents.select("patent_id", parse_date("patent_date").alias("granted"))
+    cited = reliable_checkpoint(edges.join(dated, "patent_id").select("patent_id", "granted", F.col("citation_patent_id").alias("source")))
+    # Patents that share a source, the later one being a possible witness against the earlier.
+    shared = rel.member_pairs(cited.withColumn("citer", F.struct("granted", "patent_id")).filter("granted is not null"), "source", "citer")
+    through = shared.filter("a.granted < b.granted").select(F.col("a.patent_id").alias("patent_id"), F.col("b.patent_id").alias("later")).distinct()
+    direct = rel.skew_safe_join(
+        cited.select(F.col("source").alias("patent_id"), F.col("patent_id").alias("later"), F.col("granted").alias("later_date")), dated, "patent_id"
+    ).filter("later_date > granted").select("patent_id", "later")
+    flagged = through.withColumn("kind", F.lit(1)).union(direct.withColumn("kind", F.lit(2))).groupBy("patent_id", "later").agg(F.sum("kind").alias("kind"))
+    kinds = {"patent_only": 2, "with_sources": 3, "sources_only": 1}
+    counts = flagged.groupBy("patent_id").agg(*[F.count_if(F.col("kind") == k).alias(name) for name, k in kinds.items()])
+    every = patents.select("patent_id").join(counts, "patent_id", "left").fillna(0, list(kinds))
+    total = F.col("patent_only") + F.col("with_sources") + F.col("sources_only")
+    return every.withColumn("disruption", (F.col("patent_only") - F.col("with_sources")) / F.nullif(total, F.lit(0)))

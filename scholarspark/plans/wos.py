@@ -15,7 +15,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 
 from pyspark import SparkContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scholarspark.functions import (
@@ -34,6 +34,7 @@ from scholarspark.functions import (
 )
 from scholarspark.operators import quality
 from scholarspark.operators import relational as rel
+from scholarspark.session import reliable_checkpoint
 
 # Paths into a record.
 SUMMARY = "static_data.summary"
@@ -673,3 +674,23 @@ def times_cited(records: DataFrame) -> DataFrame:
         F.coalesce(F.col("citations"), F.lit(0)).cast("long").alias("citations"),
         F.coalesce(F.col("citing_records"), F.lit(0)).cast("long").alias("citing_records"),
     )
+
+
+def related_papers(records: DataFrame, k: int = 10) -> DataFrame:
+    """(paper_id, rank, related_id, cocitations, similarity): for each cited paper, the ``k``
+    papers most often cited together with it.
+
+    Similarity is the share of records citing both among those citing either. Ties go to
+    more common citations, then to the smaller id.
+    """
+    cited = reliable_checkpoint(citation_edges(records).distinct())
+    citers = cited.groupBy("cited").agg(F.count(F.lit(1)).alias("n"))
+    together = rel.cooccurrence_counts(cited, "citing", "cited")
+    size = lambda end: citers.select(F.col("cited").alias(end), F.col("n").alias(f"n_{end}"))
+    sized = rel.skew_safe_join(rel.skew_safe_join(together, size("a"), "a"), size("b"), "b")
+    alike = sized.withColumn("similarity", F.col("groups") / (F.col("n_a") + F.col("n_b") - F.col("groups")))
+    way = lambda a, b: F.struct(F.col(a).alias("paper_id"), F.col(b).alias("related_id"), F.col("groups").alias("cocitations"), "similarity")
+    both = alike.select(F.inline(F.array(way("a", "b"), way("b", "a"))))
+    best = Window.partitionBy("paper_id").orderBy(F.desc("similarity"), F.desc("cocitations"), "related_id")
+    ranked = both.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k)
+    return ranked.select("paper_id", "rank", "related_id", "cocitations", "similarity")

@@ -139,7 +139,7 @@ def test_similar_names_match_a_full_comparison(spark):
     from scholarspark.operators.search import match_similar
 
     draw = random.Random(4)
-    names = ["".join(draw.choices(["an", "na", "li", "ber", "o", " "], k=draw.randint(1, 9))).strip() or "x" for _ in range(160)]
+    names = [" ".join("".join(draw.choices(["an", "na", "li", "ber", "o", " "], k=draw.randint(1, 9))).split()) or "x" for _ in range(160)]
     grams = lambda n: {n[i : i + 3] for i in range(max(len(n) - 2, 1))}
     alike = lambda a, b: len(grams(a) & grams(b)) / len(grams(a) | grams(b))
     left, right = names[:90], names[60:]
