@@ -1,15 +1,15 @@
 """Remove passages that an earlier document has already, by recompression.
 
-Recompression writes a text ever shorter by giving runs and pairs of neighbouring symbols
-names of their own. Names follow from content alone, and whether two neighbours form a
-pair is decided by a coin each of them carries, so equal passages get equal symbols
-wherever they stand, except at their ends.
+Recompression writes a text ever shorter. In each round, runs of one symbol and pairs of
+neighbours get names of their own, and the next round works on these names. Names follow
+from content alone, and whether two neighbours form a pair is decided by a coin that each
+name carries, so equal passages get equal symbols wherever they stand, except at their
+ends. Every task names alike, without asking the others.
 
-Round one names the pairs of overlapping word groups. Every passage of ``WINDOW`` words
-holds such a pair, or else is a run of like coins and is named as a whole; Spark finds the
-names that several documents share. Round two names the windows around shared symbols
-only, and Spark finds the first document that holds each. Text that nothing repeats takes
-part in round one alone.
+Each window of ``WINDOW`` words is known by the highest symbol that its own words settle,
+or as a whole if there is none. Spark finds the symbols that several documents share; then
+the windows around these are named, and Spark finds the first document that holds each.
+Text that nothing repeats takes no part in the second step.
 
 Before either shuffle, documents read together settle what they can among themselves: a
 name that many of them hold is sent once.
@@ -18,6 +18,7 @@ name that many of them hold is sent once.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -25,47 +26,99 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from scholarspark.llm.tables import BROADCAST_BYTES, document_columns
-from scholarspark.llm.words import Words, mix, slices, split_words, text_of_word, window_hashes, window_starts
+from scholarspark.llm.words import Words, mix, range_hashes, slices, split_words, text_of_word, window_hashes, window_starts
 from scholarspark.session import reliable_checkpoint
 
 WINDOW = 13
-GROUP = 5
+ROUNDS = 3
 #: Stands for a missing doc_id, which comes after all others.
 _LAST = (1 << 63) - 1
 
 
-def _symbols(words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """Name and last possible window start of every symbol of round one."""
-    groups = window_hashes(words, GROUP)
-    inside = window_starts(words, GROUP)
-    left = (groups >> np.uint64(63)).astype(bool)
-    pair = np.flatnonzero(left[:-1] & ~left[1:] & inside[:-1] & inside[1:]) if len(groups) > 1 else np.zeros(0, np.int64)
-    names = mix(groups[pair] + mix(groups[pair + 1]))
-    # Windows without a pair inside them stand for themselves.
+class Symbols(NamedTuple):
+    """Texts as names in order. The words from ``low`` to before ``high`` settle a name:
+    wherever they stand, it is there too. Where the start or end of the text had a say,
+    they reach beyond ``first`` or ``last``, the bounds of the text."""
+
+    name: np.ndarray
+    low: np.ndarray
+    high: np.ndarray
+    first: np.ndarray
+    last: np.ndarray
+
+
+def _rewrite(old: Symbols, turn: int) -> tuple[Symbols, np.ndarray]:
+    """One round: the shorter texts, and which of their names are new.
+
+    A name that shows heads pairs with a following one that shows tails. Equal names show
+    the same side; a run of them becomes one symbol, but for the one at its end (heads) or
+    start (tails), which may pair with its neighbour.
+    """
+    no = np.zeros(1, bool)
+    heads = (mix(old.name + np.uint64(turn)) >> np.uint64(63)).astype(bool)
+    together = old.first[1:] == old.first[:-1]
+    equal = together & (old.name[1:] == old.name[:-1])
+    pairs = together & heads[:-1] & ~heads[1:]
+    in_run = np.where(heads, np.append(equal, no), np.append(no, equal))
+    goes_on = np.append(no, pairs | (equal & in_run[1:] & in_run[:-1]))
+
+    start = np.flatnonzero(~goes_on)
+    end = np.append(start[1:], len(goes_on)) - 1
+    pair, run, heads = np.append(pairs, no)[start], in_run[start], heads[start]
+    name = old.name[start]
+    name = np.where(pair, mix(name + mix(old.name[end])), np.where(run, mix(name ^ mix((end - start + 1).astype(np.uint64))), name))
+
+    # A run also depends on what follows its last name, or precedes its first, left out above.
+    before = np.where(np.append(no, together), np.roll(old.low, 1), old.first - 1)
+    after = np.where(np.append(together, no), np.roll(old.high, -1), old.last + 1)
+    low = np.where(pair | (heads & ~run), old.low[start], before[start - (run & ~heads)])
+    high = np.where(pair | ~(heads | run), old.high[end], after[end + (run & heads)])
+    return Symbols(name, low, high, old.first[start], old.last[start]), pair | run
+
+
+def _symbols(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Names that stand for windows, with the first and last window start of each."""
+    here, text = np.arange(len(words.hashes)), text_of_word(words)
     starts = np.flatnonzero(window_starts(words, WINDOW))
-    before = np.zeros(len(words.hashes) + 1, np.int64)
-    before[pair + 1] = 1
-    before = np.cumsum(before)
-    plain = starts[before[starts + WINDOW - GROUP] == before[starts]]
-    whole = window_hashes(words, WINDOW)[plain] if len(plain) else np.zeros(0, np.uint64)
-    return np.concatenate([names, whole]), np.concatenate([pair, plain])
+    if not len(starts):
+        return np.zeros(0, np.uint64), starts, starts
+    symbols = Symbols(words.hashes, here, here + 1, words.first[text], words.first[text + 1])
+    levels = []
+    for turn in range(1, ROUNDS + 1):
+        symbols, new = _rewrite(symbols, turn)
+        levels.append(Symbols(*[column[new] for column in symbols]))
+    found = []
+    for level in reversed(levels):
+        if not len(level.name) or not len(starts):
+            continue
+        # The first symbol that begins inside a window also ends first.
+        nearest = np.searchsorted(level.low, starts)
+        settled = np.append(level.high, np.iinfo(np.int64).max)[nearest] <= starts + WINDOW
+        chosen, at, times = np.unique(nearest[settled], return_index=True, return_counts=True)
+        covered = starts[settled]
+        words_of = range_hashes(words, level.low[chosen], level.high[chosen])
+        found.append((mix(level.name[chosen] + words_of), covered[at], covered[at + times - 1]))
+        starts = starts[~settled]
+    if len(starts):
+        found.append((window_hashes(words, WINDOW)[starts], starts, starts))
+    return tuple(np.concatenate(column) for column in zip(*found))
 
 
 def _name_symbols(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row per symbol with the last window start it may belong to."""
+    """One row per symbol with the first window start it stands for, and how many follow."""
     for batch in batches:
         for part in slices(batch):
             words = split_words(part.column("text"))
-            names, high = _symbols(words)
+            names, low, high = _symbols(words)
             if not len(names):
                 continue
-            text = text_of_word(words)[high]
+            text = text_of_word(words)[low]
             ids = part.column("doc_id").to_numpy()[text]
             least, most, first = _holders(names, ids)
             known = least < most
             # A name that is settled here is sent once; further rows keep theirs apart.
             names = np.where(known & ~first, _apart(names, ids), names)
-            yield _in_order(text, high, name=names, doc_id=ids, high=(high - words.first[text]).astype(np.int32), known=known)
+            yield _in_order(text, low, name=names, doc_id=ids, low=(low - words.first[text]).astype(np.int32), more=(high - low).astype(np.int8), known=known)
 
 
 def _holders(names: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -163,9 +216,9 @@ def drop_repeated_passages(documents: DataFrame) -> DataFrame:
         F.col("doc_id").alias("own_id"), F.coalesce("doc_id", F.lit(_LAST)).alias("doc_id"), F.xxhash64("text").alias("text_id"), "text"
     )
     name = Window.partitionBy("name")
-    symbols = rows.select("doc_id", "text").mapInArrow(_name_symbols, "name long, doc_id long, high int, known boolean")
+    symbols = rows.select("doc_id", "text").mapInArrow(_name_symbols, "name long, doc_id long, low int, more byte, known boolean")
     shared = symbols.withColumn("several", F.min("doc_id").over(name) < F.max("doc_id").over(name)).filter("known OR several")
-    shared = shared.withColumn("low", F.greatest(F.col("high") - (WINDOW - GROUP - 1), F.lit(0)))
+    shared = shared.withColumn("high", F.col("low") + F.col("more"))
     near = _stretches(shared, "doc_id")
 
     window = Window.partitionBy("name", "check")

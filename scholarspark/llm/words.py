@@ -119,6 +119,13 @@ def window_hashes(words: Words, size: int) -> np.ndarray:
     return mix(total)
 
 
+def range_hashes(words: Words, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    """Hash of the words from each ``low`` to before each ``high``."""
+    sums = np.zeros(len(words.hashes) + 1, dtype=np.uint64)
+    np.cumsum(words.hashes * _power_table(_BASE, len(words.hashes)), out=sums[1:])
+    return mix((sums[high] - sums[low]) * _power_table(_BASE_INVERSE, len(sums))[low])
+
+
 def window_starts(words: Words, size: int) -> np.ndarray:
     """True for each word that starts a window of ``size`` words inside its own text."""
     n = max(len(words.hashes) - size + 1, 0)

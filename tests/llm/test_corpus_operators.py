@@ -71,6 +71,45 @@ def test_repeated_passages(docs, rows):
     assert got == corpora.without_repeats(rows)
 
 
+def test_repeated_passages_with_runs_and_periods(spark):
+    """Made-up texts of very few words: runs of one word, and passages that repeat within
+    a text, at its ends, and next to words that would lengthen a run."""
+    import random
+
+    draw = random.Random(12)
+    made = []
+    for size in (1, 2, 2, 3, 4, 8) * 12:
+        period = draw.choices("abcdefgh"[:size], k=draw.randint(1, 9))
+        made.append(period * (draw.randint(10, 40) // len(period)) + draw.choices("abcdefgh"[:size], k=draw.randint(0, 30)))
+    made += [draw.choices("abc", k=draw.randint(0, 3)) + draw.choice(made)[draw.randint(0, 9) :] for _ in range(60)]
+    texts = [" ".join(words) for words in made]
+    got = {r.doc_id: (r.n_words, r.n_removed, r.kept_text) for r in substring_dedup.drop_repeated_passages(corpora.documents(spark, texts)).collect()}
+    assert got == corpora.without_repeats(dict(enumerate(texts)))
+
+
+def test_equal_passages_get_equal_symbols():
+    """Whatever stands around a window, the same symbol stands for it."""
+    import random
+
+    import pyarrow as pa
+
+    from scholarspark.llm.words import split_words
+
+    draw = random.Random(13)
+
+    def symbol_of_window(text, window):
+        names, low, high = substring_dedup._symbols(split_words(pa.array([text])))
+        return names[(low <= window) & (window <= high)].tolist()
+
+    for _ in range(1500):
+        window = draw.choices("abcd"[: draw.randint(1, 4)], k=substring_dedup.WINDOW)
+        around = lambda: draw.choices("abcd", k=draw.randint(0, 6))
+        before, other = around(), around()
+        one = symbol_of_window(" ".join(before + window + around()), len(before))
+        two = symbol_of_window(" ".join(other + window + around()), len(other))
+        assert set(one) & set(two)
+
+
 def test_repeated_passages_of_texts_that_share_a_doc_id(spark):
     """Made-up rows: the long text's repeat lies past the end of the short ones."""
     passage, long = " ".join(f"p{k}" for k in range(20)), " ".join(f"w{k}" for k in range(300))
