@@ -1,8 +1,9 @@
 """Merkle fingerprints of documents, in DataFrame functions only.
 
 A text is a tree: sections between blank lines, paragraphs (lines) within a section, and
-pieces of ``PIECE`` characters within a paragraph. Every node's digest is made from those
-below it. The fingerprint is written as text::
+pieces of up to ``PIECE`` characters within a paragraph. A piece ends where its text says
+so, at one of ``CUTS``, so that a word put in or taken out changes the pieces around it and
+not all that follow. Text without any of them is cut every ``PIECE`` characters. Every node's digest is made from those below it. The fingerprint is written as text::
 
     <root>|<section>:<paragraph>.<piece>.<piece>,<paragraph>.<piece>|<section>:...
 
@@ -18,7 +19,11 @@ from pyspark.sql import functions as F
 
 from scholarspark.llm.tables import document_columns, sized, text_or_empty
 
-PIECE = 32
+PIECE = 64
+_SHORTEST = 8
+#: Ends of sentences, and letters that are neither frequent nor rare.
+CUTS = "bgp.!?"
+_PIECES = f"(?s).{{1,{_SHORTEST}}}[^{CUTS}]{{0,{PIECE - _SHORTEST - 1}}}[{CUTS}]?"
 _BLOCK = 1024  # doc_ids that share a task when neighbours are looked up
 _LAST = (1 << 63) - 1
 
@@ -27,7 +32,7 @@ def fingerprint(text: Column) -> Column:
     """Fingerprint of a text column; null counts as empty."""
     short = lambda digest, n: F.substring(F.lower(F.hex(digest)), 1, n)
     node = lambda pieces: F.struct(pieces.alias("pieces"), F.xxhash64(pieces).alias("digest"))
-    pieces = lambda line: F.transform(F.regexp_extract_all(line, F.lit(f"(?s).{{1,{PIECE}}}"), F.lit(0)), lambda p: F.xxhash64(p))
+    pieces = lambda line: F.transform(F.regexp_extract_all(line, F.lit(_PIECES), F.lit(0)), lambda p: F.xxhash64(p))
     paragraphs = lambda part: F.transform(F.split(part, "\n", -1), lambda line: node(pieces(line)))
     written = lambda p: F.concat_ws(".", short(p["digest"], 8), F.transform(p["pieces"], lambda x: short(x, 6)))
     section = lambda part: F.struct(

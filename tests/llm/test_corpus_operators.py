@@ -152,6 +152,20 @@ def test_fingerprints_locate_an_edited_section(spark):
     assert row.at == [2]
 
 
+def test_words_put_in_or_taken_out_leave_most_of_a_fingerprint(spark):
+    """Made-up one-line texts; each edit shifts all that follows it."""
+    import random
+
+    draw = random.Random(14)
+    prose = [" ".join("".join(draw.choices("aabcdeeeghilmnoprstu", k=draw.randint(2, 9))) for _ in range(200)) for _ in range(20)]
+    edits = [lambda t: "X" + t, lambda t: t[7:], lambda t: f"{t[:600]} more words {t[600:]}", lambda t: t]
+    pairs = [(t, edit(t), k) for t in prose for k, edit in enumerate(edits)] + [(t, other, 9) for t, other in zip(prose, prose[1:])]
+    print_ = lambda c: fingerprints.fingerprint(F.col(c)).alias(c)
+    printed = spark.createDataFrame(pairs, "a string, b string, edit int").select(print_("a"), print_("b"), "edit")
+    for row in printed.select("edit", fingerprints.likeness(F.col("a"), F.col("b")).alias("alike")).collect():
+        assert row.alike == 1 if row.edit == 3 else row.alike < 0.1 if row.edit == 9 else 0.85 < row.alike < 1
+
+
 def test_sharding_balances_bytes_and_keeps_every_row(spark):
     many = corpora.documents(spark, [f"{k} " + "x" * (k % 50) for k in range(4000)])
     placed = sharding.shard_documents(many, shards=7)
