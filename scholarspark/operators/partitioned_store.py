@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scholarspark.session import reliable_checkpoint
+from scholarspark.sources.writers import clustered
 
 
 def store(rows: DataFrame, path: str, by: str) -> None:
     """Write ``rows`` as a new store, replacing any that is there."""
-    rows.repartition(by).write.mode("overwrite").partitionBy(by).parquet(path)
+    clustered(rows, by).write.mode("overwrite").partitionBy(by).parquet(path)
 
 
 def read_store(spark: SparkSession, path: str, key: str) -> DataFrame:
@@ -38,5 +39,5 @@ def apply_delivery(delivery: DataFrame, path: str, key: str, by: str, version: s
     rows = reliable_checkpoint(kept.select(*stored.columns).union(changes))
     emptied = touched.join(rows.select(F.col(by).alias("touched")), in_touched, "left_anti")
     marks = emptied.select(*[F.col(by) if c == by else F.lit(None).cast(t).alias(c) for c, t in stored.dtypes])
-    rows.union(marks).repartition(by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(by).parquet(path)
+    clustered(rows.union(marks), by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(by).parquet(path)
     return touched

@@ -386,15 +386,15 @@ def _per_context(build):
     them costs driver time per call, and they do not depend on the data, so they are
     reused while the same SparkContext is active.
     """
-    cache: dict[int, dict[str, Column]] = {}
+    owner, columns = None, {}
 
     def cached() -> dict[str, Column]:
-        sc = SparkContext._active_spark_context
-        key = id(sc._jsc) if sc is not None else 0
-        if key not in cache:
-            cache.clear()
-            cache[key] = build()
-        return dict(cache[key])
+        nonlocal owner, columns
+        active = SparkContext._active_spark_context
+        context = active and active._jsc
+        if not columns or owner is not context:
+            owner, columns = context, build()
+        return dict(columns)
 
     cached.__doc__ = build.__doc__
     cached.__name__ = build.__name__

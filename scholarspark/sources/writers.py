@@ -102,21 +102,22 @@ def write_json(df: DataFrame, uri: str, files: int | None = None) -> str:
     return uri
 
 
-def write_partitioned(
-    df: DataFrame, uri: str, by: str, fmt: str = "parquet", tasks_per_value: int = 8
-) -> str:
+def clustered(df: DataFrame, by: str) -> DataFrame:
+    """Rows with one value of ``by`` side by side, so that each task writes few folders.
+
+    Adaptive execution cuts a value that holds far more than the advisory partition size
+    (one busy year) into as many tasks as its measured bytes need, and joins small ones.
+    Small values whose hash puts them beside a busy one are cut along with it.
+    """
+    return df.hint("rebalance", F.col(f"`{by}`"))
+
+
+def write_partitioned(df: DataFrame, uri: str, by: str, fmt: str = "parquet") -> str:
     """Write one output folder per value of ``by`` in a single pass over the data.
 
-    Rows are clustered by the partition value so each task writes few folders, and
-    each value is spread over up to ``tasks_per_value`` tasks by a hash of the row, so a
-    value holding a large share of the rows (one busy year) is written in parallel. The
-    hash is of the row's content, so a retried task sends every row to the same place.
     A null value goes to the folder Spark names ``__HIVE_DEFAULT_PARTITION__``.
     """
-    hashable = [F.col(f"`{c}`") for c, t in df.dtypes if not t.startswith("map")]
-    spread = F.pmod(F.xxhash64(*hashable), F.lit(tasks_per_value))
-    clustered = df.repartition(F.col(by), spread)
-    clustered.write.mode("overwrite").partitionBy(by).format(fmt).save(uri)
+    clustered(df, by).write.mode("overwrite").partitionBy(by).format(fmt).save(uri)
     return uri
 
 

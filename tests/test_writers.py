@@ -72,6 +72,23 @@ def test_partitioned_write_one_folder_per_value(spark):
     assert spark.read.parquet(out).count() == 3
 
 
+def test_a_busy_year_is_written_by_several_tasks(spark):
+    """Nine tenths of the rows fall in one year. Most others get one file; the few whose
+    hash puts them beside the busy year are cut along with it."""
+    rows = spark.range(0, 40_000, 1, 8).selectExpr("sha2(string(id), 256) AS id", "if(id % 10 > 0, 2001, 1950 + id % 400 div 10) AS year")
+    size, out = "spark.sql.adaptive.advisoryPartitionSizeInBytes", tempfile.mkdtemp(prefix="busy-")
+    usual = spark.conf.get(size)
+    spark.conf.set(size, "300k")
+    try:
+        writers.write_partitioned(rows, out, by="year")
+    finally:
+        spark.conf.set(size, usual)
+    files = {folder: len(glob.glob(f"{folder}/part-*")) for folder in glob.glob(f"{out}/year=*")}
+    busy = files.pop(f"{out}/year=2001")
+    assert busy >= 4 and sum(n == 1 for n in files.values()) > len(files) / 2
+    assert spark.read.parquet(out).select("id").distinct().count() == 40_000
+
+
 def test_delimited_export_round_trips_the_paper_table(spark, data_dir):
     out = tempfile.mkdtemp(prefix="papers-")
     back = wos.delimited_export(spark, data_dir, out, dialect="quote_as_needed")
