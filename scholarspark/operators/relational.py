@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scholarspark.functions.dates import parse_date
@@ -292,6 +292,12 @@ def translate_edges(
 MAX_HOT_KEYS = 10_000
 
 
+def tasks_for(spark: SparkSession, values: int, per_task: int = 4_000_000) -> int:
+    """How many tasks share ``values`` values that arrive packed in lists: the session's usual
+    number, or more if a task would unpack over ``per_task``."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-values // per_task))
+
+
 def hot_keys(df: DataFrame, key: str, rows: int) -> DataFrame:
     """(key, __k): the heaviest keys with more than ``rows`` rows, and the number of parts
     of that size each needs. At most ``MAX_HOT_KEYS`` rows, so it can be broadcast."""

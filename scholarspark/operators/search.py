@@ -18,8 +18,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scholarspark.functions.text import squeeze_space
+from scholarspark.operators.relational import skew_safe_join, tasks_for
 from scholarspark.session import reliable_checkpoint
 
+#: Words of 64 bits in the signature of a name's trigrams.
+SIGNATURE_WORDS = 4
+
 TOKEN_PATTERN = r"[\p{L}\p{Nd}]+"
 
 
@@ -123,17 +127,30 @@ def match_similar(left: DataFrame, right: DataFrame, threshold: float) -> DataFr
     Each name's trigrams are ordered from rare to common over both tables. Two names that
     are similar enough share one of their first few, so only those are joined, and a
     trigram that very many names hold brings hardly any pairs together. The sizes of the two
-    sets must allow the similarity too. Every pair left is compared in full.
+    sets and short signatures of them must allow the similarity too; they rule out nearly all
+    pairs that are not similar at little cost. Every pair left is compared in full.
     """
     rows = [df.select("name").distinct().select("name", F.lit(side).alias("side"), trigrams(F.col("name")).alias("grams")) for side, df in enumerate((left, right))]
     grams = rows[0].union(rows[1]).select("side", "name", F.explode("grams").alias("gram"))
     holders = grams.groupBy("gram").agg(F.count(F.lit(1)).alias("holders"))
-    ordered = grams.join(holders, "gram").groupBy("side", "name").agg(F.array_sort(F.collect_list(F.struct("holders", "gram"))).alias("grams"))
-    ordered = ordered.select("side", "name", F.col("grams.gram").alias("grams"), F.size("grams").alias("n"))
+    # One bit for each trigram: two names differ in at least as many trigrams as bits.
+    bit = F.pmod(F.xxhash64("gram"), F.lit(64 * SIGNATURE_WORDS)).cast("int")
+    one = F.call_function("shiftleft", F.lit(1).cast("long"), bit % 64)
+    words = [F.coalesce(F.bit_or(F.when(F.floor(bit / 64) == w, one)), F.lit(0).cast("long")).alias(f"bits{w}") for w in range(SIGNATURE_WORDS)]
+    signature = [f"bits{w}" for w in range(SIGNATURE_WORDS)]
+    ordered = grams.join(holders, "gram").groupBy("side", "name").agg(F.array_sort(F.collect_list(F.struct("holders", "gram"))).alias("grams"), *words)
+    ordered = ordered.select("side", "name", F.col("grams.gram").alias("grams"), F.size("grams").alias("n"), *signature)
     first = F.slice("grams", F.lit(1), F.col("n") - F.ceil(F.col("n") * F.lit(threshold) - 1e-9).cast("int") + 1)
-    looked_up = reliable_checkpoint(ordered.select("side", "name", "grams", "n", F.explode(first).alias("gram")))
-    sides = [looked_up.filter(F.col("side") == k).select("gram", *[F.col(c).alias(f"{c}_{k}") for c in ("name", "grams", "n")]) for k in (0, 1)]
+    looked_up = ordered.select("side", "name", "grams", "n", *signature, F.explode(first).alias("gram"))
+    # Comparing takes far longer than reading, so even a small table is spread over all tasks.
+    looked_up = reliable_checkpoint(looked_up.repartition(tasks_for(left.sparkSession, 0), "name"))
+    sides = [looked_up.filter(F.col("side") == k).select("gram", *[F.col(c).alias(f"{c}_{k}") for c in ("name", "grams", "n", *signature)]) for k in (0, 1)]
     sized = F.least("n_0", "n_1") >= F.greatest("n_0", "n_1") * F.lit(threshold) - 1e-9
-    shared = F.size(F.array_intersect("grams_0", "grams_1"))
-    pairs = sides[0].join(sides[1], "gram").filter(sized).select(F.col("name_0").alias("left"), F.col("name_1").alias("right"), (shared / (F.col("n_0") + F.col("n_1") - shared)).alias("score"))
-    return pairs.filter(F.col("score") >= F.lit(threshold)).distinct()
+    differing = sum((F.bit_count(F.col(f"{w}_0").bitwiseXOR(F.col(f"{w}_1"))) for w in signature), F.lit(0))
+    close = differing <= (F.col("n_0") + F.col("n_1")) * F.lit((1 - threshold) / (1 + threshold)) + 1e-9
+    # Spark would test the costly comparison first if all conditions stood side by side.
+    common = F.when(sized & close, F.array_intersect("grams_0", "grams_1"))
+    score = F.size(common) / (F.col("n_0") + F.col("n_1") - F.size(common))
+    # A pair may meet at several trigrams; it counts at the rarest one.
+    counts = F.when(sized & close, (F.get(common, F.lit(0)) == F.col("gram")) & (score >= F.lit(threshold)))
+    return skew_safe_join(sides[0], sides[1], "gram", hot_rows=10_000).filter(counts).select(F.col("name_0").alias("left"), F.col("name_1").alias("right"), score.alias("score"))

@@ -141,7 +141,7 @@ def author_names(authors: DataFrame, records: DataFrame, threshold: float = 0.7)
     known = reliable_checkpoint(names(spelled, "spelling").select("openalex_author_id", "name").distinct())
     written = records.select("UID", F.explode(f"{wos.NAMES}.full_name").alias("full_name")).dropna().distinct()
     counted = reliable_checkpoint(names(written.groupBy("full_name").agg(F.count(F.lit(1)).alias("records")), "full_name"))
-    pairs = match_similar(known, counted, threshold)
+    pairs = reliable_checkpoint(match_similar(known, counted, threshold))
     by_author = rel.skew_safe_join(known, pairs.withColumnRenamed("left", "name"), "name").groupBy("openalex_author_id", F.col("right").alias("name")).agg(F.max("score").alias("score"))
     return rel.skew_safe_join(by_author, counted, "name").select("openalex_author_id", "full_name", "score", "records")
 
