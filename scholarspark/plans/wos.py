@@ -676,21 +676,35 @@ def times_cited(records: DataFrame) -> DataFrame:
     )
 
 
-def related_papers(records: DataFrame, k: int = 10) -> DataFrame:
+def related_papers(records: DataFrame, k: int = 10, hot_citers: int = 20_000) -> DataFrame:
     """(paper_id, rank, related_id, cocitations, similarity): for each cited paper, the ``k``
     papers most often cited together with it.
 
     Similarity is the share of records citing both among those citing either. Ties go to
     more common citations, then to the smaller id.
+
+    Papers are numbered, and every cited paper gets whole reference lists of numbers, so its
+    pairs are counted and ranked where they arise and only the nearest ones are sent on.
     """
     cited = reliable_checkpoint(citation_edges(records).distinct())
-    citers = cited.groupBy("cited").agg(F.count(F.lit(1)).alias("n"))
-    together = rel.cooccurrence_counts(cited, "citing", "cited")
-    size = lambda end: citers.select(F.col("cited").alias(end), F.col("n").alias(f"n_{end}"))
-    sized = rel.skew_safe_join(rel.skew_safe_join(together, size("a"), "a"), size("b"), "b")
-    alike = sized.withColumn("similarity", F.col("groups") / (F.col("n_a") + F.col("n_b") - F.col("groups")))
-    way = lambda a, b: F.struct(F.col(a).alias("paper_id"), F.col(b).alias("related_id"), F.col("groups").alias("cocitations"), "similarity")
-    both = alike.select(F.inline(F.array(way("a", "b"), way("b", "a"))))
-    best = Window.partitionBy("paper_id").orderBy(F.desc("similarity"), F.desc("cocitations"), "related_id")
-    ranked = both.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k)
+    papers = cited.groupBy("cited").agg(F.count(F.lit(1)).alias("n")).orderBy("cited")
+    papers = reliable_checkpoint(papers.select("cited", "n", F.monotonically_increasing_id().alias("paper")))
+    lists = rel.skew_safe_join(cited, papers, "cited").groupBy("citing").agg(F.collect_list(F.struct("paper", "n")).alias("refs"))
+    lists = reliable_checkpoint(lists.select("refs"))
+    compared = lists.agg(F.sum(F.size("refs").cast("long") * F.size("refs"))).first()[0] or 0
+    # Each cited paper gets the lists that it stands in; a much-cited one is compared in parts.
+    parts = F.ceil(F.col("n") / F.lit(hot_citers)).cast("int")
+    sent = lists.select("refs", F.inline("refs")).select("refs", "paper", "n", parts.alias("parts"), F.explode(F.sequence(F.lit(0), parts - 1)).alias("part"))
+    own = F.when(F.col("parts") == 1, F.col("refs")).otherwise(F.filter("refs", lambda r: F.pmod(r["paper"], F.col("parts")) == F.col("part")))
+    sent = sent.withColumn("refs", own).select("paper", "part", "n", F.col("refs.paper").alias("related"), F.col("refs.n").alias("n_related"))
+    sent = sent.repartition(rel.tasks_for(lists.sparkSession, compared), "paper", "part")
+    pairs = sent.select("paper", "part", "n", F.inline(F.arrays_zip("related", "n_related"))).filter("paper <> related")
+    together = pairs.groupBy("paper", "part", "n", "related", "n_related").agg(F.count(F.lit(1)).alias("cocitations"))
+    alike = together.withColumn("similarity", F.col("cocitations") / (F.col("n") + F.col("n_related") - F.col("cocitations")))
+    # Numbers follow the order of the ids, so ties end as they would by id.
+    best = lambda *keys: F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc("similarity"), F.desc("cocitations"), "related"))
+    nearest = alike.withColumn("rank", best("paper", "part")).filter(F.col("rank") <= k).select("paper", "related", "cocitations", "similarity")
+    ranked = nearest.withColumn("rank", best("paper")).filter(F.col("rank") <= k)
+    named = lambda number, name: papers.select(F.col("paper").alias(number), F.col("cited").alias(name))
+    ranked = rel.skew_safe_join(ranked.join(named("paper", "paper_id"), "paper"), named("related", "related_id"), "related")
     return ranked.select("paper_id", "rank", "related_id", "cocitations", "similarity")

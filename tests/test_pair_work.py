@@ -17,6 +17,23 @@ def shuffle_keys(df) -> list[str]:
     return re.findall(r"Exchange hashpartitioning\((.*?), \d+\)", df._jdf.queryExecution().executedPlan().toString())
 
 
+def test_related_papers_compares_a_much_cited_paper_in_parts(spark, monkeypatch):
+    draw = random.Random(5)
+    cited = {c: {"P0"} | {f"P{draw.randrange(1, 25)}" for _ in range(6)} for c in range(60)}
+    edges = spark.createDataFrame([(str(c), p) for c, ps in cited.items() for p in ps], "citing string, cited string")
+    monkeypatch.setattr(wos, "citation_edges", lambda records: records)
+    citers = Counter(p for ps in cited.values() for p in ps)
+    both = Counter((a, b) for ps in cited.values() for a in ps for b in ps if a != b)
+    near = defaultdict(list)
+    for (a, b), n in both.items():
+        near[a].append((-n / (citers[a] + citers[b] - n), -n, b))
+    want = {(a, k, b, -n, round(-s, 9)) for a, found in near.items() for k, (s, n, b) in enumerate(sorted(found)[:10], 1)}
+    for hot_citers in (7, 1000):
+        got = wos.related_papers(edges, hot_citers=hot_citers).collect()
+        assert len(got) == len(want)
+        assert {(r.paper_id, r.rank, r.related_id, r.cocitations, round(r.similarity, 9)) for r in got} == want
+
+
 def test_similar_names_are_found_once_without_a_shuffle_of_pairs(spark):
     names = spark.createDataFrame([(f"{a}son, {b}ert",) for a in ("ander", "peter", "jacob", "wil") for b in ("rob", "alb", "hub", "norb")], "name string")
     pairs = match_similar(names, names, 0.5)
