@@ -251,17 +251,24 @@ def disruption_index(patents: DataFrame, citations: DataFrame) -> DataFrame:
     Patents without a valid date are neither before nor after others.
     """
     edges = citation_edges(patents, citations).filter("patent_id <> citation_patent_id")
-    dated = patents.select("patent_id", parse_date("patent_date").alias("granted"))
-    cited = reliable_checkpoint(edges.join(dated, "patent_id").select("patent_id", "granted", F.col("citation_patent_id").alias("source")))
-    # Patents that share a source, the later one being a possible witness against the earlier.
-    shared = rel.member_pairs(cited.withColumn("citer", F.struct("granted", "patent_id")).filter("granted is not null"), "source", "citer")
-    through = shared.filter("a.granted < b.granted").select(F.col("a.patent_id").alias("patent_id"), F.col("b.patent_id").alias("later")).distinct()
-    direct = rel.skew_safe_join(
-        cited.select(F.col("source").alias("patent_id"), F.col("patent_id").alias("later"), F.col("granted").alias("later_date")), dated, "patent_id"
-    ).filter("later_date > granted").select("patent_id", "later")
-    flagged = through.withColumn("kind", F.lit(1)).union(direct.withColumn("kind", F.lit(2))).groupBy("patent_id", "later").agg(F.sum("kind").alias("kind"))
+    dated = patents.select("patent_id", parse_date("patent_date").alias("granted")).dropna().distinct()
+    # Numbers follow the dates: patents later than p are those numbered above the last of its day.
+    numbered = reliable_checkpoint(dated.orderBy("granted", "patent_id").withColumn("number", F.monotonically_increasing_id()))
+    days = numbered.groupBy("granted").agg(F.max("number").alias("day_end"))
+    numbered = reliable_checkpoint(numbered.join(days, "granted").select("patent_id", "number", "day_end"))
+    cited = reliable_checkpoint(edges.join(numbered, "patent_id").select("number", "day_end", F.col("citation_patent_id").alias("source")).distinct())
+    citers = reliable_checkpoint(cited.groupBy("source").agg(F.collect_list("number").alias("citers")))
+    compared = citers.agg(F.sum(F.size("citers").cast("long") * F.size("citers"))).first()[0] or 0
+    # Every patent gets the later citers of its sources (1) and its own (2), as lists of numbers.
+    through = rel.skew_safe_join(cited, citers, "source", hot_rows=2_000).withColumn("kind", F.lit(1))
+    direct = numbered.withColumnRenamed("patent_id", "source").join(citers, "source").withColumn("kind", F.lit(2))
+    later = F.filter("citers", lambda citer: citer > F.col("day_end")).alias("later")
+    sent = through.unionByName(direct).select("number", "kind", later).filter(F.size("later") > 0)
+    sent = sent.repartition(rel.tasks_for(patents.sparkSession, compared // 2), "number")
+    flagged = sent.select("number", "kind", F.explode("later").alias("later")).groupBy("number", "later").agg(F.bit_or("kind").alias("kind"))
     kinds = {"patent_only": 2, "with_sources": 3, "sources_only": 1}
-    counts = flagged.groupBy("patent_id").agg(*[F.count_if(F.col("kind") == k).alias(name) for name, k in kinds.items()])
+    counts = flagged.groupBy("number").agg(*[F.count_if(F.col("kind") == k).alias(name) for name, k in kinds.items()])
+    counts = counts.join(numbered, "number").select("patent_id", *kinds)
     every = patents.select("patent_id").join(counts, "patent_id", "left").fillna(0, list(kinds))
     total = F.col("patent_only") + F.col("with_sources") + F.col("sources_only")
     return every.withColumn("disruption", (F.col("patent_only") - F.col("with_sources")) / F.nullif(total, F.lit(0)))

@@ -34,6 +34,23 @@ def test_related_papers_compares_a_much_cited_paper_in_parts(spark, monkeypatch)
         assert {(r.paper_id, r.rank, r.related_id, r.cocitations, round(r.similarity, 9)) for r in got} == want
 
 
+def test_disruption_index_sends_no_pairs_of_patents(spark):
+    draw = random.Random(6)
+    day = {f"p{n}": f"2001-01-{1 + n // 4:02d}" if n % 9 else None for n in range(60)}
+    cites = {(a, b) for a in day for b in draw.sample(sorted(day), 5)}
+    table = spark.createDataFrame(list(day.items()), "patent_id string, patent_date string")
+    found = patents.disruption_index(table, spark.createDataFrame(list(cites) * 2, "patent_id string, citation_patent_id string"))
+    want = {}
+    for p, date in day.items():
+        sources = {b for a, b in cites if a == p and b != p}
+        later = {q for q in day if date and day[q] and day[q] > date}
+        direct = {q for q in later if (q, p) in cites}
+        through = {q for q in later if any((q, s) in cites and q != s for s in sources)}
+        want[p] = (len(direct - through), len(direct & through), len(through - direct))
+    assert {r.patent_id: (r.patent_only, r.with_sources, r.sources_only) for r in found.collect()} == want
+    assert not [keys for keys in shuffle_keys(found) if "later" in keys]
+
+
 def test_similar_names_are_found_once_without_a_shuffle_of_pairs(spark):
     names = spark.createDataFrame([(f"{a}son, {b}ert",) for a in ("ander", "peter", "jacob", "wil") for b in ("rob", "alb", "hub", "norb")], "name string")
     pairs = match_similar(names, names, 0.5)
