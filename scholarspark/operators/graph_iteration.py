@@ -11,7 +11,7 @@ import uuid
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from scholarspark.operators.graph import bounded_broadcast
+from scholarspark.operators.graph import measured_size
 from scholarspark.operators.relational import restrict_edges, skew_safe_join
 from scholarspark.session import counted_checkpoint, reliable_checkpoint
 
@@ -48,7 +48,14 @@ def connected_groups(links: DataFrame, hot_rows: int = 100_000) -> DataFrame:
     return groups
 
 
-def pagerank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 5e-5) -> DataFrame:
+#: Largest round of ranks that is copied to all tasks. Copies pass through the driver, up to a
+#: hundred times, so larger rounds are joined by a shuffle.
+COPIED_ROUND_BYTES = 2 * 1024 * 1024
+
+
+def pagerank(
+    vertices: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 5e-5, copied_bytes: int = COPIED_ROUND_BYTES
+) -> DataFrame:
     """(id, pagerank) of every vertex, each within ``tolerance`` of the exact value, as a
     share of it; the values add up to 1.
 
@@ -58,19 +65,23 @@ def pagerank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85, toler
     What vertices without edges give away adds the same amount to every rank, so the ranks
     are proportional to y = 1 + damping * (what citing vertices pass on of their y). A round
     passes on only what arrived in the last one, so vertices that nothing reaches any more
-    drop out. If no vertex receives more than ``tolerance``, all further rounds together add
+    drop out for good, and their edges with them. If no vertex receives more than ``tolerance``, all further rounds together add
     less than that share to each y, because y itself sums the same rounds started from 1.
     """
-    vertices = reliable_checkpoint(vertices.select("id").dropna().distinct())
+    vertices, rows = counted_checkpoint(vertices.select("id").dropna().distinct())
     known = restrict_edges(edges.select("src", "dst").filter("src <> dst"), vertices, vertices)
     known = reliable_checkpoint(known)
     degrees = known.groupBy("src").agg((F.lit(damping) / F.count(F.lit(1))).alias("share"))
     shares = reliable_checkpoint(skew_safe_join(known, degrees, "src"))
 
-    arrived, rows = vertices.select("id", F.lit(1.0).alias("value")), None
-    rounds = [arrived]
+    arrived = vertices.select("id", F.lit(1.0).alias("value"))
+    rounds, rows_then = [arrived], rows
     while True:
-        passed = shares.join(bounded_broadcast(arrived.withColumnRenamed("id", "src"), rows), "src")
+        sent = arrived.withColumnRenamed("id", "src")
+        sent = F.broadcast(sent) if measured_size(sent, rows) <= copied_bytes else sent.hint("merge")
+        if 4 * rows <= rows_then:
+            shares, rows_then = reliable_checkpoint(shares.join(sent, "src", "left_semi")), rows
+        passed = shares.join(sent, "src")
         sums = passed.groupBy(F.col("dst").alias("id")).agg(F.sum(F.col("share") * F.col("value")).alias("value"))
         seen = Observation(f"rank_{uuid.uuid4().hex}")
         arrived = sums.observe(seen, F.count(F.lit(1)).alias("rows"), F.max("value").alias("most")).checkpoint(eager=True)
