@@ -9,20 +9,26 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from scholarspark.operators.relational import skew_safe_join
+from scholarspark.session import counted_checkpoint
+
+#: Most ids without a vertex that are copied to every task (about 100 MB); more are shuffled.
+MAX_COPIED_IDS = 1_000_000
 
 
 def mark_orphans(edges: DataFrame, vertices: Mapping[str, DataFrame]) -> DataFrame:
     """``edges`` with ``orphan_columns``, the names of the columns whose value has no vertex.
 
     ``vertices`` maps each column to check to a table whose first column holds the ids. A
-    null value is no orphan. A row stays one row, and an id that very many edges share is
-    spread over several tasks.
+    null value is no orphan, and a row stays one row. The ids without a vertex are found
+    first, among the distinct ids; the rows then meet only those, which are usually few.
     """
     marked, missing = edges, []
     for k, (column, table) in enumerate(vertices.items()):
-        known = table.select(F.col(table.columns[0]).alias(column), F.lit(True).alias(f"__known{k}")).dropna().distinct()
-        marked = skew_safe_join(marked, known, column, how="left")
-        missing.append(F.when(F.col(column).isNotNull() & F.col(f"__known{k}").isNull(), F.lit(column)))
+        ids = edges.select(column, F.lit(False).alias("known")).union(table.select(table.columns[0], F.lit(True))).dropna()
+        unknown, n = counted_checkpoint(ids.groupBy(column).agg(F.bool_or("known").alias("known")).filter("not known"))
+        unknown = unknown.select(column, F.lit(True).alias(f"__orphan{k}"))
+        marked = marked.join(F.broadcast(unknown), column, "left") if n <= MAX_COPIED_IDS else skew_safe_join(marked, unknown, column, how="left")
+        missing.append(F.when(F.col(f"__orphan{k}"), F.lit(column)))
     return marked.select(*edges.columns, F.array_compact(F.array(*missing)).alias("orphan_columns"))
 
 

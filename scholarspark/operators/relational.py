@@ -354,7 +354,10 @@ def skew_safe_join(
     row; the ``small`` rows of that key are copied to all k sub-keys, so every pair still
     meets exactly once. Other keys keep a single sub-key and are not copied. The split does
     not depend on adaptive execution being on. ``how`` is ``inner`` or ``left`` (``big`` on
-    the left).
+    the left); rows of ``big`` without a key are spread as well.
+
+    ``small`` is sorted and merged, never copied whole to each task: the size of a few
+    columns of a compressed table is easily estimated a hundred times too low.
     """
     if how not in ("inner", "left"):
         raise ValueError("how must be 'inner' or 'left'")
@@ -362,7 +365,7 @@ def skew_safe_join(
     hashable = [F.col(f"`{c}`") for c, t in big.dtypes if not t.startswith("map")]
     salted_big = (
         big.join(F.broadcast(hot), on=on, how="left")
-        .withColumn("__k", F.coalesce(F.col("__k"), F.lit(1)))
+        .withColumn("__k", F.when(F.col(on).isNull(), MAX_HOT_KEYS).otherwise(F.coalesce(F.col("__k"), F.lit(1))))
         .withColumn("__s", F.pmod(F.xxhash64(*hashable), F.col("__k")).cast("int"))
         .drop("__k")
     )
@@ -371,7 +374,7 @@ def skew_safe_join(
         .withColumn("__s", F.explode(F.sequence(F.lit(0), F.coalesce(F.col("__k"), F.lit(1)) - 1)))
         .drop("__k")
     )
-    return salted_big.join(copied_small, on=[on, "__s"], how=how).drop("__s")
+    return salted_big.join(copied_small.hint("merge"), on=[on, "__s"], how=how).drop("__s")
 
 
 def filter_by_keys(

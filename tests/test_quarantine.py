@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from scholarspark.operators import quarantine
 from scholarspark.operators.quarantine import mark_orphans, quarantine_orphans
 
 
@@ -17,3 +18,19 @@ def test_kept_and_quarantined_rows_make_up_the_input(spark, tmp_path):
     together = kept.union(aside).drop("orphan_columns")
     assert together.exceptAll(edges).isEmpty() and edges.exceptAll(together).isEmpty()
     assert {tuple(r.orphan_columns) for r in aside.filter("src = 9 and dst = 'zz'").collect()} == {("src", "dst")}
+
+
+def test_many_unknown_ids_are_shuffled_with_the_same_result(spark, monkeypatch):
+    edges = spark.createDataFrame([(i % 7, f"v{i % 5}") for i in range(200)] + [(None, "v1"), (3, None)], "src long, dst string")
+    ends = {"src": spark.createDataFrame([(1,), (3,), (3,)], "id long"), "dst": spark.createDataFrame([("v1",), ("v9",)], "id string")}
+    rows = lambda: sorted(map(str, mark_orphans(edges, ends).collect()))
+    copied = rows()
+    monkeypatch.setattr(quarantine, "MAX_COPIED_IDS", 0)
+    assert rows() == copied and len(copied) == 202
+
+
+def test_vertices_are_never_copied_to_every_task(spark):
+    edges, vertices = spark.range(500).withColumnRenamed("id", "src"), spark.range(400)
+    marked = mark_orphans(edges, {"src": vertices})
+    assert marked.filter("size(orphan_columns) = 1").count() == 100
+    assert "Range (0, 400" not in marked._jdf.queryExecution().toString()

@@ -5,6 +5,8 @@ from __future__ import annotations
 
 from collections import Counter, defaultdict
 
+from pyspark.sql import functions as F
+
 from scholarspark.operators import graph
 from scholarspark.operators import relational as rel
 from scholarspark.plans import patents
@@ -64,6 +66,19 @@ def test_skew_safe_join_equals_plain_join(spark):
         assert salted.exceptAll(plain.select(*salted.columns)).count() == 0
 
 
+def test_skew_safe_join_copies_no_table_whole_and_spreads_rows_without_a_key(spark):
+    big = spark.range(2000).selectExpr("if(id % 2 = 0, null, id) AS k", "id AS v")
+    joined = rel.skew_safe_join(big, spark.range(100).withColumnRenamed("id", "k"), "k", "left")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        tasks = joined.filter("k is null").groupBy(F.spark_partition_id()).count().collect()
+        joined.collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert sum(t["count"] for t in tasks) == 1000 and max(t["count"] for t in tasks) < 500
+    assert "SortMergeJoin" in joined._jdf.queryExecution().executedPlan().toString()
+
+
 def test_jobs_with_forced_key_splitting_match_sql(spark, data_dir, monkeypatch):
     from compare import assert_same, duck
     from scholarspark.jobs import link, mag, patents as patent_jobs, reference_sql
